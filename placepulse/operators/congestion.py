@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placepulse.functions.levels import (exact_mean_2dp, half_up_ratio_cents, level_code)
+from placepulse.functions.levels import exact_mean_2dp, half_up_ratio_cents
 from placepulse.functions.stats import pearson
-from placepulse.operators.geofence import geofenced_reports
+from placepulse.operators.geofence import inside_report_levels
 from placepulse.operators.weather import hourly_measure
 
 CELL = ["location_id", "day_of_week", "hour"]
@@ -20,12 +20,12 @@ def hourly_temperature(observations: DataFrame, measure: str = "T1H") -> DataFra
 
 
 def cell_totals(inside: DataFrame) -> DataFrame:
-    """Per cell: report count and the level totals and counts behind the means.
+    """Per cell of ``inside_report_levels`` rows: report count and the level totals and counts.
 
     Totals, not means, are kept so that they can be added across batches.
     """
-    rep = level_code("reported_congestion")
-    tru = level_code("true_congestion")
+    rep = F.col("reported_level")
+    tru = F.col("true_level")
     return (inside.groupBy(*CELL)
             .agg(F.count(F.lit(1)).alias("report_count"),
                  F.sum(rep).cast("long").alias("reported_total"),
@@ -62,7 +62,7 @@ def congestion_summary(reports: DataFrame, locations: DataFrame,
     only.  Means are exact and rounded half up to 2 decimals.  avg_temp_c is
     the hour-of-day mean temperature, NULL without weather data.
     """
-    inside = geofenced_reports(reports, locations)
+    inside = inside_report_levels(reports, locations)
     temps = hourly_temperature(observations) if observations is not None else None
     return summary_from_totals(cell_totals(inside), locations, temps)
 
@@ -160,7 +160,7 @@ def cell_distinct_reporters(reports: DataFrame, locations: DataFrame, rsd: float
     HyperLogLog++ sketches merge across partitions; the estimate is capped by
     the exact count.
     """
-    inside = geofenced_reports(reports, locations)
+    inside = inside_report_levels(reports, locations, "reporter_id")
     return (inside.groupBy(*CELL)
             .agg(F.count(F.lit(1)).alias("report_count"),
                  F.approx_count_distinct("reporter_id", rsd).alias("_d"))
@@ -176,8 +176,8 @@ def trust_weighted_congestion(reports: DataFrame, locations: DataFrame,
     score, or without a known level, are left out of the weighted mean; a
     place whose weights sum to 0 has a NULL weighted level.
     """
-    inside = geofenced_reports(reports, locations).withColumn(
-        "level", level_code("reported_congestion")).filter(F.col("level").isNotNull())
+    inside = (inside_report_levels(reports, locations, "reporter_id")
+              .withColumnRenamed("reported_level", "level").filter(F.col("level").isNotNull()))
     s = scores.select(F.col("user_id").alias("reporter_id"),
                       F.col("trust_score").cast("double").alias("w"))
     j = inside.join(s, "reporter_id")

@@ -11,12 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placepulse.functions.geo import distance_m
+from placepulse.functions.levels import level_code
 
 
 def distinct_reports(reports: DataFrame, *columns: str) -> DataFrame:
-    """One row per report_id (rows sharing a report_id are copies), with ``columns``."""
+    """One row per report_id (rows sharing a report_id are copies), with ``columns``.
+
+    Rows that share a report_id are identical, so ``distinct`` over the
+    projection is exact; it plans as a hash aggregate on the projected
+    columns, whereas ``dropDuplicates`` would keep text columns in a
+    sort-based ``first()`` aggregate.
+    """
     cols = ["report_id"] + [c for c in columns if c != "report_id"]
-    return reports.select(*cols).dropDuplicates(["report_id"])
+    return reports.select(*cols).distinct()
 
 
 def _places(locations: DataFrame, *extra: str) -> DataFrame:
@@ -54,9 +61,24 @@ def geofenced_reports(reports: DataFrame, locations: DataFrame) -> DataFrame:
             "reported_congestion", "true_congestion", "report_geom"]
     inside = (with_place_distance(reports.select(*cols), locations)
               .filter(F.col("inside")))
-    return inside.dropDuplicates(["report_id"]).select(
+    return inside.select(
         "report_id", "reporter_id", "location_id", "day_of_week", "hour",
-        "reported_congestion", "true_congestion", "distance_m")
+        "reported_congestion", "true_congestion", "distance_m").distinct()
+
+
+def inside_report_levels(reports: DataFrame, locations: DataFrame, *extra: str) -> DataFrame:
+    """Distinct inside reports as fixed-width rows: cell key, the two level codes, ``extra``.
+
+    The narrow projection keeps the de-duplication shuffle small.
+    """
+    cols = ["report_id", "location_id", "day_of_week", "hour",
+            "reported_congestion", "true_congestion", "report_geom", *extra]
+    inside = (with_place_distance(reports.select(*cols), locations)
+              .filter(F.col("inside")))
+    return inside.select(
+        "report_id", "location_id", "day_of_week", "hour",
+        level_code("reported_congestion").alias("reported_level"),
+        level_code("true_congestion").alias("true_level"), *extra).distinct()
 
 
 def geofence_audit(reports: DataFrame, locations: DataFrame) -> DataFrame:

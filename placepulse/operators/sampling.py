@@ -107,7 +107,7 @@ def backfill_coordinates(reports: DataFrame, locations: DataFrame, seed: int = 4
     missing = {c: F.lit(None).cast(t) for c, t in typed.items() if c not in reports.columns}
     r = reports.withColumns(missing) if missing else reports
     cols = r.columns
-    r = r.dropDuplicates(["report_id"])
+    r = r.distinct()
     places = locations.select("location_id", F.col("latitude").alias("_plat"),
                               F.col("longitude").alias("_plon"))
     j = r.join(places, "location_id", "left")

@@ -26,20 +26,23 @@ BASE_SCORE, FLOOR, CEILING = 50, 0, 100
 
 
 def distinct_votes(votes: DataFrame) -> DataFrame:
-    """One row per vote_id (rows sharing a vote_id are copies)."""
-    return votes.select("vote_id", "report_id", "voter_id", "vote_type").dropDuplicates(["vote_id"])
+    """One row per vote_id (rows sharing a vote_id are copies, so ``distinct`` is exact)."""
+    return votes.select("vote_id", "report_id", "voter_id", "vote_type").distinct()
 
 
 def report_tally(reports: DataFrame, votes: DataFrame) -> DataFrame:
     """(report_id, reporter_id, agree_count, disagree_count) per report present in both tables.
 
     Only vote_type exactly 'agree' or 'disagree' counts; other values give zero
-    counts but the report still gets a row.
+    counts but the report still gets a row.  Votes are reduced to fixed-width
+    (vote_id, report_id, kind) rows before they are de-duplicated.
     """
-    v = distinct_votes(votes)
+    kind = (F.when(F.col("vote_type") == AGREE, 1)
+            .when(F.col("vote_type") == DISAGREE, 2).otherwise(0).cast("byte"))
+    v = votes.select("vote_id", "report_id", kind.alias("kind")).distinct()
     tally = (v.groupBy("report_id")
-             .agg(F.count_if(F.col("vote_type") == AGREE).alias("agree_count"),
-                  F.count_if(F.col("vote_type") == DISAGREE).alias("disagree_count")))
+             .agg(F.count_if(F.col("kind") == 1).alias("agree_count"),
+                  F.count_if(F.col("kind") == 2).alias("disagree_count")))
     r = distinct_reports(reports, "reporter_id")
     return tally.join(r, "report_id").select("report_id", "reporter_id", "agree_count",
                                              "disagree_count")

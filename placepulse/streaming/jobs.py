@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placepulse import schemas
+from placepulse.functions.levels import level_code
 from placepulse.operators import congestion as cg
 from placepulse.operators import geofence as gf
 from placepulse.operators import trust as tr
@@ -56,7 +57,11 @@ def congestion_summary_stream(spark: SparkSession, reports_source: str, location
     cols = ["report_id", "reporter_id", "location_id", "day_of_week", "hour",
             "reported_congestion", "true_congestion", "report_geom"]
     inside = (gf.with_place_distance(feed.select(*cols), locations)
-              .filter(F.col("inside")).dropDuplicates(["report_id"]))
+              .filter(F.col("inside"))
+              .select("report_id", "location_id", "day_of_week", "hour",
+                      level_code("reported_congestion").alias("reported_level"),
+                      level_code("true_congestion").alias("true_level"))
+              .dropDuplicates(["report_id"]))
     totals = cg.cell_totals(inside)
     temps = cg.hourly_temperature(observations) if observations is not None else None
 
