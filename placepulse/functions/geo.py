@@ -1,11 +1,14 @@
 """Geographic points and geodesic distance as native Column expressions.
 
 Points are ``struct<lon: double, lat: double>`` in WGS84 degrees, longitude first.
-Distances are metres on the WGS84 ellipsoid.  Short distances (the geofence
-case) use the mid-latitude ellipsoidal approximation, whose error is below a
-micrometre under a kilometre; longer ones run Vincenty's (1975) inverse method,
-unrolled into a fixed number of iterations inside one higher-order function,
-so that no Python runs on the executors.
+Distances are metres on the WGS84 ellipsoid.  Up to ``SHORT_RANGE_M`` (the
+geofence case) the distance is the straight chord between the two surface
+points in Earth-centred coordinates, lengthened to the arc by
+``c^3 / (24 R^2)``, where R is the radius of curvature of the normal section
+in the chord's direction; the remaining error is far below a micrometre.
+Longer distances run Vincenty's (1975) inverse method, unrolled into a fixed
+number of iterations inside one higher-order function.  Everything stays a
+JVM expression; no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -21,8 +24,8 @@ WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
 WGS84_E2 = WGS84_F * (2 - WGS84_F)
 
-# Below this approximate distance the mid-latitude formula is used.
-SHORT_RANGE_M = 1000.0
+# Up to this chord length the closed-form chord-and-arc formula is used.
+SHORT_RANGE_M = 10000.0
 VINCENTY_ITERATIONS = 12
 
 
@@ -43,27 +46,54 @@ def _wrap_pi(x: Column) -> Column:
     return x - F.lit(two_pi) * F.floor((x + F.lit(math.pi)) / F.lit(two_pi))
 
 
-def short_range_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Mid-latitude ellipsoidal distance in metres (valid for short ranges)."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    pm = (p1 + p2) / 2
-    dlat = p2 - p1
-    dlon = _wrap_pi(F.radians(lon2) - F.radians(lon1))
+def _ecef(lat: Column, lon: Column):
+    p, lam = F.radians(lat), F.radians(lon)
+    n = F.lit(WGS84_A) / F.sqrt(F.lit(1.0) - F.lit(WGS84_E2) * F.pow(F.sin(p), 2))
+    return (n * F.cos(p) * F.cos(lam), n * F.cos(p) * F.sin(lam),
+            n * F.lit(1 - WGS84_E2) * F.sin(p))
+
+
+def chord_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Straight-line distance in metres between two points on the ellipsoid surface."""
+    x1, y1, z1 = _ecef(lat1, lon1)
+    x2, y2, z2 = _ecef(lat2, lon2)
+    return F.sqrt(F.pow(x2 - x1, 2) + F.pow(y2 - y1, 2) + F.pow(z2 - z1, 2))
+
+
+def chord_arc_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Geodesic distance for short ranges: chord c plus c^3 / (24 R^2).
+
+    R is the normal-section radius at the mid-latitude in the chord's azimuth,
+    1 / R = cos^2(az) / M + sin^2(az) / N (Euler).
+    """
+    c = chord_m(lat1, lon1, lat2, lon2)
+    pm = F.radians((lat1 + lat2) / 2)
     w = F.lit(1.0) - F.lit(WGS84_E2) * F.pow(F.sin(pm), 2)
     meridional = F.lit(WGS84_A * (1 - WGS84_E2)) / F.pow(w, 1.5)
     normal = F.lit(WGS84_A) / F.sqrt(w)
-    return F.hypot(meridional * dlat, normal * F.cos(pm) * dlon)
+    north = meridional * F.radians(lat2 - lat1)
+    east = normal * F.cos(pm) * _wrap_pi(F.radians(lon2) - F.radians(lon1))
+    h2 = north * north + east * east
+    inv_r = F.when(h2 > 0, (north * north / meridional + east * east / normal) / h2).otherwise(
+        F.lit(1.0) / normal)
+    return c + c * c * c * inv_r * inv_r / 24
 
 
 def vincenty_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Vincenty's inverse geodesic distance in metres on the WGS84 ellipsoid."""
     f = F.lit(WGS84_F)
-    big_l = _wrap_pi(F.radians(lon2) - F.radians(lon1))
     u1 = F.atan(F.lit(1 - WGS84_F) * F.tan(F.radians(lat1)))
     u2 = F.atan(F.lit(1 - WGS84_F) * F.tan(F.radians(lat2)))
-    su1, cu1, su2, cu2 = F.sin(u1), F.cos(u1), F.sin(u2), F.cos(u2)
-
-    def terms(lam: Column):
+    # Loop-invariant terms travel in the accumulator so that the lambda
+    # reads them as fields instead of re-evaluating them.
+    init = F.struct(_wrap_pi(F.radians(lon2) - F.radians(lon1)).alias("lam"),
+                    _wrap_pi(F.radians(lon2) - F.radians(lon1)).alias("L"),
+                    F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"),
+                    F.sin(u2).alias("su2"), F.cos(u2).alias("cu2"))
+
+    def terms(acc: Column):
+        lam = acc["lam"]
+        su1, cu1, su2, cu2 = acc["su1"], acc["cu1"], acc["su2"], acc["cu2"]
         sin_sigma = F.hypot(cu2 * F.sin(lam), cu1 * su2 - su1 * cu2 * F.cos(lam))
         cos_sigma = su1 * su2 + cu1 * cu2 * F.cos(lam)
         sigma = F.atan2(sin_sigma, cos_sigma)
@@ -74,14 +104,14 @@ def vincenty_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column)
         return sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm
 
     def step(acc: Column, _i: Column) -> Column:
-        sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = terms(acc["lam"])
+        sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = terms(acc)
         c = f / 16 * cos2_alpha * (F.lit(4.0) + f * (F.lit(4.0) - 3 * cos2_alpha))
-        lam = big_l + (F.lit(1.0) - c) * f * sin_alpha * (
+        lam = acc["L"] + (F.lit(1.0) - c) * f * sin_alpha * (
             sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (2 * cos_2sm * cos_2sm - 1)))
-        return F.struct(lam.alias("lam"))
+        return acc.withField("lam", lam)
 
     def finish(acc: Column) -> Column:
-        sin_sigma, cos_sigma, sigma, _sa, cos2_alpha, cos_2sm = terms(acc["lam"])
+        sin_sigma, cos_sigma, sigma, _sa, cos2_alpha, cos_2sm = terms(acc)
         u_sq = cos2_alpha * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
         a_coef = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
         b_coef = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
@@ -94,7 +124,7 @@ def vincenty_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column)
 
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)),
-        F.struct(big_l.alias("lam")),
+        init,
         step,
         finish,
     )
@@ -104,9 +134,9 @@ def distance_m(a, b) -> Column:
     """Geodesic distance in metres between two points; NULL if either is NULL."""
     a, b = _c(a), _c(b)
     lat1, lon1, lat2, lon2 = a["lat"], a["lon"], b["lat"], b["lon"]
-    short = short_range_distance_m(lat1, lon1, lat2, lon2)
+    near = chord_m(lat1, lon1, lat2, lon2) < F.lit(SHORT_RANGE_M)
     return (F.when(a.isNull() | b.isNull(), F.lit(None).cast("double"))
-            .when(short < F.lit(SHORT_RANGE_M), short)
+            .when(near, chord_arc_distance_m(lat1, lon1, lat2, lon2))
             .otherwise(vincenty_distance_m(lat1, lon1, lat2, lon2)))
 
 
