@@ -110,18 +110,18 @@ def backfill_coordinates(reports: DataFrame, locations: DataFrame, seed: int = 4
     r = r.distinct()
     places = locations.select("location_id", F.col("latitude").alias("_plat"),
                               F.col("longitude").alias("_plon"))
-    j = r.join(places, "location_id", "left")
-    fill = F.col("report_lat").isNull() & F.col("_plat").isNotNull()
+    j = r.join(places, "location_id", "left").withColumn(
+        "_fill", F.col("report_lat").isNull() & F.col("_plat").isNotNull())
+    fill = F.col("_fill")
     half = span_deg / 2
     lat = F.col("_plat") + (uniform(seed, "lat", "report_id") * span_deg - half)
     lon = F.col("_plon") + (uniform(seed, "lon", "report_id") * span_deg - half)
     j = j.withColumns({
         "report_lat": F.when(fill, lat).otherwise(F.col("report_lat")),
         "report_lon": F.when(fill, lon).otherwise(F.col("report_lon")),
-    })
-    j = j.withColumns({
-        "report_geom": F.when(fill, point("report_lon", "report_lat")).otherwise(F.col("report_geom")),
         "day_of_week": F.when(fill, F.weekday("reported_at").cast("smallint"))
         .otherwise(F.col("day_of_week")),
     })
+    j = j.withColumn("report_geom", F.when(fill, point("report_lon", "report_lat"))
+                     .otherwise(F.col("report_geom")))
     return j.select(*cols)
