@@ -85,26 +85,39 @@ def flatten_points(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-# CSV keeps NULL apart from empty text only with distinct markers for each.
-CSV_OPTIONS = {
+# Empty text is written quoted ("") and NULL as an empty field, so the two stay
+# apart; values keep their spaces, and quotes are doubled as in RFC 4180.
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
-    "nullValue": "",
-    "emptyValue": '""',
-    "quoteAll": "false",
+    "quote": '"',
     "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+# Reading back: only an unquoted empty field is NULL (the marker below never
+# occurs in text), while a quoted "" is the empty string.
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\u0001",
+    "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headed CSV part files, replacing ``path``."""
-    flatten_points(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    flatten_points(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` back with the flattened ``schema``."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 def flat_schema(schema: T.StructType) -> T.StructType:
