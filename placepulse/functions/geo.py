@@ -80,54 +80,67 @@ def chord_arc_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column)
 
 
 def vincenty_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Vincenty's inverse geodesic distance in metres on the WGS84 ellipsoid."""
+    """Vincenty's inverse geodesic distance in metres on the WGS84 ellipsoid.
+
+    Each iteration runs as three small stages inside one ``aggregate``; every
+    stage reads only fields of the accumulator, so the expression stays small
+    no matter how many iterations are unrolled.
+    """
     f = F.lit(WGS84_F)
     u1 = F.atan(F.lit(1 - WGS84_F) * F.tan(F.radians(lat1)))
     u2 = F.atan(F.lit(1 - WGS84_F) * F.tan(F.radians(lat2)))
-    # Loop-invariant terms travel in the accumulator so that the lambda
-    # reads them as fields instead of re-evaluating them.
-    init = F.struct(_wrap_pi(F.radians(lon2) - F.radians(lon1)).alias("lam"),
-                    _wrap_pi(F.radians(lon2) - F.radians(lon1)).alias("L"),
+    big_l = _wrap_pi(F.radians(lon2) - F.radians(lon1))
+    zero = F.lit(0.0)
+    init = F.struct(big_l.alias("L"), big_l.alias("lam"),
                     F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"),
-                    F.sin(u2).alias("su2"), F.cos(u2).alias("cu2"))
+                    F.sin(u2).alias("su2"), F.cos(u2).alias("cu2"),
+                    zero.alias("ss"), zero.alias("cs"), zero.alias("sigma"),
+                    zero.alias("sa"), zero.alias("c2a"))
 
-    def terms(acc: Column):
+    def stage_sigma(acc: Column) -> Column:
         lam = acc["lam"]
-        su1, cu1, su2, cu2 = acc["su1"], acc["cu1"], acc["su2"], acc["cu2"]
-        sin_sigma = F.hypot(cu2 * F.sin(lam), cu1 * su2 - su1 * cu2 * F.cos(lam))
-        cos_sigma = su1 * su2 + cu1 * cu2 * F.cos(lam)
-        sigma = F.atan2(sin_sigma, cos_sigma)
-        sin_alpha = F.coalesce(F.try_divide(cu1 * cu2 * F.sin(lam), sin_sigma), F.lit(0.0))
-        cos2_alpha = F.lit(1.0) - sin_alpha * sin_alpha
-        cos_2sm = F.coalesce(
-            cos_sigma - F.try_divide(F.lit(2.0) * su1 * su2, cos2_alpha), F.lit(0.0))
-        return sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm
-
-    def step(acc: Column, _i: Column) -> Column:
-        sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = terms(acc)
-        c = f / 16 * cos2_alpha * (F.lit(4.0) + f * (F.lit(4.0) - 3 * cos2_alpha))
-        lam = acc["L"] + (F.lit(1.0) - c) * f * sin_alpha * (
-            sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (2 * cos_2sm * cos_2sm - 1)))
+        ss = F.hypot(acc["cu2"] * F.sin(lam), acc["cu1"] * acc["su2"]
+                     - acc["su1"] * acc["cu2"] * F.cos(lam))
+        cs = acc["su1"] * acc["su2"] + acc["cu1"] * acc["cu2"] * F.cos(lam)
+        return acc.withField("ss", ss).withField("cs", cs)
+
+    def stage_alpha(acc: Column) -> Column:
+        sa = F.coalesce(F.try_divide(acc["cu1"] * acc["cu2"] * F.sin(acc["lam"]), acc["ss"]),
+                        F.lit(0.0))
+        return (acc.withField("sigma", F.atan2(acc["ss"], acc["cs"]))
+                .withField("sa", sa).withField("c2a", F.lit(1.0) - sa * sa))
+
+    def cos_2sm(acc: Column) -> Column:
+        return F.coalesce(
+            acc["cs"] - F.try_divide(F.lit(2.0) * acc["su1"] * acc["su2"], acc["c2a"]), F.lit(0.0))
+
+    def stage_lambda(acc: Column) -> Column:
+        c2a, c2m = acc["c2a"], cos_2sm(acc)
+        c = f / 16 * c2a * (F.lit(4.0) + f * (F.lit(4.0) - 3 * c2a))
+        lam = acc["L"] + (F.lit(1.0) - c) * f * acc["sa"] * (
+            acc["sigma"] + c * acc["ss"] * (c2m + c * acc["cs"] * (2 * c2m * c2m - 1)))
         return acc.withField("lam", lam)
 
+    def step(acc: Column, i: Column) -> Column:
+        k = i % 3
+        return (F.when(k == 0, stage_sigma(acc)).when(k == 1, stage_alpha(acc))
+                .otherwise(stage_lambda(acc)))
+
     def finish(acc: Column) -> Column:
-        sin_sigma, cos_sigma, sigma, _sa, cos2_alpha, cos_2sm = terms(acc)
-        u_sq = cos2_alpha * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
+        ss, cs, sigma, c2a, c2m = acc["ss"], acc["cs"], acc["sigma"], acc["c2a"], cos_2sm(acc)
+        u_sq = c2a * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
         a_coef = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
         b_coef = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-        delta_sigma = b_coef * sin_sigma * (
-            cos_2sm + b_coef / 4 * (
-                cos_sigma * (2 * cos_2sm * cos_2sm - 1)
-                - b_coef / 6 * cos_2sm * (4 * sin_sigma * sin_sigma - 3)
-                * (4 * cos_2sm * cos_2sm - 3)))
+        delta_sigma = b_coef * ss * (
+            c2m + b_coef / 4 * (
+                cs * (2 * c2m * c2m - 1)
+                - b_coef / 6 * c2m * (4 * ss * ss - 3) * (4 * c2m * c2m - 3)))
         return F.lit(WGS84_B) * a_coef * (sigma - delta_sigma)
 
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)),
-        init,
-        step,
-        finish,
-    )
+    # VINCENTY_ITERATIONS full iterations, then the two stages that refresh
+    # sigma and alpha for the final lambda.
+    steps = 3 * VINCENTY_ITERATIONS + 2
+    return F.aggregate(F.sequence(F.lit(0), F.lit(steps - 1)), init, step, finish)
 
 
 def distance_m(a, b) -> Column:
