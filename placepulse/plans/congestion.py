@@ -14,7 +14,7 @@ from placepulse.operators import geofence as gf
 from placepulse.operators.sampling import backfill_coordinates
 from placepulse.operators.trust import trust_scores
 from placepulse.plans import inputs
-from placepulse.session import cut_lineage, scratch_dir
+from placepulse.session import detach_if_rewriting, scratch_dir
 from placepulse.sources.tables import read_table, write_table
 
 
@@ -111,7 +111,8 @@ def run_congestion_analysis(spark: SparkSession, source_root: str, target_root:
     plus the coverage figures.
     """
     loc = inputs.locations(spark, source_root)
-    filled = cut_lineage(backfill_coordinates(inputs.reports(spark, source_root), loc, seed))
+    filled = detach_if_rewriting(
+        backfill_coordinates(inputs.reports(spark, source_root), loc, seed), source_root, target_root)
     write_table(filled, target_root, "reports")
     rep = read_table(spark, target_root, "reports")
     obs = inputs.weather_observations_or_none(spark, source_root)

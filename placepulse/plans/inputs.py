@@ -15,12 +15,25 @@ def locations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "locations")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has too few splits to use it.
+
+    A table stored as one or two large row groups would otherwise run every
+    per-row step (distances, hashing) in one task.  On large inputs the scan
+    already has far more splits than cores and nothing changes.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def reports(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "reports")
+    return spread(read_table(spark, root, "reports"))
 
 
 def votes(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "votes")
+    return spread(read_table(spark, root, "votes"))
 
 
 def weather_responses(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placepulse.operators import sampling as sm
 from placepulse.plans import inputs
-from placepulse.session import cut_lineage, scratch_dir
+from placepulse.session import detach_if_rewriting, scratch_dir
 from placepulse.sources.tables import read_table, write_table
 
 DEFAULT_SEED = 42
@@ -38,7 +38,7 @@ def backfill_reports(spark: SparkSession, source_root: str, target_root: str,
     """
     filled = sm.backfill_coordinates(inputs.reports(spark, source_root),
                                      inputs.locations(spark, source_root), seed)
-    write_table(cut_lineage(filled), target_root, "reports")
+    write_table(detach_if_rewriting(filled, source_root, target_root), target_root, "reports")
     return read_table(spark, target_root, "reports")
 
 
