@@ -11,7 +11,7 @@ from placepulse.operators import congestion as cg
 from placepulse.operators import trust as tr
 from placepulse.operators import weather as wx
 from placepulse.plans import inputs
-from placepulse.session import scratch_dir
+from placepulse.session import run_concurrently, scratch_dir
 from placepulse.sources.tables import (flat_schema, read_table, read_table_or_none, write_csv,
                                        read_csv, write_table)
 
@@ -45,20 +45,23 @@ def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def round_trip(spark: SparkSession, source_root: str, target_root: str,
                tables=ROUND_TRIP_TABLES) -> DataFrame:
-    """Write each table with its declared schema under ``target_root``, read it back, compare."""
-    rows = []
-    for name in tables:
+    """Write each table with its declared schema under ``target_root``, read it back, compare.
+
+    Tables are independent, so they go through in parallel.
+    """
+    def one(name):
         src = read_table_or_none(spark, source_root, name)
         if src is None:
-            rows.append((name, None, None, False))
-            continue
+            return (name, None, None, False)
         src = schemas.conform(src, schemas.INPUT_TABLES[name])
         write_table(src, target_root, name)
         back = read_table(spark, target_root, name)
         counts = (src.agg(F.count(F.lit(1)).alias("i"))
                   .crossJoin(back.agg(F.count(F.lit(1)).alias("o"))).first())
         same = counts["i"] == counts["o"] and multiset_difference(src, back).isEmpty()
-        rows.append((name, counts["i"], counts["o"], bool(same)))
+        return (name, counts["i"], counts["o"], bool(same))
+
+    rows = run_concurrently([lambda n=name: one(n) for name in tables])
     return spark.createDataFrame(rows, ROUND_TRIP)
 
 
@@ -71,19 +74,20 @@ def export_tables(spark: SparkSession, source_root: str, target: str,
     """Write each present table as a headed CSV folder under ``target``; return the manifest.
 
     Point columns become ``<col>_lon`` and ``<col>_lat``.  A missing or
-    failing table is skipped and the rest go on.
+    failing table is skipped and the rest go on; tables are written in
+    parallel.
     """
-    rows = []
-    for name in tables:
+    def one(name):
         try:
             df = read_table_or_none(spark, source_root, name)
             if df is None:
-                rows.append((name, None, "skipped"))
-                continue
+                return (name, None, "skipped")
             write_csv(df, f"{target.rstrip('/')}/{name}")
-            rows.append((name, df.count(), "ok"))
+            return (name, df.count(), "ok")
         except Exception:
-            rows.append((name, None, "skipped"))
+            return (name, None, "skipped")
+
+    rows = run_concurrently([lambda n=name: one(n) for name in tables])
     return spark.createDataFrame(rows, MANIFEST)
 
 
@@ -104,31 +108,53 @@ def refresh_report_tables(spark: SparkSession, source_root: str, target_root: st
     congestion_hourly_summary, congestion_extremes (busiest and quietest
     slot), congestion_heatmap, location_bands, latest_observations, and a CSV
     backup under ``<target_root>/backup``.  Returns one manifest row per table.
+
+    The trust chain, the congestion chain, the latest readings and the
+    backup depend on nothing but the inputs, so they run side by side.
     """
     users, reports, votes = (inputs.users(spark, source_root), inputs.reports(spark, source_root),
                              inputs.votes(spark, source_root))
     loc = inputs.locations(spark, source_root)
     obs = inputs.weather_observations_or_none(spark, source_root)
-    write_table(tr.threshold_sweep(users, reports, votes), target_root, "threshold_results")
-    results = read_table(spark, target_root, "threshold_results")
-    write_table(tr.summarize_sweep(results), target_root, "threshold_summary")
-    summary_t = read_table(spark, target_root, "threshold_summary")
-    out = {"best_threshold": tr.best_threshold(summary_t)}
-    write_table(cg.congestion_summary(reports, loc, obs), target_root, "congestion_hourly_summary")
-    summ = read_table(spark, target_root, "congestion_hourly_summary")
-    out["congestion_extremes"] = cg.congestion_extremes(summ)
-    out["congestion_heatmap"] = cg.congestion_heatmap(summ)
-    out["location_bands"] = cg.location_bands(summ, loc)
-    if obs is not None:
-        out["latest_observations"] = wx.latest_observations(obs)
-    for name, df in out.items():
-        write_table(df, target_root, name, schema=None)
-    rows = []
-    for name in ["threshold_results", "threshold_summary", *out]:
-        rows.append((name, read_table(spark, target_root, name).count(), "ok"))
-    backup = export_tables(spark, source_root, f"{target_root.rstrip('/')}/backup",
-                           EXPORT_TABLES[:5]).collect()
-    rows += [(f"backup/{r['table_name']}", r["row_count"], r["status"]) for r in backup]
+
+    def store(df, name):
+        write_table(df, target_root, name)
+        return name
+
+    def trust_chain():
+        store(tr.threshold_sweep(users, reports, votes), "threshold_results")
+        results = read_table(spark, target_root, "threshold_results")
+        store(tr.summarize_sweep(results), "threshold_summary")
+        summary_t = read_table(spark, target_root, "threshold_summary")
+        store(tr.best_threshold(summary_t), "best_threshold")
+        return ["threshold_results", "threshold_summary", "best_threshold"]
+
+    def congestion_chain():
+        store(cg.congestion_summary(reports, loc, obs), "congestion_hourly_summary")
+        summ = read_table(spark, target_root, "congestion_hourly_summary")
+        views = {"congestion_extremes": cg.congestion_extremes(summ),
+                 "congestion_heatmap": cg.congestion_heatmap(summ),
+                 "location_bands": cg.location_bands(summ, loc)}
+        run_concurrently([lambda n=n, df=df: store(df, n)
+                          for n, df in views.items()])
+        return ["congestion_hourly_summary", *views]
+
+    def readings():
+        if obs is None:
+            return []
+        store(wx.latest_observations(obs), "latest_observations")
+        return ["latest_observations"]
+
+    def backup():
+        return export_tables(spark, source_root, f"{target_root.rstrip('/')}/backup",
+                             EXPORT_TABLES[:5]).collect()
+
+    chains = run_concurrently([trust_chain, congestion_chain, readings, backup])
+    written = [name for chain in chains[:3] for name in chain]
+    counts = run_concurrently([lambda n=n: read_table(spark, target_root, n).count()
+                               for n in written])
+    rows = [(n, c, "ok") for n, c in zip(written, counts)]
+    rows += [(f"backup/{r['table_name']}", r["row_count"], r["status"]) for r in chains[3]]
     return spark.createDataFrame(rows, MANIFEST)
 
 

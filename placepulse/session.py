@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +54,18 @@ def detach_if_rewriting(df, source_root: str, target_root: str):
     Writing to another folder needs no checkpoint, so none is paid for.
     """
     return cut_lineage(df) if same_folder(source_root, target_root) else df
+
+
+def run_concurrently(tasks, max_workers: int = 4) -> list:
+    """Run independent Spark actions from a few driver threads; results in task order.
+
+    Each task submits its own jobs and the scheduler interleaves them, so
+    small jobs that cannot fill the cluster on their own run side by side.
+    The first failure is raised after every task has finished.
+    """
+    tasks = list(tasks)
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from placepulse.plans import congestion, sampling, trust, weather
+from placepulse.plans import congestion, sampling, tables, trust, weather
 from placepulse.plans.tables import multiset_difference
 from placepulse.sources.tables import read_table, write_table
 
@@ -71,3 +71,25 @@ def test_summary_job_without_weather(spark, workdir):
     summ = congestion.build_congestion_summary(spark, workdir, f"{workdir}/out")
     assert summ.count() > 0
     assert summ.filter(F.col("avg_temp_c").isNotNull()).count() == 0
+
+
+def test_report_tables_refresh_manifest(spark, workdir):
+    rows = {r.table_name: r for r in
+            tables.refresh_report_tables(spark, ROOT, workdir).collect()}
+    views = ["threshold_results", "threshold_summary", "best_threshold",
+             "congestion_hourly_summary", "congestion_extremes", "congestion_heatmap",
+             "location_bands", "latest_observations"]
+    for name in views:
+        assert rows[name].status == "ok"
+        assert rows[name].row_count == read_table(spark, workdir, name, schema=None).count()
+    assert rows["threshold_results"].row_count == 10
+    assert rows["latest_observations"].row_count == min(
+        40, read_table(spark, ROOT, "weather_observations").count())
+    assert same(read_table(spark, workdir, "congestion_heatmap", schema=None),
+                congestion.congestion_heatmap(spark, ROOT))
+    assert same(read_table(spark, workdir, "best_threshold", schema=None),
+                trust.best_threshold(spark, ROOT))
+    for name in ["users", "locations", "reports", "votes", "weather_observations"]:
+        r = rows[f"backup/{name}"]
+        assert r.status == "ok"
+        assert r.row_count == read_table(spark, ROOT, name).count()
