@@ -14,7 +14,7 @@ from placepulse.operators import geofence as gf
 from placepulse.operators.sampling import backfill_coordinates
 from placepulse.operators.trust import trust_scores
 from placepulse.plans import inputs
-from placepulse.session import detach_if_rewriting, scratch_dir
+from placepulse.session import detach_if_rewriting, run_concurrently, scratch_dir
 from placepulse.sources.tables import read_table, write_table
 
 
@@ -31,8 +31,10 @@ def build_congestion_summary(spark: SparkSession, source_root: str, target_root:
     """
     rep, loc = inputs.reports(spark, source_root), inputs.locations(spark, source_root)
     obs = inputs.weather_observations_or_none(spark, source_root)
-    write_table(cg.congestion_summary(rep, loc, obs), target_root, "congestion_hourly_summary")
-    write_table(gf.geofence_audit(rep, loc), target_root, "geofence_audit")
+    run_concurrently([
+        lambda: write_table(cg.congestion_summary(rep, loc, obs), target_root,
+                            "congestion_hourly_summary"),
+        lambda: write_table(gf.geofence_audit(rep, loc), target_root, "geofence_audit")])
     return read_table(spark, target_root, "congestion_hourly_summary")
 
 
@@ -116,8 +118,10 @@ def run_congestion_analysis(spark: SparkSession, source_root: str, target_root:
     write_table(filled, target_root, "reports")
     rep = read_table(spark, target_root, "reports")
     obs = inputs.weather_observations_or_none(spark, source_root)
-    write_table(gf.geofence_audit(rep, loc), target_root, "geofence_audit")
-    write_table(cg.congestion_summary(rep, loc, obs), target_root, "congestion_hourly_summary")
+    run_concurrently([
+        lambda: write_table(gf.geofence_audit(rep, loc), target_root, "geofence_audit"),
+        lambda: write_table(cg.congestion_summary(rep, loc, obs), target_root,
+                            "congestion_hourly_summary")])
     summ = read_table(spark, target_root, "congestion_hourly_summary")
     cov = cg.weather_coverage(summ)
     counts = None

@@ -12,7 +12,7 @@ from placepulse import schemas
 from placepulse.functions.timeslots import published_slot, service_now
 from placepulse.operators import weather as wx
 from placepulse.plans import inputs
-from placepulse.session import cut_lineage, same_folder, scratch_dir
+from placepulse.session import cut_lineage, run_concurrently, scratch_dir
 from placepulse.sources.tables import read_table, write_table
 
 REJECTS_TABLE = "weather_rejects"
@@ -35,14 +35,14 @@ def check_constraints(observations: DataFrame) -> None:
         raise ConstraintViolation(", ".join(r["v"] for r in bad))
 
 
-def publish_observations(new: DataFrame, target_root: str, rewriting: bool = True) -> DataFrame:
+def publish_observations(new: DataFrame, target_root: str) -> DataFrame:
     """Check and write a new observation snapshot, replacing the old one only when complete.
 
-    When the target holds the table the snapshot was built from, the snapshot
-    is first materialized in the shared checkpoint folder; only then is the
-    table replaced, so a failure leaves the old table in place.
+    The snapshot is first materialized in the shared checkpoint folder, so the
+    upsert runs once for both the check and the write, and a failure leaves
+    the old table in place (also when it is the table being read).
     """
-    snap = cut_lineage(new) if rewriting else new
+    snap = cut_lineage(new)
     check_constraints(snap)
     write_table(snap, target_root, "weather_observations")
     return read_table(spark_of(snap), target_root, "weather_observations")
@@ -59,8 +59,10 @@ def ingest(spark: SparkSession, responses: DataFrame, source_root: str,
     if stored is None:
         stored = empty_observations(spark)
     new, rejects = wx.ingest_responses(stored, responses)
-    write_table(rejects, target_root, REJECTS_TABLE, schema=None)
-    return publish_observations(new, target_root, same_folder(source_root, target_root))
+    _, published = run_concurrently([
+        lambda: write_table(rejects, target_root, REJECTS_TABLE, schema=None),
+        lambda: publish_observations(new, target_root)])
+    return published
 
 
 def run_weather_ingest(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
