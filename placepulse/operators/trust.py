@@ -30,12 +30,13 @@ def distinct_votes(votes: DataFrame) -> DataFrame:
     return votes.select("vote_id", "report_id", "voter_id", "vote_type").distinct()
 
 
-def report_tally(reports: DataFrame, votes: DataFrame) -> DataFrame:
-    """(report_id, reporter_id, agree_count, disagree_count) per report present in both tables.
+def report_tally(reports: DataFrame, votes: DataFrame, *extra: str) -> DataFrame:
+    """(report_id, reporter_id, agree_count, disagree_count, *extra) per report in both tables.
 
     Only vote_type exactly 'agree' or 'disagree' counts; other values give zero
     counts but the report still gets a row.  Votes are reduced to fixed-width
-    (vote_id, report_id, kind) rows before they are de-duplicated.
+    (vote_id, report_id, kind) rows before they are de-duplicated.  ``extra``
+    names further report columns to carry along.
     """
     kind = (F.when(F.col("vote_type") == AGREE, 1)
             .when(F.col("vote_type") == DISAGREE, 2).otherwise(0).cast("byte"))
@@ -43,14 +44,14 @@ def report_tally(reports: DataFrame, votes: DataFrame) -> DataFrame:
     tally = (v.groupBy("report_id")
              .agg(F.count_if(F.col("kind") == 1).alias("agree_count"),
                   F.count_if(F.col("kind") == 2).alias("disagree_count")))
-    r = distinct_reports(reports, "reporter_id")
+    r = distinct_reports(reports, "reporter_id", *extra)
     return tally.join(r, "report_id").select("report_id", "reporter_id", "agree_count",
-                                             "disagree_count")
+                                             "disagree_count", *extra)
 
 
-def counted_tally(reports: DataFrame, votes: DataFrame) -> DataFrame:
+def counted_tally(reports: DataFrame, votes: DataFrame, *extra: str) -> DataFrame:
     """The tally restricted to reports with at least one counted vote."""
-    return report_tally(reports, votes).filter(
+    return report_tally(reports, votes, *extra).filter(
         (F.col("agree_count") + F.col("disagree_count")) > 0)
 
 
@@ -232,9 +233,7 @@ def category_threshold_sweep(users: DataFrame, reports: DataFrame, votes: DataFr
                              locations: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
     """Threshold sweep per place category; every user enters every category's correlation."""
     cats = locations.filter(F.col("category").isNotNull()).select("location_id", "category")
-    tally = counted_tally(reports, votes)
-    place = distinct_reports(reports, "location_id")
-    t = tally.join(place, "report_id").join(cats, "location_id")
+    t = counted_tally(reports, votes, "location_id").join(cats, "location_id")
     sums = reporter_sums(t, thresholds, ["category"])
     groups = cats.select("category").distinct()
     return sweep_correlations(sums, users, ["category"], groups, thresholds)
