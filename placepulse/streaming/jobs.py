@@ -10,6 +10,8 @@ overwrites its own output and nothing is counted twice.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,10 +83,11 @@ def trust_scores_stream(spark: SparkSession, votes_source: str, reports: DataFra
     """Maintain trust scores under ``target_root`` from a vote feed.
 
     Votes are de-duplicated by vote_id in the state store and tallied per
-    report by a streaming aggregation in update mode.  Each batch appends the
-    changed tallies to a log keyed by batch id; scores are rebuilt from the
-    latest tally of every report, clamped once at the end, and written as
-    ``trust_scores``.
+    report by a streaming aggregation in update mode.  Batch ``k`` merges its
+    changed tallies into tally snapshot ``k - 1`` and writes snapshot ``k``,
+    so a batch reads one snapshot, not the whole history; scores are rebuilt
+    from it, clamped once at the end, and written as ``trust_scores``.  A
+    replayed batch rewrites its own snapshot.
     """
     feed = read_feed(spark, votes_source, schemas.VOTES, max_files_per_trigger)
     counted = feed.dropDuplicates(["vote_id"]).filter(
@@ -92,16 +95,21 @@ def trust_scores_stream(spark: SparkSession, votes_source: str, reports: DataFra
     tally = (counted.groupBy("report_id")
              .agg(F.count_if(F.col("vote_type") == tr.AGREE).alias("agree_count"),
                   F.count_if(F.col("vote_type") == tr.DISAGREE).alias("disagree_count")))
-    log = f"{target_root.rstrip('/')}/_tally_log"
+    base = f"{target_root.rstrip('/')}/_tallies"
     authors = gf.distinct_reports(reports, "reporter_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-        entries = batch.sparkSession.read.parquet(log).filter(F.col("batch_id") <= batch_id)
-        latest = (entries.groupBy("report_id")
-                  .agg(F.max_by(F.struct("agree_count", "disagree_count"), "batch_id").alias("t"))
+        prior = _snapshot_before(batch.sparkSession, base, batch_id)
+        changed = batch.select("report_id", "agree_count", "disagree_count", F.lit(1).alias("_new"))
+        if prior is not None:
+            changed = prior.select("report_id", "agree_count", "disagree_count",
+                                   F.lit(0).alias("_new")).unionByName(changed)
+        latest = (changed.groupBy("report_id")
+                  .agg(F.max_by(F.struct("agree_count", "disagree_count"), "_new").alias("t"))
                   .select("report_id", "t.agree_count", "t.disagree_count"))
-        per_report = latest.join(authors, "report_id")
+        latest.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+        tallies = batch.sparkSession.read.parquet(f"{base}/batch_id={batch_id}")
+        per_report = tallies.join(authors, "report_id")
         scores = tr.trust_scores_from_tally(users, per_report, threshold)
         write_table(scores.select("user_id", "trust_score"), target_root, "trust_scores",
                     schema=None)
@@ -128,7 +136,7 @@ def weather_stream_ingest(spark: SparkSession, responses_source: str, initial: D
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        prior = _snapshot_before(s, base, batch_id)
+        prior = _snapshot_before(s, f"{base}/_snapshots", batch_id)
         stored = prior if prior is not None else initial
         new, rejects = wx.ingest_responses(stored, batch)
         rejects.write.mode("overwrite").parquet(f"{base}/_rejects_log/batch_id={batch_id}")
@@ -139,14 +147,20 @@ def weather_stream_ingest(spark: SparkSession, responses_source: str, initial: D
     return _run(writer, checkpoint, available_now, processing_time)
 
 
-def _snapshot_before(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
-    snaps = _read_or_none(spark, f"{base}/_snapshots")
+def _snapshot_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The newest ``batch_id=N`` snapshot under ``folder`` with N below ``batch_id``.
+
+    Batch ids come from the file listing, so no snapshot rows are read to find it.
+    """
+    snaps = _read_or_none(spark, folder)
     if snaps is None:
         return None
-    last = snaps.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if last is None:
+    ids = {int(m.group(1)) for f in snaps.inputFiles()
+           if (m := re.search(r"batch_id=(\d+)", f))}
+    earlier = [i for i in ids if i < batch_id]
+    if not earlier:
         return None
-    return snaps.filter(F.col("batch_id") == last).drop("batch_id")
+    return snaps.filter(F.col("batch_id") == max(earlier)).drop("batch_id")
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -159,7 +173,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def current_observations(spark: SparkSession, target_root: str, initial: DataFrame) -> DataFrame:
     """The newest observation snapshot written by ``weather_stream_ingest``."""
-    snap = _snapshot_before(spark, target_root.rstrip("/"), 2 ** 62)
+    snap = _snapshot_before(spark, f"{target_root.rstrip('/')}/_snapshots", 2 ** 62)
     return snap if snap is not None else initial
 
 
