@@ -93,3 +93,19 @@ def test_report_tables_refresh_manifest(spark, workdir):
         r = rows[f"backup/{name}"]
         assert r.status == "ok"
         assert r.row_count == read_table(spark, ROOT, name).count()
+
+
+def test_run_concurrently_keeps_order_and_raises():
+    import pytest
+
+    from placepulse.session import run_concurrently
+
+    assert run_concurrently([lambda i=i: i * i for i in range(6)], max_workers=3) == \
+        [0, 1, 4, 9, 16, 25]
+    assert run_concurrently([]) == []
+
+    def fail():
+        raise ValueError("boom")
+
+    with pytest.raises(ValueError):
+        run_concurrently([lambda: 1, fail, lambda: 3])
