@@ -50,3 +50,15 @@ def test_summary_scan_is_pruned_and_pushed(spark):
     p = plan(congestion.summary(spark, ROOT))
     assert "reported_at" not in p.split("FileScan parquet")[1].split("]")[0]
     assert "PushedFilters: [EqualTo(category,T1H)" in p or "EqualTo(category,T1H)" in p
+
+
+SINGLE_READ = ["summary", "geofence_audit", "distance_quantiles", "trust_scores",
+               "trust_scores_by_threshold", "best_threshold", "category_threshold_sweep",
+               "threshold_wins", "votes_with_voter"]
+
+
+@pytest.mark.parametrize("name", SINGLE_READ)
+def test_large_tables_are_read_once(spark, name):
+    p = plan(LAZY[name](spark, ROOT))
+    for table in ("reports.parquet", "votes.parquet"):
+        assert p.count(table) <= 1, f"{name} reads {table} {p.count(table)} times"
