@@ -156,6 +156,12 @@ def distance_m(a, b) -> Column:
 def within(a, b, radius_m) -> Column:
     """Geofence test: distance from ``a`` to ``b`` at most ``radius_m``, boundary included.
 
-    False (never NULL) when a point or the radius is missing.
+    False (never NULL) when a point or the radius is missing.  The chord never
+    exceeds the geodesic (the short-range distance is the same chord plus a
+    non-negative term), so the cheap chord test goes first and points far
+    outside never evaluate the long-range branch.
     """
-    return F.coalesce(distance_m(a, b) <= _c(radius_m).cast("double"), F.lit(False))
+    a, b = _c(a), _c(b)
+    r = _c(radius_m).cast("double")
+    chord = chord_m(a["lat"], a["lon"], b["lat"], b["lon"])
+    return F.coalesce((chord <= r) & (distance_m(a, b) <= r), F.lit(False))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placepulse.functions.geo import distance_m
+from placepulse.functions.geo import distance_m, within
 from placepulse.functions.levels import level_code
 
 
@@ -39,9 +39,8 @@ def with_place_distance(reports: DataFrame, locations: DataFrame, *place_columns
     """
     joined = reports.join(_places(locations, *place_columns), "location_id")
     dist = distance_m(F.col("report_geom"), F.col("place_geom"))
-    return (joined.withColumn("distance_m", dist)
-            .withColumn("inside", F.coalesce(
-                F.col("distance_m") <= F.col("geofence_radius_m").cast("double"), F.lit(False))))
+    inside = within(F.col("report_geom"), F.col("place_geom"), F.col("geofence_radius_m"))
+    return joined.withColumn("distance_m", dist).withColumn("inside", inside)
 
 
 def report_distances(reports: DataFrame, locations: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from placepulse.functions.geo import distance_m, point
+from placepulse.functions.geo import distance_m, point, within
 
 A = 6378137.0
 FL = 1 / 298.257223563
@@ -87,3 +87,24 @@ def test_null_points(spark):
     r = df.select(distance_m(point("lon", "lat"), F.struct(F.lit(1.0).alias("lon"),
                                                             F.lit(2.0).alias("lat"))).alias("d"))
     assert r.first().d is None
+
+
+def test_within_matches_distance_test_at_the_boundary(spark):
+    rnd = random.Random(11)
+    rows = []
+    for _ in range(3000):
+        lat, lon = rnd.uniform(-80, 80), rnd.uniform(-179, 179)
+        span = rnd.choice([1e-6, 1e-4, 1e-3, 0.01, 0.2, 3.0])
+        rows.append((lat, lon, lat + rnd.uniform(-span, span), lon + rnd.uniform(-span, span)))
+    rows.append((10.0, 20.0, None, None))
+    df = spark.createDataFrame(rows, "lat1 double, lon1 double, lat2 double, lon2 double")
+    a, b = point("lon1", "lat1"), point("lon2", "lat2")
+    d = df.select(a.alias("a"), b.alias("b")).withColumn("d", distance_m("a", "b"))
+    checks = []
+    for label, r in [("exact", F.col("d")), ("just below", F.col("d") * (1 - 1e-12)),
+                     ("fixed 100 m", F.lit(100.0)), ("fixed 20 km", F.lit(20000.0))]:
+        plain = F.coalesce(F.col("d") <= r, F.lit(False))
+        checks.append(F.count_if(within("a", "b", r) != plain).alias(label))
+    bad = d.agg(*checks).first().asDict()
+    assert bad == {"exact": 0, "just below": 0, "fixed 100 m": 0, "fixed 20 km": 0}
+    assert d.filter(within("a", "b", F.col("d"))).count() == d.filter(F.col("d").isNotNull()).count()
