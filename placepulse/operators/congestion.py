@@ -154,6 +154,37 @@ def weather_congestion_correlation(summary: DataFrame) -> DataFrame:
                     pearson(x, F.col("avg_temp_c")).alias("pearson_corr"))
 
 
+WEATHER_LAGS = (0, 1, 2, 3)
+
+
+def weather_congestion_lag(summary: DataFrame, temperatures: DataFrame,
+                           lags=WEATHER_LAGS) -> DataFrame:
+    """Pearson correlation of cell mean congestion with the temperature ``lag`` hours earlier.
+
+    ``temperatures`` has one mean per hour of day (``hourly_temperature``), so
+    the earlier hour wraps around midnight: hour 0 at lag 1 takes hour 23.
+    One row per lag, (lag_hours, n_cells, pearson_corr); a lag with no
+    matching cells has 0 cells and a NULL correlation.  The shifted
+    temperature table has at most 24 rows per lag, so it is broadcast.
+    """
+    lag_list = F.array(*[F.lit(int(x)) for x in lags])
+    shifted = (temperatures.filter(F.col("avg_temp_c").isNotNull())
+               .select("hour", "avg_temp_c", F.explode(lag_list).alias("lag_hours"))
+               .select("lag_hours", F.pmod(F.col("hour") + F.col("lag_hours"), F.lit(24))
+                       .cast("long").alias("hour"), F.col("avg_temp_c").alias("lagged_temp_c")))
+    cells = summary.filter(F.col("avg_reported_congestion").isNotNull()).select(
+        F.col("hour").cast("long").alias("hour"),
+        F.col("avg_reported_congestion").cast("double").alias("x"))
+    per_lag = (cells.join(F.broadcast(shifted), "hour")
+               .groupBy("lag_hours")
+               .agg(F.count(F.lit(1)).alias("n_cells"),
+                    pearson(F.col("x"), F.col("lagged_temp_c")).alias("pearson_corr")))
+    all_lags = summary.sparkSession.createDataFrame([(int(x),) for x in lags], "lag_hours int")
+    return (all_lags.join(F.broadcast(per_lag), "lag_hours", "left")
+            .select("lag_hours", F.coalesce(F.col("n_cells"), F.lit(0)).alias("n_cells"),
+                    "pearson_corr"))
+
+
 def cell_distinct_reporters(reports: DataFrame, locations: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per geofenced cell: exact report count and an approximate distinct-reporter count.
 

@@ -89,6 +89,15 @@ def weather_congestion_correlation(spark: SparkSession, root: str) -> DataFrame:
     return cg.weather_congestion_correlation(summary(spark, root))
 
 
+def weather_congestion_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of congestion with the temperature 0 to 3 hours earlier."""
+    obs = inputs.weather_observations_or_none(spark, root)
+    if obs is None:
+        obs = spark.createDataFrame([], schemas.WEATHER_OBSERVATIONS)
+    cells = cg.congestion_summary(inputs.reports(spark, root), inputs.locations(spark, root), None)
+    return cg.weather_congestion_lag(cells, cg.hourly_temperature(obs))
+
+
 def distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return gf.distance_quantiles(inputs.reports(spark, root), inputs.locations(spark, root))
 

@@ -166,3 +166,25 @@ def test_correlation_null_when_constant(spark, summary):
     got = cg.weather_congestion_correlation(summary).first()
     assert got.n_cells == 2
     assert got.pearson_corr is None
+
+
+def test_weather_lag_wraps_midnight_and_lists_every_lag(spark):
+    import numpy as np
+
+    cells = [(1, 0, 0, 1.0), (1, 0, 1, 2.0), (1, 1, 0, 3.0), (2, 0, 23, 2.5), (2, 1, 1, None)]
+    summary = spark.createDataFrame(
+        cells, "location_id long, day_of_week short, hour long, avg_reported_congestion double")
+    temps = spark.createDataFrame([(23, 1, 5.0), (0, 1, 7.0), (1, 1, 4.0), (22, 1, None)],
+                                  "hour long, n_readings long, avg_temp_c double")
+    got = {r.lag_hours: r for r in cg.weather_congestion_lag(summary, temps, (0, 1, 6, 25)).collect()}
+    assert sorted(got) == [0, 1, 6, 25]
+    temp = {23: 5.0, 0: 7.0, 1: 4.0}
+    for lag in (0, 1):
+        pairs = [(x, temp[(h - lag) % 24]) for _, _, h, x in cells
+                 if x is not None and (h - lag) % 24 in temp]
+        assert got[lag].n_cells == len(pairs)
+        xs, ys = zip(*pairs)
+        assert got[lag].pearson_corr == pytest.approx(np.corrcoef(xs, ys)[0, 1], abs=1e-12)
+    # A whole day more is the same hour; six hours back lands on no temperature.
+    assert (got[25].n_cells, got[25].pearson_corr) == (got[1].n_cells, got[1].pearson_corr)
+    assert (got[6].n_cells, got[6].pearson_corr) == (0, None)
