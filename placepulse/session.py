@@ -6,32 +6,61 @@ import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``.  When that is unset and
-    Spark runs in local mode (tests, laptops), a fresh temporary folder is used
-    and recorded in the session; on a cluster an unset value is an error,
-    because a machine-local folder would not survive a lost executor.
+    The cluster names it in ``spark.checkpoint.dir``.  Where that is unset, a
+    folder set with ``SparkContext.setCheckpointDir`` is used; in local mode
+    (tests, laptops) a fresh temporary folder takes its place.  On a cluster an
+    unset value is an error, because a machine-local folder would not survive
+    a lost executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="placepulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+_made: list[str] = []
+
+
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the checkpoint root for one run of ``job``."""
-    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession) -> int:
+    """Delete the scratch folders this process made; returns how many there were.
+
+    Call it once the results that read from them have been stored.
+    """
+    jvm = spark.sparkContext._jvm
+    removed = 0
+    while _made:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        removed += bool(files.delete(path, True))
+    return removed
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a scratch folder as Parquet and read it back.
+
+    The result has no lineage, so lost executors cost no recomputation.
+    """
+    path = scratch_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df):
