@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from placepulse.llm import documents
 from placepulse.session import scratch_dir, stored
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore"
+# State on disk; many small stores would otherwise each set aside megabytes for their logs.
+SETTINGS = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -34,8 +38,9 @@ def follow_digests(spark: SparkSession, feed: str, groups: str, checkpoint: str)
     rows = spark.readStream.schema(spark.read.parquet(feed).schema).parquet(feed)
     changed = rows.groupBy("_digest").agg(
         F.max(F.struct("_id", "_file")).alias("_keep"), F.count("*").alias("_copies"))
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in SETTINGS}
+    for name, value in SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (changed.writeStream.outputMode("update").trigger(availableNow=True)
                  .option("checkpointLocation", checkpoint)
@@ -43,7 +48,8 @@ def follow_digests(spark: SparkSession, feed: str, groups: str, checkpoint: str)
                  .start())
         query.awaitTermination()
     finally:
-        spark.conf.unset(_PROVIDER) if before is None else spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
