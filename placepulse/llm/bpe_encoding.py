@@ -38,19 +38,21 @@ class Encoder:
     """Encodes documents as one tokenizer would, as text: ids and tokens joined by spaces."""
 
     def __init__(self, definition: str, bits: int = CHUNK_BITS):
-        self.tokenizer = tokenizers.load(definition)
+        self.encoder = tokenizers.PieceEncoder(definition)
+        tokenizer = self.encoder.tokenizer
+        size = tokenizer.get_vocab_size(with_added_tokens=True)
+        self.ids = [f" {i}" for i in range(size)]
+        self.tokens = [f" {tokenizer.id_to_token(i)}" for i in range(size)]
         self.bits = bits
         self.pieces = tokenizers.Memo(self._encode)
         self.chunks: dict[bytes, tuple] = {}
         self.held = 0
 
     def _encode(self, pieces: list[bytes]) -> Iterator[tuple[int, str, str]]:
-        """Count, ids and tokens of each piece; ids and tokens are led by a space."""
-        found = self.tokenizer.encode_batch([p.decode() for p in pieces], add_special_tokens=False)
-        for e in found:
-            ids = e.ids
-            yield (len(ids), "".join([f" {i}" for i in ids]),
-                   f" {self.tokenizer.decode(ids, skip_special_tokens=False)}" if ids else "")
+        """Count, ids and tokens of each piece; every id and token is led by a space."""
+        for found in self.encoder([p.decode() for p in pieces]):
+            found = found.tolist()
+            yield len(found), "".join([self.ids[i] for i in found]), "".join([self.tokens[i] for i in found])
 
     def _join(self, pieces: list[bytes]) -> tuple[int, str, str]:
         known = self.pieces.known
@@ -109,9 +111,10 @@ def encode(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = tokenizers.once(Encoder, shared.value)
         for batch, texts in slices(batches):
             places, data, rows = cuts(texts.data, encoder.bits), texts.data.tobytes(), []
+            encoder.pieces.learn(data.split())
             inside = np.searchsorted(places, texts.bounds, side="right")
             for i, (a, b) in enumerate(zip(texts.bounds.tolist(), texts.bounds[1:].tolist(), strict=False)):
                 n, ids, decoded = encoder.encode(data[a:b], (places[inside[i]:inside[i + 1]] - a).tolist())

@@ -29,28 +29,23 @@ class Counter:
     """Counts tokens of texts piece by piece, as the tokenizer does for the whole text."""
 
     def __init__(self, definition: str):
-        self.tokenizer = tokenizers.load(definition)
-        self.pieces = tokenizers.Memo(
-            lambda new: [len(e) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+        encoder = tokenizers.PieceEncoder(definition)
+        self.pieces = tokenizers.Memo(lambda new: [len(ids) for ids in encoder(new)], 2 * tokenizers.MEMORY)
 
-    def count(self, text: str) -> int:
-        first, *rest = _PIECE.split(text)
-        pieces = [first, *[f" {p}" for p in rest]]
-        known = self.pieces.known
-        try:
-            return sum([known[p] for p in pieces])
-        except KeyError:
-            known = self.pieces.learn(pieces)
-            return sum([known[p] for p in pieces])
+    def count(self, texts: list[str | None]) -> list[int]:
+        """The number of tokens of each text; null has none."""
+        divided = [_PIECE.split(t or "") for t in texts]
+        known = self.pieces.learn([f" {p}" for p in set().union(*[d[1:] for d in divided])] + [d[0] for d in divided])
+        return [known[d[0]] + sum([known[f" {p}"] for p in d[1:]]) for d in divided]
 
 
 def _count(texts: DataFrame, definition: str) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(definition)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(shared.value)
+        counter = tokenizers.once(Counter, shared.value)
         for batch, _ in slices(batches):
-            counts = [counter.count(t or "") for t in batch.column("text").to_pylist()]
+            counts = counter.count(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
     return texts.select("digest", "text").mapInArrow(work, "digest binary, n_tokens long")

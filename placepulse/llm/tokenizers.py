@@ -6,8 +6,10 @@ import os
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
-MEMORY = 200_000
-_loaded: dict[int, object] = {}
+import numpy as np
+
+MEMORY = 400_000
+_loaded: dict[tuple, object] = {}
 
 
 def folder() -> str:
@@ -20,19 +22,49 @@ def definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-def load(text: str):
-    """The tokenizer that ``text`` defines, without truncation or padding; once per process."""
-    if (key := hash(text)) not in _loaded:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(text)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        _loaded[key] = tokenizer
+def once(make: Callable, *arguments):
+    """What ``make`` gives for ``arguments``; later tasks of the same process share it."""
+    if (key := (make, *arguments)) not in _loaded:
+        _loaded[key] = make(*arguments)
     return _loaded[key]
 
 
+def load(text: str):
+    """The tokenizer that ``text`` defines, without truncation or padding."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(text)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+class PieceEncoder:
+    """Encodes many short pieces at a time.
+
+    The pieces are laid end to end with a special token between them, which always
+    ends a piece, and the ids are divided where it stands.
+    """
+
+    def __init__(self, text: str):
+        self.tokenizer = load(text)
+        self.mark_id, mark = min(self.tokenizer.get_added_tokens_decoder().items())
+        self.mark = mark.content
+
+    def __call__(self, pieces: list[str]) -> list[np.ndarray]:
+        """The ids of each piece."""
+        plain = [p for p in pieces if "<" not in p]
+        ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(plain)], add_special_tokens=False)[0].ids, np.int64)
+        parts = iter(self._divide(ids, len(plain)))
+        return [next(parts) if "<" not in p else
+                np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, np.int64) for p in pieces]
+
+    def _divide(self, ids: np.ndarray, n: int) -> list[np.ndarray]:
+        ends = [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)][:n]
+        return [ids[a + 1:b] for a, b in zip([-1, *ends], ends, strict=False)]
+
+
 class Memo:
     """Remembers what ``encode`` gave for a piece, for up to ``size`` pieces at a time.
 
@@ -45,10 +77,10 @@ class Memo:
 
     def learn(self, pieces: Iterable) -> dict:
         """Encode the distinct ``pieces`` not known yet; returns the memory, which holds them all."""
-        new = list(set(pieces).difference(self.known))
-        if len(self.known) + len(new) > self.size:
+        pieces = set(pieces)
+        if len(self.known) + len(pieces.difference(self.known)) > self.size:
             for piece in list(self.known)[:len(self.known) // 2]:
                 del self.known[piece]
-            new = list(set(pieces).difference(self.known))
+        new = list(pieces.difference(self.known))
         self.known.update(zip(new, self.encode(new), strict=True))
         return self.known
