@@ -27,6 +27,9 @@ from placepulse.llm.components import components, runs
 from placepulse.session import stored
 
 
+SMALLEST = 3
+
+
 @dataclass(frozen=True)
 class Similar:
     """Sets are similar if ``of * |intersection| >= least * |union|``, on shingles of ``size`` words."""
@@ -35,9 +38,15 @@ class Similar:
     least: int = 80
     of: int = 100
 
-    def slices(self, most: np.ndarray) -> np.ndarray:
-        """One more than two similar sets can differ in, if the smaller has at most ``most`` shingles."""
-        return most * (self.of - self.least) // self.least + 1
+    def slices(self, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of slices, and in how many of them two similar sets agree at least.
+
+        ``most`` is the size of the smaller set; the sets differ in no more than the
+        first term's shingles.  A sixteenth is added, so that some may be too small to use.
+        """
+        differ = most * (self.of - self.least) // self.least
+        spare = np.where(differ > 0, 1 + differ // 16, 0)
+        return differ + 1 + spare, 1 + spare
 
     def bands(self, largest: int) -> np.ndarray:
         """Upper ends of size bands; sets similar to one of a band lie in it or in a neighbour."""
@@ -72,8 +81,9 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
 def signatures(values: np.ndarray, counts: np.ndarray, rule: Similar) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of which two similar sets share at least one, and how many each set has.
 
-    Slices that are empty in a set tell nothing.  Sets with such a slice also get their
-    shingles of lowest hash, as many as guarantee a common one between similar sets.
+    Slices of one or two shingles are left out, as unrelated texts share them.  Where these
+    could be all the slices that two sets agree in, the sets also get their shingles of
+    lowest hash, as many as guarantee a common one between similar sets.
     """
     owner = np.repeat(np.arange(len(counts)), counts)
     ends = rule.bands(int(counts.max(initial=1)) + 1)
@@ -81,21 +91,21 @@ def signatures(values: np.ndarray, counts: np.ndarray, rule: Similar) -> tuple[n
     spread, body = mix(values + np.uint64(11)), mix(values + np.uint64(12))
     made, owners = [], []
     for group in (band, band - 1):
-        parts = np.where((counts > 0) & (group > 0), rule.slices(ends[np.maximum(group, 0)]), 0)
+        parts, agreed = rule.slices(ends[np.maximum(group, 0)])
+        parts = np.where((counts > 0) & (group > 0), parts, 0)
         first = np.concatenate([[0], np.cumsum(parts)])
         used = parts[owner] > 0
         own = owner[used]
         part = ((spread[used] >> np.uint64(32)) * parts[own].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         sums = np.zeros(first[-1], np.uint64)
         np.add.at(sums, first[own] + part, body[used])
-        filled = np.bincount(first[own] + part, minlength=first[-1]) > 0
         whose = np.repeat(np.arange(len(counts)), parts)
+        filled = np.bincount(first[own] + part, minlength=first[-1]) >= np.where(parts[whose] > 1, SMALLEST, 1)
         place = (np.arange(first[-1]) - first[whose]).astype(np.uint64)
         salt = mix(place + (group[whose].astype(np.uint64) << np.uint64(40)))
         made.append(mix(sums ^ salt)[filled])
         owners.append(whose[filled])
-        gaps = np.zeros(len(counts), bool)
-        gaps[whose[~filled]] = True
+        gaps = (np.bincount(whose[~filled], minlength=len(counts)) >= agreed) & (parts > 0)
         rows = np.flatnonzero(gaps[owner])
         if len(rows):
             rows = rows[np.lexsort((spread[rows], owner[rows]))]
@@ -180,7 +190,16 @@ class Region:
         self.rule = rule
         self.counts = np.array([len(s) for s in sets])
         self.first = np.concatenate([[0], np.cumsum(self.counts)])
-        universe, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
+        values = np.concatenate(sets)
+        universe, self.codes = np.unique(values, return_inverse=True)
+        signs, n = signatures(values, self.counts, rule)
+        _, signs, held = np.unique(signs, return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(sets)), n)[held[signs] > 1]
+        signs = np.unique(signs[held[signs] > 1], return_inverse=True)[1]
+        self.signs, self.signs_first = signs, np.searchsorted(owner, np.arange(len(sets) + 1))
+        self.holders = owner[np.argsort(signs, kind="stable")]
+        self.holders_first = np.concatenate([[0], np.cumsum(np.bincount(signs))]).astype(np.int64)
+        self.open = np.zeros(len(sets), bool)
         self.marks = np.zeros(len(universe), bool)
         self.parent = np.arange(len(sets))
 
@@ -205,19 +224,31 @@ class Region:
         both = self.overlaps(one, rows)
         return 1 - both / (self.counts[one] + self.counts[rows] - both)
 
+    def partners(self, one: int) -> np.ndarray:
+        """The open documents that share a signature with ``one``; all similar ones are among them."""
+        signs = self.signs[self.signs_first[one]:self.signs_first[one + 1]]
+        starts, counts = self.holders_first[signs], np.diff(self.holders_first)[signs]
+        at = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+        found = self.holders[at]
+        return np.unique(found[self.open[found]])
+
     def visit(self, rows: np.ndarray) -> None:
         """Join ``rows`` with one another; a document found similar is not looked for again."""
-        while len(rows):
-            stack, rows = [rows[0]], rows[1:]
-            while stack and len(rows):
+        self.open[rows] = True
+        for row in rows:
+            stack = [row] if self.open[row] else []
+            self.open[row] = False
+            while stack:
                 one = stack.pop()
-                both = self.overlaps(one, rows)
-                near = self.rule.of * both >= self.rule.least * (self.counts[one] + self.counts[rows] - both)
-                for other in rows[near]:
-                    a, b = self.root(one), self.root(other)
-                    self.parent[max(a, b)] = min(a, b)
-                stack += rows[near].tolist()
-                rows = rows[~near]
+                others = self.partners(one)
+                if len(others):
+                    both = self.overlaps(one, others)
+                    near = others[self.rule.of * both >= self.rule.least * (self.counts[one] + self.counts[others] - both)]
+                    for other in near:
+                        a, b = self.root(one), self.root(other)
+                        self.parent[max(a, b)] = min(a, b)
+                    self.open[near] = False
+                    stack += near.tolist()
 
     def join(self, rows: np.ndarray) -> None:
         """Divide ``rows`` among pivots, with those near a border in both regions, and join each."""
