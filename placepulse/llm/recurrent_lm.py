@@ -28,6 +28,7 @@ END = b""  # ends every document; no word is empty
 OWN, CLASSES, ENDINGS = 2048, 64, 32
 LEXICON, LONGEST = 1 << 18, 64
 UNITS, WINDOW = 16, 32
+LARGEST = 4.0
 FLUSH = 300_000
 SCORE_BYTES = 8 << 20
 
@@ -146,7 +147,7 @@ class Network:
         mass = np.concatenate([np.add.reduceat(head, vocab.edges[:-1]) if vocab.own else [], vocab.class_total]) + 1
         self.edges = vocab.edges
         self.weights = [normal(vocab.own + ENDINGS, 3 * UNITS), normal(UNITS, 3 * UNITS), normal(UNITS, len(mass)),
-                        np.log(mass / mass.sum()).astype(np.float32), normal(vocab.own, UNITS), np.log(head + 1).astype(np.float32)]
+                        np.log(mass / mass.sum()).astype(np.float32), normal(vocab.own, UNITS), np.log((head + 1) / (head.sum() + 1)).astype(np.float32)]
 
     def step(self, state: np.ndarray, symbols: np.ndarray):
         enter, again = self.weights[0][symbols], state @ self.weights[1]
@@ -159,8 +160,7 @@ class Network:
         """Natural log probability of each next symbol; with ``slopes``, also what to change."""
         _, _, to_class, bias, to_word, word_bias = self.weights
         logits = states @ to_class + bias
-        logits -= logits.max(1, keepdims=True)
-        e = np.exp(logits)
+        e = np.exp(logits)  # states and weights are bounded, so this cannot overflow
         sums, rows = e.sum(1), np.arange(len(states))
         result = logits[rows, classes] - np.log(sums)
         back = None
@@ -176,7 +176,6 @@ class Network:
             if b - a > 1 and ends[c + 1] > ends[c]:
                 at = order[ends[c]:ends[c + 1]]
                 z = states[at] @ to_word[a:b].T + word_bias[a:b]
-                z -= z.max(1, keepdims=True)
                 e = np.exp(z)
                 sums, own, rows = e.sum(1), symbols[at] - a, np.arange(len(at))
                 result[at] += z[rows, own] - np.log(sums)
@@ -274,6 +273,8 @@ class Learner:
             slope = slope / np.float32(max(n, 1))
             seen += slope * slope
             weight -= self.rate * slope / np.sqrt(seen)
+            if weight.ndim > 1:
+                np.clip(weight, -LARGEST, LARGEST, out=weight)
 
 
 def _symbols(vocab: Vocabulary, text: bytes) -> tuple[np.ndarray, list[bytes]]:
@@ -312,7 +313,8 @@ def train(docs: DataFrame, vocab: Vocabulary, key: str, text: str, share: float
             if part is not None:
                 yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([[w.tobytes() for w in network.weights]])], ["part", "weights"])
 
-        trained = drawn.repartition(parts, "part").mapInArrow(work, "part long, weights array<binary>").orderBy("part").collect()
+        trained = drawn.repartition(parts, "part").mapInArrow(work, "part long, weights array<binary>").collect()
+        trained.sort(key=lambda r: r.part)
         for i, weight in enumerate(network.weights):
             if trained:
                 weight[...] = np.mean([np.frombuffer(r.weights[i], np.float32) for r in trained], 0).reshape(weight.shape)
