@@ -185,18 +185,16 @@ def weather_congestion_lag(summary: DataFrame, temperatures: DataFrame,
                     "pearson_corr"))
 
 
-def cell_distinct_reporters(reports: DataFrame, locations: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per geofenced cell: exact report count and an approximate distinct-reporter count.
+def cell_distinct_reporters(reports: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per geofenced cell: its reports and its distinct reporters, both exact.
 
-    HyperLogLog++ sketches merge across partitions; the estimate is capped by
-    the exact count.
+    Most cells hold a few reports, so counting by reporter first moves less than a sketch
+    for each cell would.
     """
     inside = inside_report_levels(reports, locations, "reporter_id")
-    return (inside.groupBy(*CELL)
-            .agg(F.count(F.lit(1)).alias("report_count"),
-                 F.approx_count_distinct("reporter_id", rsd).alias("_d"))
-            .select(*CELL, "report_count",
-                    F.least(F.col("_d"), F.col("report_count")).alias("distinct_reporters")))
+    by_reporter = inside.groupBy(*CELL, "reporter_id").agg(F.count(F.lit(1)).alias("n"))
+    return by_reporter.groupBy(*CELL).agg(
+        F.sum("n").alias("report_count"), F.count("reporter_id").alias("distinct_reporters"))
 
 
 def trust_weighted_congestion(reports: DataFrame, locations: DataFrame,

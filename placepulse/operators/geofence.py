@@ -80,6 +80,31 @@ def inside_report_levels(reports: DataFrame, locations: DataFrame, *extra: str)
         level_code("true_congestion").alias("true_level"), *extra).distinct()
 
 
+def cell_totals(reports: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per place, weekday and hour: all that the summary and the audit need, in one pass.
+
+    Counts, level totals and distance totals add up over cells and batches.
+    """
+    levels = reports.select(
+        "report_id", "location_id", "day_of_week", "hour", "report_geom",
+        level_code("reported_congestion").alias("rep"), level_code("true_congestion").alias("tru")).distinct()
+    placed = with_place_distance(levels, locations)
+    rep, tru = F.when(F.col("inside"), F.col("rep")), F.when(F.col("inside"), F.col("tru"))
+    return placed.groupBy("location_id", "day_of_week", "hour").agg(
+        F.count(F.lit(1)).alias("all_reports"), F.count_if(F.col("inside")).alias("report_count"),
+        F.sum(rep).cast("long").alias("reported_total"), F.count(rep).alias("reported_known"),
+        F.sum(tru).cast("long").alias("true_total"), F.count(tru).alias("true_known"),
+        F.sum("distance_m").alias("distance_total"), F.count("distance_m").alias("distance_known"))
+
+
+def audit_from_totals(totals: DataFrame, locations: DataFrame) -> DataFrame:
+    """The geofence audit from ``cell_totals``."""
+    places = locations.select("location_id", "name", "geofence_radius_m")
+    return (totals.join(places, "location_id").groupBy("name", "geofence_radius_m")
+            .agg(F.sum("all_reports").alias("total_reports"), F.sum("report_count").alias("within_geofence"),
+                 F.round(F.try_divide(F.sum("distance_total"), F.sum("distance_known")), 1).alias("avg_distance_m")))
+
+
 def geofence_audit(reports: DataFrame, locations: DataFrame) -> DataFrame:
     """Per (place name, radius): reports naming it, reports inside, mean distance to 1 decimal.
 

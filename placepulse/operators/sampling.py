@@ -15,6 +15,7 @@ from placepulse.functions.levels import LEVELS, clamp, code_level, is_peak, leve
 from placepulse.functions.random import categorical, poisson, standard_normal, uniform
 from placepulse.operators.geofence import distinct_reports
 from placepulse.operators.indexing import dense_index
+from placepulse.session import stored
 
 # Level weights for LOW, MEDIUM, HIGH at peak and other hours.
 PEAK_WEIGHTS = (0.15, 0.35, 0.50)
@@ -65,8 +66,8 @@ def reviewer_assignment(reports: DataFrame, users: DataFrame, seed: int = 42,
     """
     pool = users.select("user_id").distinct().withColumn(
         "_h", F.xxhash64(F.lit("pool"), F.lit(seed), "user_id"))
-    pool = dense_index(pool, ["_h", "user_id"], "pos", salt=f"pool{seed}").select(
-        F.col("user_id").alias("reviewer_id"), "pos")
+    pool = stored(dense_index(pool, ["_h", "user_id"], "pos", salt=f"pool{seed}").select(
+        F.col("user_id").alias("reviewer_id"), "pos"), "reviewer-pool")
     n = pool.agg(F.count(F.lit(1)).alias("_n"))
     r = distinct_reports(reports)
     k = F.lit(k_min) + F.floor(uniform(seed, "k", "report_id") * (k_max - k_min + 1)).cast("int")

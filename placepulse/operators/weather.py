@@ -15,6 +15,7 @@ from placepulse import schemas
 from placepulse.functions.levels import parse_decimal_text
 from placepulse.functions.timeslots import hour_of_base_time, published_slot
 from placepulse.operators.indexing import dense_index
+from placepulse.session import stored as materialized
 
 OBS_KEY = ["base_date", "base_time", "nx", "ny", "category"]
 
@@ -47,6 +48,19 @@ def measure_label(code) -> "F.Column":
     return F.coalesce(F.try_element_at(labels, c), c)
 
 
+def is_json(text) -> "F.Column":
+    """True when ``text`` is one JSON value and nothing else; keys may repeat.
+
+    The parser stops after the first value, so the text is read as the only element of an
+    array and as the only field of an object: text behind it breaks one or the other.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", strict)
+    whole = field["v"].isNotNull() | (F.trim(text) == "null")
+    return F.coalesce((F.size(listed) == 1) & whole, F.lit(False))
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Distinct response rows with ``reason`` (NULL when accepted), ``result_code`` and ``items``.
 
@@ -56,7 +70,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     """
     r = responses.select(*[f.name for f in schemas.WEATHER_RESPONSES.fields]).distinct()
     parsed = F.from_json("payload", schemas.WEATHER_PAYLOAD)
-    r = r.withColumn("_p", parsed).withColumn("_json", F.try_parse_json("payload").isNotNull())
+    r = r.withColumn("_p", parsed).withColumn("_json", is_json(F.col("payload")))
     code = F.col("_p.response.header.resultCode")
     items = F.col("_p.response.body.items.item")
     reason = (F.when(F.col("payload").isNull(), "missing")
@@ -65,7 +79,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
               .when(code != OK_CODE, "result_code")
               .when(items.isNull(), "no_body"))
     return r.select("base_date", "base_time", "nx", "ny", "fetched_at",
-                    reason.alias("reason"), code.alias("result_code"), items.alias("items"))
+                    reason.alias("reason"), code.alias("result_code"), items.alias("items"), "payload")
 
 
 def weather_rejects(responses: DataFrame) -> DataFrame:
@@ -74,6 +88,12 @@ def weather_rejects(responses: DataFrame) -> DataFrame:
             .select("base_date", "base_time", "nx", "ny", "fetched_at", "reason", "result_code"))
 
 
+def quarantine(responses: DataFrame) -> DataFrame:
+    """The rejected responses with their payload, to be examined or read again."""
+    return (classify_responses(responses).filter(F.col("reason").isNotNull())
+            .select("base_date", "base_time", "nx", "ny", "fetched_at", "reason", "result_code", "payload"))
+
+
 def weather_readings(responses: DataFrame) -> DataFrame:
     """One labelled reading per item of each distinct accepted response.
 
@@ -116,9 +136,10 @@ def upsert_observations(stored: DataFrame, readings: DataFrame) -> DataFrame:
                       F.col("_first.category_name").alias("category_name"),
                       F.col("_latest.obs_value").alias("obs_value"),
                       F.col("_latest.fetched_at").alias("fetched_at")))
+    merged = materialized(merged, "merged-observations")
     kept = merged.filter(F.col("id").isNotNull())
     new = merged.filter(F.col("id").isNull()).drop("id")
-    top = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    top = merged.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     new = (dense_index(new, OBS_KEY, "_idx", salt="obs")
            .crossJoin(F.broadcast(top))   # one-row aggregate
            .withColumn("id", F.col("_top") + F.col("_idx") + 1)
@@ -128,7 +149,7 @@ def upsert_observations(stored: DataFrame, readings: DataFrame) -> DataFrame:
 
 def ingest_responses(stored: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(new observation table, rejects) from landed responses and the stored table."""
-    return upsert_observations(stored, weather_readings(responses)), weather_rejects(responses)
+    return upsert_observations(stored, weather_readings(responses)), quarantine(responses)
 
 
 def constraint_violations(observations: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from placepulse.operators import geofence as gf
 from placepulse.operators.sampling import backfill_coordinates
 from placepulse.operators.trust import trust_scores
 from placepulse.plans import inputs
-from placepulse.session import detach_if_rewriting, run_concurrently, scratch_dir
+from placepulse.session import run_concurrently, scratch_dir, stored
 from placepulse.sources.tables import read_table, write_table
 
 
@@ -24,17 +24,26 @@ def summary(spark: SparkSession, root: str) -> DataFrame:
                                  inputs.weather_observations_or_none(spark, root))
 
 
+def write_summary_and_audit(reports: DataFrame, locations: DataFrame, observations: DataFrame | None,
+                            target_root: str) -> None:
+    """Store both tables from one pass over the reports."""
+    totals = stored(gf.cell_totals(reports, locations), "cell-totals")
+    temps = None if observations is None else cg.hourly_temperature(observations)
+    inside = totals.filter("report_count > 0")
+    run_concurrently([
+        lambda: write_table(cg.summary_from_totals(inside, locations, temps), target_root,
+                            "congestion_hourly_summary"),
+        lambda: write_table(gf.audit_from_totals(totals, locations), target_root, "geofence_audit")])
+
+
 def build_congestion_summary(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
     """Write congestion_hourly_summary and geofence_audit under ``target_root``, replacing them.
 
     Returns the written summary.
     """
-    rep, loc = inputs.reports(spark, source_root), inputs.locations(spark, source_root)
-    obs = inputs.weather_observations_or_none(spark, source_root)
-    run_concurrently([
-        lambda: write_table(cg.congestion_summary(rep, loc, obs), target_root,
-                            "congestion_hourly_summary"),
-        lambda: write_table(gf.geofence_audit(rep, loc), target_root, "geofence_audit")])
+    write_summary_and_audit(
+        inputs.reports(spark, source_root), inputs.locations(spark, source_root),
+        inputs.weather_observations_or_none(spark, source_root), target_root)
     return read_table(spark, target_root, "congestion_hourly_summary")
 
 
@@ -122,15 +131,10 @@ def run_congestion_analysis(spark: SparkSession, source_root: str, target_root:
     plus the coverage figures.
     """
     loc = inputs.locations(spark, source_root)
-    filled = detach_if_rewriting(
-        backfill_coordinates(inputs.reports(spark, source_root), loc, seed), source_root, target_root)
-    write_table(filled, target_root, "reports")
+    write_table(backfill_coordinates(inputs.reports(spark, source_root), loc, seed), target_root, "reports")
     rep = read_table(spark, target_root, "reports")
     obs = inputs.weather_observations_or_none(spark, source_root)
-    run_concurrently([
-        lambda: write_table(gf.geofence_audit(rep, loc), target_root, "geofence_audit"),
-        lambda: write_table(cg.congestion_summary(rep, loc, obs), target_root,
-                            "congestion_hourly_summary")])
+    write_summary_and_audit(rep, loc, obs, target_root)
     summ = read_table(spark, target_root, "congestion_hourly_summary")
     cov = cg.weather_coverage(summ)
     counts = None
@@ -145,5 +149,3 @@ def run_congestion_analysis(spark: SparkSession, source_root: str, target_root:
 def congestion_analysis_run(spark: SparkSession, root: str) -> DataFrame:
     return run_congestion_analysis(spark, root, scratch_dir(spark, "congestion_analysis"))
 
-
-SUMMARY_SCHEMA = schemas.CONGESTION_SUMMARY

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placepulse.operators import sampling as sm
 from placepulse.plans import inputs
-from placepulse.session import detach_if_rewriting, scratch_dir
+from placepulse.session import scratch_dir
 from placepulse.sources.tables import read_table, write_table
 
 DEFAULT_SEED = 42
@@ -33,12 +33,11 @@ def backfill_reports(spark: SparkSession, source_root: str, target_root: str,
                      seed: int = DEFAULT_SEED) -> DataFrame:
     """Backfill missing positions and weekdays and store the reports under ``target_root``.
 
-    The result is checkpointed before the write, so source and target may be
-    the same folder; a rerun on the output changes nothing.
+    Source and target may be the same folder; a rerun on the output changes nothing.
     """
     filled = sm.backfill_coordinates(inputs.reports(spark, source_root),
                                      inputs.locations(spark, source_root), seed)
-    write_table(detach_if_rewriting(filled, source_root, target_root), target_root, "reports")
+    write_table(filled, target_root, "reports")
     return read_table(spark, target_root, "reports")
 
 

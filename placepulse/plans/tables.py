@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +20,10 @@ from placepulse.sources.tables import (flat_schema, read_table, read_table_or_no
 ROUND_TRIP_TABLES = ["users", "locations", "reports", "votes", "weather_responses",
                      "weather_observations"]
 
-EXPORT_TABLES = ["users", "locations", "reports", "votes", "weather_observations",
-                 "threshold_results", "congestion_hourly_summary"]
+RESULT_TABLES = ["threshold_results", "congestion_hourly_summary"]
+EXPORT_TABLES = ["users", "locations", "reports", "votes", "weather_observations", *RESULT_TABLES]
+
+log = logging.getLogger(__name__)
 
 MANIFEST = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -85,6 +89,7 @@ def export_tables(spark: SparkSession, source_root: str, target: str,
             write_csv(df, f"{target.rstrip('/')}/{name}")
             return (name, df.count(), "ok")
         except Exception:
+            log.exception("table %s was not exported", name)
             return (name, None, "skipped")
 
     rows = run_concurrently([lambda n=name: one(n) for name in tables])
@@ -102,7 +107,7 @@ def table_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_report_tables(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
-    """Rebuild every report-facing table under ``target_root`` and back up the inputs as CSV.
+    """Rebuild every report-facing table under ``target_root`` and back up inputs and results as CSV.
 
     Tables: threshold_results, threshold_summary, best_threshold,
     congestion_hourly_summary, congestion_extremes (busiest and quietest
@@ -146,10 +151,12 @@ def refresh_report_tables(spark: SparkSession, source_root: str, target_root: st
         return ["latest_observations"]
 
     def backup():
-        return export_tables(spark, source_root, f"{target_root.rstrip('/')}/backup",
-                             EXPORT_TABLES[:5]).collect()
+        return export_tables(spark, source_root, copies,
+                             [n for n in EXPORT_TABLES if n not in RESULT_TABLES]).collect()
 
+    copies = f"{target_root.rstrip('/')}/backup"
     chains = run_concurrently([trust_chain, congestion_chain, readings, backup])
+    chains[3] += export_tables(spark, target_root, copies, RESULT_TABLES).collect()
     written = [name for chain in chains[:3] for name in chain]
     counts = run_concurrently([lambda n=n: read_table(spark, target_root, n).count()
                                for n in written])

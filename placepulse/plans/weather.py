@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
+import urllib.parse
+import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from placepulse import schemas
 from placepulse.functions.timeslots import published_slot, service_now
 from placepulse.operators import weather as wx
 from placepulse.plans import inputs
 from placepulse.session import cut_lineage, run_concurrently, scratch_dir
-from placepulse.sources.tables import read_table, write_table
+from placepulse.sources.tables import read_table, read_table_or_none, write_table
 
 REJECTS_TABLE = "weather_rejects"
 
@@ -30,7 +34,7 @@ def check_constraints(observations: DataFrame) -> None:
     """Raise ConstraintViolation when any declared constraint is broken."""
     bad = (wx.constraint_violations(observations).filter(F.col("violations") > 0)
            .select(F.concat_ws(":", "check_name", "column_name", "violations").alias("v"))
-           .limit(20).collect())
+           .collect())
     if bad:
         raise ConstraintViolation(", ".join(r["v"] for r in bad))
 
@@ -39,8 +43,7 @@ def publish_observations(new: DataFrame, target_root: str) -> DataFrame:
     """Check and write a new observation snapshot, replacing the old one only when complete.
 
     The snapshot is first materialized in the shared checkpoint folder, so the
-    upsert runs once for both the check and the write, and a failure leaves
-    the old table in place (also when it is the table being read).
+    upsert runs once for both the check and the write.
     """
     snap = cut_lineage(new)
     check_constraints(snap)
@@ -52,6 +55,12 @@ def spark_of(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
+def add_rows(rows: DataFrame, root: str, name: str) -> None:
+    """Add ``rows`` to a stored table; rows it already has are not repeated."""
+    before = read_table_or_none(rows.sparkSession, root, name)
+    write_table(rows if before is None else before.unionByName(rows, True).distinct(), root, name)
+
+
 def ingest(spark: SparkSession, responses: DataFrame, source_root: str,
            target_root: str) -> DataFrame:
     """Upsert the readings of ``responses`` into the stored table; quarantine bad responses."""
@@ -60,7 +69,7 @@ def ingest(spark: SparkSession, responses: DataFrame, source_root: str,
         stored = empty_observations(spark)
     new, rejects = wx.ingest_responses(stored, responses)
     _, published = run_concurrently([
-        lambda: write_table(rejects, target_root, REJECTS_TABLE, schema=None),
+        lambda: add_rows(rejects, target_root, REJECTS_TABLE),
         lambda: publish_observations(new, target_root)])
     return published
 
@@ -98,46 +107,66 @@ def hourly_measure_means(spark: SparkSession, root: str) -> DataFrame:
     return wx.hourly_measure_means(inputs.weather_observations(spark, root))
 
 
-# A transport takes the request parameters of one call and returns the raw body text.
+# A transport takes one request row as a dict and returns the raw body text.
 Transport = Callable[[dict], str | None]
 
-def http_transport(url: str, service_key: str, timeout_s: float = 30.0) -> Transport:
-    """Transport that calls the observation service at ``url`` (page 1, 10 rows, JSON)."""
-    import urllib.parse
-    import urllib.request
 
-    def call(params: dict) -> str | None:
-        query = dict(params, serviceKey=service_key, pageNo=1, numOfRows=10, dataType="JSON")
-        full = f"{url}?{urllib.parse.urlencode(query)}"
-        with urllib.request.urlopen(full, timeout=timeout_s) as resp:
-            return resp.read().decode("utf-8")
+class FetchError(RuntimeError):
+    """The observation service could not answer some requests."""
+
+
+def read_pages(page: Callable[[int], str], rows: int) -> str:
+    """Join the items of all pages of ``rows`` items each into the body of the first page.
+
+    A body that names no total, such as an error message, is returned as it is.
+    """
+    first = page(1)
+    try:
+        body = json.loads(first)
+        content = body["response"]["body"]
+        total, items = int(content["totalCount"]), content["items"]["item"]
+    except (ValueError, KeyError, TypeError):
+        return first
+    for number in range(2, -(-total // rows) + 1):
+        items += json.loads(page(number))["response"]["body"]["items"]["item"]
+    return json.dumps(body, ensure_ascii=False)
+
+
+def http_transport(url: str, service_key: str, timeout_s: float = 30.0, rows: int = 100) -> Transport:
+    """Transport that calls the observation service at ``url`` and reads every page of its answer."""
+    def call(request: dict) -> str:
+        def page(number: int) -> str:
+            query = {k: request[k] for k in ("base_date", "base_time", "nx", "ny")}
+            query |= {"serviceKey": service_key, "pageNo": number, "numOfRows": rows, "dataType": "JSON"}
+            with urllib.request.urlopen(f"{url}?{urllib.parse.urlencode(query)}", timeout=timeout_s) as answer:
+                return answer.read().decode("utf-8")
+
+        return read_pages(page, rows)
 
     return call
 
 
 def fetch_responses(requests: DataFrame, transport: Transport) -> DataFrame:
-    """Call the service once per request row (base_date, base_time, nx, ny) on the executors.
+    """Call the service once per request row on the executors.
 
-    Calls run inside ``mapInPandas`` so requests spread over the cluster; a
-    failed call lands as a NULL payload and is set aside as 'missing' by the
-    ingest instead of stopping the run.
+    Rows hold base_date, base_time, nx, ny and fetched_at; further columns reach the
+    transport as they are.  A failed call has a NULL payload and its cause in ``error``.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            payloads = []
-            for row in pdf.itertuples(index=False):
-                params = {"base_date": row.base_date, "base_time": row.base_time,
-                          "nx": int(row.nx), "ny": int(row.ny)}
+            payloads, errors = [], []
+            for request in pdf.to_dict("records"):
                 try:
-                    payloads.append(transport(params))
-                except Exception:
+                    payloads.append(transport(request))
+                    errors.append(None)
+                except Exception as cause:
                     payloads.append(None)
-            yield pdf.assign(payload=payloads)
+                    errors.append(f"{type(cause).__name__}: {cause}")
+            yield pdf.assign(payload=payloads, error=errors)[names]
 
-    req = requests.select("base_date", "base_time", F.col("nx").cast("int"),
-                          F.col("ny").cast("int"), "fetched_at")
-    return requests.sparkSession.createDataFrame([], schemas.WEATHER_RESPONSES).unionByName(
-        req.mapInPandas(run, schemas.WEATHER_RESPONSES))
+    schema = T.StructType([*schemas.WEATHER_RESPONSES.fields, T.StructField("error", T.StringType())])
+    names = schema.fieldNames()
+    return requests.withColumns({c: F.col(c).cast("int") for c in ("nx", "ny")}).mapInPandas(run, schema)
 
 
 def current_requests(spark: SparkSession, cells: list[tuple[int, int]]) -> DataFrame:
@@ -149,8 +178,19 @@ def current_requests(spark: SparkSession, cells: list[tuple[int, int]]) -> DataF
 
 
 def fetch_and_upsert(spark: SparkSession, requests: DataFrame, transport: Transport,
-                     source_root: str, target_root: str) -> DataFrame:
-    """Fetch the requested hours, land the responses and upsert their readings."""
-    landed = cut_lineage(fetch_responses(requests, transport))
-    write_table(landed, target_root, "weather_responses_landed", schemas.WEATHER_RESPONSES)
-    return ingest(spark, landed, source_root, target_root)
+                     source_root: str, target_root: str, strict: bool = False) -> DataFrame:
+    """Fetch the requested hours, add the responses to those landed before and upsert their readings.
+
+    Failed calls are stored with their cause in ``weather_fetch_errors``, to be requested
+    again, and reach neither the landed responses nor the rejects.  With ``strict`` they
+    raise FetchError once the answered ones are stored.
+    """
+    fetched = cut_lineage(fetch_responses(requests, transport))
+    landed = fetched.filter("error is null").drop("error")
+    failed = fetched.filter("error is not null").drop("payload")
+    add_rows(landed, target_root, "weather_responses_landed")
+    add_rows(failed, target_root, "weather_fetch_errors")
+    observations = ingest(spark, landed, source_root, target_root)
+    if strict and (n := failed.count()):
+        raise FetchError(f"{n} requests failed, the first with {failed.first()['error']}")
+    return observations

@@ -72,19 +72,6 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
-def same_folder(a: str, b: str) -> bool:
-    """True when two table roots name the same folder."""
-    return a.rstrip("/") == b.rstrip("/")
-
-
-def detach_if_rewriting(df, source_root: str, target_root: str):
-    """Cut ``df``'s lineage when it will overwrite the folder it was read from.
-
-    Writing to another folder needs no checkpoint, so none is paid for.
-    """
-    return cut_lineage(df) if same_folder(source_root, target_root) else df
-
-
 def run_concurrently(tasks, max_workers: int = 4) -> list:
     """Run independent Spark actions from a few driver threads; results in task order.
 

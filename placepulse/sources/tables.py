@@ -1,11 +1,16 @@
 """Reading and writing the project's tables as Parquet, CSV export and checks.
 
-A table lives at ``<root>/<name>.parquet`` (a file or a folder of part files)
-or, when written by these jobs, at ``<root>/<name>``.
+A delivered table lives at ``<root>/<name>.parquet`` or ``<root>/<name>``, a file or a
+folder of part files.  These jobs never change it: each write adds a complete version
+under ``<root>/<name>.versions``, and readers take the newest one that was finished.  A
+failed write so leaves the table as it was, and a job may replace a table it reads.
+Older versions stay until the owner of the folder removes them.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +31,26 @@ def _try_read(spark: SparkSession, path: str, schema: T.StructType | None):
         raise
 
 
+def _newest_version(spark: SparkSession, root: str, name: str) -> int | None:
+    """Number of the newest finished version of a table written by these jobs."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.versions")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return None
+    found = [f.getPath() for f in files.listStatus(folder)]
+    done = [int(p.getName()) for p in found if files.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    return max(done, default=None)
+
+
 def read_table_or_none(spark: SparkSession, root: str, name: str,
                        schema: T.StructType | None = None) -> DataFrame | None:
     """Read table ``name`` under ``root`` with its declared schema, or None if absent."""
     if schema is None:
         schema = schemas.INPUT_TABLES.get(name) or schemas.OUTPUT_TABLES.get(name)
     root = root.rstrip("/")
+    if (version := _newest_version(spark, root, name)) is not None:
+        return _try_read(spark, f"{root}/{name}.versions/{version}", schema)
     for path in (f"{root}/{name}.parquet", f"{root}/{name}"):
         df = _try_read(spark, path, schema)
         if df is not None:
@@ -57,15 +76,18 @@ def write_table(df: DataFrame, root: str, name: str,
                 schema: T.StructType | None = None, partition_by=None) -> str:
     """Cast ``df`` to the declared schema and replace table ``name`` under ``root``.
 
-    Returns the path written.  Callers that read the same table they replace
-    must cut the lineage first (see ``placepulse.session.cut_lineage``).
+    Readers see the new rows once all of them are written.  Returns the path written.
     """
     if schema is None:
         schema = schemas.INPUT_TABLES.get(name) or schemas.OUTPUT_TABLES.get(name)
     if schema is not None:
         df = schemas.conform(df, schema)
-    path = f"{root.rstrip('/')}/{name}"
-    writer = df.write.mode("overwrite")
+    root = root.rstrip("/")
+    newest = _newest_version(df.sparkSession, root, name)
+    # Numbers follow the clock, so that an unfinished version never stands in the way.
+    version = max(time.time_ns(), (newest or 0) + 1)
+    path = f"{root}/{name}.versions/{version}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

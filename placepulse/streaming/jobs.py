@@ -21,6 +21,8 @@ from placepulse.operators import congestion as cg
 from placepulse.operators import geofence as gf
 from placepulse.operators import trust as tr
 from placepulse.operators import weather as wx
+from placepulse.plans.weather import check_constraints
+from placepulse.session import cut_lineage
 from placepulse.sources.tables import read_table, write_table
 
 
@@ -140,8 +142,9 @@ def weather_stream_ingest(spark: SparkSession, responses_source: str, initial: D
         stored = prior if prior is not None else initial
         new, rejects = wx.ingest_responses(stored, batch)
         rejects.write.mode("overwrite").parquet(f"{base}/_rejects_log/batch_id={batch_id}")
-        schemas.conform(new, schemas.WEATHER_OBSERVATIONS).write.mode("overwrite").parquet(
-            f"{base}/_snapshots/batch_id={batch_id}")
+        new = cut_lineage(schemas.conform(new, schemas.WEATHER_OBSERVATIONS))
+        check_constraints(new)
+        new.write.mode("overwrite").parquet(f"{base}/_snapshots/batch_id={batch_id}")
 
     writer = feed.writeStream.foreachBatch(write_batch)
     return _run(writer, checkpoint, available_now, processing_time)
@@ -167,7 +170,9 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     from pyspark.errors import AnalysisException
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
