@@ -145,9 +145,19 @@ def _pairs(signature: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(a), pa.array(b)], ["signature", "a", "b"])
 
 
-def _local_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row of each signature of a batch; its other documents are linked to that row's here."""
+def _parts(batches: Iterator[pa.RecordBatch], lists: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows whose ``lists`` hold about ``most`` values, or one row."""
     for batch in batches:
+        ends, a = np.cumsum(batch.column(lists).value_lengths().to_numpy()), 0
+        while a < len(ends):
+            b = max(a + 1, int(np.searchsorted(ends, most + (ends[a - 1] if a else 0), side="right")))
+            yield batch.slice(a, b - a)
+            a = b
+
+
+def _local_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of each signature of a few documents; the others with it are linked to that row here."""
+    for batch in _parts(batches, "signatures", 500_000):
         lists = batch.column("signatures")
         values = lists.flatten().to_numpy().view(np.uint64)
         ids = np.repeat(batch.column("id").to_numpy(), lists.value_lengths().to_numpy())

@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -160,9 +161,11 @@ class Network:
         """Natural log probability of each next symbol; with ``slopes``, also what to change."""
         _, _, to_class, bias, to_word, word_bias = self.weights
         logits = states @ to_class + bias
-        e = np.exp(logits)  # states and weights are bounded, so this cannot overflow
-        sums, rows = e.sum(1), np.arange(len(states))
-        result = logits[rows, classes] - np.log(sums)
+        rows = np.arange(len(states))
+        result = logits[rows, classes]
+        e = np.exp(logits, out=logits)  # states and weights are bounded, so this cannot overflow
+        sums = e.sum(1)
+        result -= np.log(sums)
         back = None
         if slopes is not None:
             e /= sums[:, None]
@@ -176,9 +179,11 @@ class Network:
             if b - a > 1 and ends[c + 1] > ends[c]:
                 at = order[ends[c]:ends[c + 1]]
                 z = states[at] @ to_word[a:b].T + word_bias[a:b]
-                e = np.exp(z)
-                sums, own, rows = e.sum(1), symbols[at] - a, np.arange(len(at))
-                result[at] += z[rows, own] - np.log(sums)
+                own, rows = symbols[at] - a, np.arange(len(at))
+                result[at] += z[rows, own]
+                e = np.exp(z, out=z)
+                sums = e.sum(1)
+                result[at] -= np.log(sums)
                 if slopes is not None:
                     e /= sums[:, None]
                     e[rows, own] -= 1
@@ -280,7 +285,7 @@ class Learner:
 def _symbols(vocab: Vocabulary, text: bytes) -> tuple[np.ndarray, list[bytes]]:
     """Entries of the vocabulary, with rare words by ending after its last; and the rare words."""
     found = tokens(text)
-    ids = np.fromiter(map(vocab.ids.get, found, [-1] * len(found)), np.int64, len(found))
+    ids = np.fromiter(map(vocab.ids.get, found, repeat(-1)), np.int64, len(found))
     rare = [found[i] for i in np.flatnonzero(ids < 0).tolist()]
     ids[ids < 0] = [len(vocab.words) + ending(w) for w in rare]
     return ids, rare
