@@ -30,6 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 _made: list[str] = []
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
@@ -56,11 +57,17 @@ def remove_scratch(spark: SparkSession) -> int:
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a scratch folder as Parquet and read it back.
 
-    The result has no lineage, so lost executors cost no recomputation.
+    The result has no lineage, so lost executors cost no recomputation, and the shuffle
+    files that led to it are removed as soon as it is written.
     """
-    path = scratch_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, scratch_dir(df.sparkSession, job)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df):
