@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from placepulse.llm import documents
 from placepulse.llm.bytearrays import Texts, mix, slices, span_hashes
+from placepulse.session import stored
 
 LENGTH, PIECE = 50, 16
 STRETCH = 256  # passages in a stretch at most
@@ -272,8 +273,8 @@ def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     rows = docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     spark = docs.sparkSession
-    bits = (rows.mapInArrow(_anchor_values, "part int, anchors binary").repartition("part").sortWithinPartitions("part")
-            .mapInArrow(_shared_anchors, "part int, bits binary").collect())
+    bits = stored(rows.mapInArrow(_anchor_values, "part int, anchors binary").repartition("part").sortWithinPartitions("part")
+                  .mapInArrow(_shared_anchors, "part int, bits binary"), "shared-anchors").collect()
     table = np.zeros(1 << FILTER_BITS - 3, np.uint8).reshape(GROUPS, -1)
     for r in bits:
         table[r.part] = np.frombuffer(r.bits, np.uint8)
@@ -313,7 +314,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", de
     Null counts as empty text.  Repeated rows with one id give repeated rows.  ``kept``
     is binary, because a cut may fall within a character.
     """
-    parts = repeated_bytes(docs, key, text).groupBy("doc").agg(
+    parts = stored(repeated_bytes(docs, key, text), "repeated-bytes").groupBy("doc").agg(
         F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
         parts.hint("shuffle_hash"), F.col("key") == F.col("doc"), "left").drop("doc")
