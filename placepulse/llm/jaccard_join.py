@@ -6,9 +6,10 @@ between them.  Those near a border are copied to the other region, and regions a
 joined on their own, recursively.
 
 Pivots tell nothing about documents that share no words with them: all lie at distance
-one.  The first division is therefore made by signatures.  Similar sets differ in few
-shingles; cut into more slices than that by a hash, they agree in at least one slice.
-Documents that share a slice, directly or through others, form one region.
+one.  The first division is therefore made by rare shingles.  Two similar sets differ in so
+few shingles that the rarest ones of each, a little more than the sets may differ in, have
+one in common.  Documents that share such a shingle, directly or through others, form one
+region.  Passages that many documents quote are common, so they seldom join regions.
 """
 
 from __future__ import annotations
@@ -18,16 +19,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placepulse.llm import documents
+from placepulse.llm import documents, frequency
 from placepulse.llm.bytearrays import Texts, lower, mix, repeats, shingles, slices, span_hashes, words
 from placepulse.llm.components import components, runs
 from placepulse.session import stored
 
-
-SMALLEST = 3
+FILTER_BITS = 27
 
 
 @dataclass(frozen=True)
@@ -38,22 +39,9 @@ class Similar:
     least: int = 80
     of: int = 100
 
-    def slices(self, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number of slices, and in how many of them two similar sets agree at least.
-
-        ``most`` is the size of the smaller set; the sets differ in no more than the
-        first term's shingles.  A sixteenth is added, so that some may be too small to use.
-        """
-        differ = most * (self.of - self.least) // self.least
-        spare = np.where(differ > 0, 1 + differ // 16, 0)
-        return differ + 1 + spare, 1 + spare
-
-    def bands(self, largest: int) -> np.ndarray:
-        """Upper ends of size bands; sets similar to one of a band lie in it or in a neighbour."""
-        ends = [0, 1]
-        while ends[-1] < largest:
-            ends.append((ends[-1] + 1) * self.of // self.least)
-        return np.array(ends)
+    def rarest(self, counts: np.ndarray) -> np.ndarray:
+        """How many shingles of a set, rarest first, are sure to hold one of any similar set."""
+        return np.where(counts > 0, counts - (counts * self.least + self.of - 1) // self.of + 1, 0)
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,45 +66,17 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return values[order], np.bincount(owners, minlength=len(texts))
 
 
-def signatures(values: np.ndarray, counts: np.ndarray, rule: Similar) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of which two similar sets share at least one, and how many each set has.
+def signatures(values: np.ndarray, counts: np.ndarray, common: np.ndarray, rule: Similar) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of which two similar sets share at least one, and how many each set has.
 
-    Slices of one or two shingles are left out, as unrelated texts share them.  Where these
-    could be all the slices that two sets agree in, the sets also get their shingles of
-    lowest hash, as many as guarantee a common one between similar sets.
+    ``common`` ranks shingles from rare to frequent, alike in all sets; 0 is a shingle that
+    no other set has, which is left out.
     """
     owner = np.repeat(np.arange(len(counts)), counts)
-    ends = rule.bands(int(counts.max(initial=1)) + 1)
-    band = np.searchsorted(ends, counts)
-    spread, body = mix(values + np.uint64(11)), mix(values + np.uint64(12))
-    made, owners = [], []
-    for group in (band, band - 1):
-        parts, agreed = rule.slices(ends[np.maximum(group, 0)])
-        parts = np.where((counts > 0) & (group > 0), parts, 0)
-        first = np.concatenate([[0], np.cumsum(parts)])
-        used = parts[owner] > 0
-        own = owner[used]
-        part = ((spread[used] >> np.uint64(32)) * parts[own].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        sums = np.zeros(first[-1], np.uint64)
-        np.add.at(sums, first[own] + part, body[used])
-        whose = np.repeat(np.arange(len(counts)), parts)
-        filled = np.bincount(first[own] + part, minlength=first[-1]) >= np.where(parts[whose] > 1, SMALLEST, 1)
-        place = (np.arange(first[-1]) - first[whose]).astype(np.uint64)
-        salt = mix(place + (group[whose].astype(np.uint64) << np.uint64(40)))
-        made.append(mix(sums ^ salt)[filled])
-        owners.append(whose[filled])
-        gaps = (np.bincount(whose[~filled], minlength=len(counts)) >= agreed) & (parts > 0)
-        rows = np.flatnonzero(gaps[owner])
-        if len(rows):
-            rows = rows[np.lexsort((spread[rows], owner[rows]))]
-            begin = np.searchsorted(owner[rows], owner[rows], side="left")
-            prefix = counts - (counts * rule.least + rule.of - 1) // rule.of + 1
-            rows = rows[np.arange(len(rows)) - begin < prefix[owner[rows]]]
-            made.append(mix(body[rows] ^ (group[owner[rows]].astype(np.uint64) << np.uint64(40)) ^ np.uint64(13)))
-            owners.append(owner[rows])
-    made, owners = np.concatenate(made), np.concatenate(owners)
-    order = np.argsort(owners, kind="stable")
-    return made[order], np.bincount(owners, minlength=len(counts))
+    order = np.lexsort((values, common, owner))
+    place = np.arange(len(values)) - np.repeat(np.cumsum(counts) - counts, counts)
+    used = (place < rule.rarest(counts)[owner]) & (common[order] > 0)
+    return values[order[used]], np.bincount(owner[used], minlength=len(counts))
 
 
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -124,7 +84,15 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
                                     pa.array(values.view(np.int64)))
 
 
-def _sketch(rule: Similar):
+def _shingle_hashes(rule: Similar):
+    """The shingles of all documents, to be counted."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in slices(batches, limit=8 << 20):
+            yield frequency.by_part(shingle_sets(texts, rule.size)[0])
+    return work
+
+
+def _sketch(rule: Similar, maps: Broadcast):
     """Per document: the size and digest of its shingle set, and its signatures."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
@@ -135,8 +103,9 @@ def _sketch(rule: Similar):
                 sums = np.zeros(len(counts), np.uint64)
                 np.add.at(sums, owner, mix(values + np.uint64(salt)))
                 digests.append(pa.array(sums.view(np.int64)))
+            signs = signatures(values, counts, frequency.levels(maps.value, values), rule)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts, pa.int64()), *digests, _lists(*signatures(values, counts, rule))],
+                [batch.column("id"), pa.array(counts, pa.int64()), *digests, _lists(*signs)],
                 ["id", "n_shingles", "digest_a", "digest_b", "signatures"])
     return work
 
@@ -202,10 +171,9 @@ class Region:
         self.first = np.concatenate([[0], np.cumsum(self.counts)])
         values = np.concatenate(sets)
         universe, self.codes = np.unique(values, return_inverse=True)
-        signs, n = signatures(values, self.counts, rule)
-        _, signs, held = np.unique(signs, return_inverse=True, return_counts=True)
-        owner = np.repeat(np.arange(len(sets)), n)[held[signs] > 1]
-        signs = np.unique(signs[held[signs] > 1], return_inverse=True)[1]
+        held = np.bincount(self.codes)[self.codes]
+        signs, n = signatures(self.codes, self.counts, np.where(held > 1, held, 0), rule)
+        owner, signs = np.repeat(np.arange(len(sets)), n), np.unique(signs, return_inverse=True)[1]
         self.signs, self.signs_first = signs, np.searchsorted(owner, np.arange(len(sets) + 1))
         self.holders = owner[np.argsort(signs, kind="stable")]
         self.holders_first = np.concatenate([[0], np.cumsum(np.bincount(signs))]).astype(np.int64)
@@ -310,8 +278,10 @@ def similar_groups(docs: DataFrame, rule: Similar = Similar(), key: str = "doc_i
     without an id.  Documents with equal sets are one class and are compared once.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    counted = rows.select("text").mapInArrow(_shingle_hashes(rule), "part int, hashes binary")
+    maps = docs.sparkSession.sparkContext.broadcast(frequency.bitmaps(counted, FILTER_BITS))  # of one size for any corpus
     sketches = stored(rows.mapInArrow(
-        _sketch(rule), "id long, n_shingles long, digest_a long, digest_b long, signatures array<long>"), "shingle-sketches")
+        _sketch(rule, maps), "id long, n_shingles long, digest_a long, digest_b long, signatures array<long>"), "shingle-sketches")
     digest = ["n_shingles", "digest_a", "digest_b"]
     known = sketches.filter("n_shingles > 0 and id is not null")
     classes = known.groupBy(*digest).agg(F.min("id").alias("_rep"))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from corpus import ODD_TEXTS, documents, prose
 
-from placepulse.llm import jaccard_join
+from placepulse.llm import frequency, jaccard_join
 from placepulse.llm.components import components
 from placepulse.llm.jaccard_join import Region, Similar
 
@@ -53,7 +53,7 @@ def test_groups_equal_all_pairs(spark, size, least):
         assert (r.n_shingles, r.group) == (len(sets[r.id]), expected[r.id])
 
 
-def test_similar_sets_share_a_signature():
+def test_similar_sets_share_a_rare_shingle():
     rng = np.random.default_rng(2)
     rule = Similar(3, 90)
     for n in [*range(1, 40), 100, 271, 1000]:
@@ -63,10 +63,24 @@ def test_similar_sets_share_a_signature():
             both = len(np.intersect1d(a, b))
             if 100 * both < 90 * (len(a) + len(b) - both):
                 continue
-            made, counts = jaccard_join.signatures(np.concatenate([a, b]), np.array([len(a), len(b)]), rule)
+            values = np.concatenate([a, b])
+            common = np.where(np.isin(values, np.intersect1d(a, b)), 1 + values % np.uint64(3), values % np.uint64(2))
+            made, counts = jaccard_join.signatures(values, np.array([len(a), len(b)]), common, rule)
             assert np.intersect1d(made[:counts[0]], made[counts[0]:]).size
 
 
+def test_frequencies_are_never_too_low(spark):
+    rng = np.random.default_rng(3)
+    hashes = rng.integers(0, 1 << 63, 500).astype(np.uint64) * np.uint64(2)
+    held = np.repeat([1, 2, 7, 8, 100], 100)
+    parts = np.array_split(rng.permutation(np.repeat(hashes, held)), 3)
+    rows = [(r["part"], r["hashes"]) for p in parts for r in frequency.by_part(p).to_pylist()]
+    maps = frequency.bitmaps(spark.createDataFrame(rows, "part int, hashes binary"), 24)
+    found = frequency.levels(maps, hashes)
+    expected = np.repeat([0, 1, 1, 2, 3], 100)
+    assert (found >= expected).all() and (found == expected).mean() > 0.99
+
+
 def test_regions_lose_no_link():
     rng = np.random.default_rng(4)
     rule = Similar(3, 80)
