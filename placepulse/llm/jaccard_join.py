@@ -87,7 +87,7 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 def _shingle_hashes(rule: Similar):
     """The shingles of all documents, to be counted."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in slices(batches, limit=8 << 20):
+        for _, texts in slices(batches, limit=4 << 20):
             yield frequency.by_part(shingle_sets(texts, rule.size)[0])
     return work
 

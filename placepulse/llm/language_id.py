@@ -23,6 +23,7 @@ from placepulse.llm.bytearrays import Texts, lower, mix, slices
 BUCKETS = 1 << 14
 PIECES = (3, 4)
 UNKNOWN = "und"
+SLICE = 1 << 19  # bytes looked at together; every byte takes a row of scores
 
 
 @dataclass
@@ -56,7 +57,7 @@ def _has_letter(data: np.ndarray) -> bool:
 
 def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The piece buckets of each labelled text with their counts: at most BUCKETS of them."""
-    for batch, texts in slices(batches):
+    for batch, texts in slices(batches, limit=SLICE):
         buckets, whole = piece_buckets(texts)
         rows = []
         for a, b in zip(texts.bounds, texts.bounds[1:], strict=False):
@@ -177,7 +178,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         labels = np.array([*m.languages, UNKNOWN], object)
-        for batch, texts in slices(batches, f"c{at}"):
+        for batch, texts in slices(batches, f"c{at}", SLICE):
             best, score = classify(m, texts)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(labels[best], pa.string()), pa.array(score),
