@@ -51,6 +51,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             bounds = ends[first:last + 1]
             yield batch.slice(first, last - first), Texts(data[bounds[0]:bounds[-1]], bounds - bounds[0])
             first = last
+    # The process stays for later tasks, so it gives back what Arrow has set aside.
+    pa.default_memory_pool().release_unused()
 
 
 def lower(data: np.ndarray) -> np.ndarray:

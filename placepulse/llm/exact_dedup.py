@@ -18,10 +18,13 @@ from placepulse.llm import documents
 from placepulse.session import scratch_dir, stored
 
 _STATE = "spark.sql.streaming.stateStore"
-# State on disk; many small stores would otherwise each set aside megabytes for their logs.
+# State on disk.  Many small stores would otherwise each set aside megabytes for their logs
+# and buffers; the stores of an executor share one memory instead.
 SETTINGS = {
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.allowFAllocate": "false",
+    f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE}.rocksdb.maxMemoryUsageMB": "200",
 }
 
 
