@@ -152,6 +152,47 @@ def ingest_responses(stored: DataFrame, responses: DataFrame) -> tuple[DataFrame
     return upsert_observations(stored, weather_readings(responses)), quarantine(responses)
 
 
+def latest_values(stored: DataFrame, responses: DataFrame, nx: int, ny: int, measure: str) -> DataFrame:
+    """``obs_value`` of one measure in one grid cell by hour, as an ingest of ``responses`` leaves it."""
+    here = (F.col("nx") == nx) & (F.col("ny") == ny)
+    readings = weather_readings(responses.filter(here)).filter(F.col("category") == measure)
+    kept = stored.filter(here & (F.col("category") == measure))
+    return upsert_observations(kept, readings).select("base_date", "base_time", "obs_value")
+
+
+def hour_number(base_date, base_time) -> "F.Column":
+    """Hours since 1970 of a ``YYYYMMDD`` date and ``HH00`` time; NULL unless both are valid."""
+    dashed = F.regexp_replace(F.when(base_date.rlike("^[0-9]{8}$"), base_date), "^(....)(..)(..)$", "$1-$2-$3")
+    hour = F.when(base_time.rlike("^([01][0-9]|2[0-3])00$"), F.substring(base_time, 1, 2)).cast("int")
+    return F.datediff(dashed.try_cast("date"), F.lit("1970-01-01").cast("date")) * 24 + hour
+
+
+def missing_hours(observations: DataFrame, run: DataFrame) -> DataFrame:
+    """Requests for every hour without a stored row, per grid cell.
+
+    They range from a cell's first stored hour to the latest hour published at the time of
+    the run, the only ``fetched_at`` of the one-row table ``run``.
+    """
+    known = observations.select("nx", "ny", hour_number(F.col("base_date"), F.col("base_time")).alias("_hour"))
+    known = known.filter("_hour is not null").distinct()
+    last = run.select("fetched_at", hour_number(*published_slot("fetched_at")).alias("_last"))
+    cells = known.groupBy("nx", "ny").agg(F.min("_hour").alias("_first")).crossJoin(F.broadcast(last))
+    wanted = cells.filter("_first <= _last").select(
+        "nx", "ny", "fetched_at", F.explode(F.sequence("_first", "_last")).alias("_hour"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("_hour") / 24).cast("int"))
+    return wanted.join(known, ["nx", "ny", "_hour"], "left_anti").select(
+        F.date_format(day, "yyyyMMdd").alias("base_date"),
+        F.format_string("%02d00", F.col("_hour") % 24).alias("base_time"), "nx", "ny", "fetched_at")
+
+
+def request_outcomes(responses: DataFrame) -> DataFrame:
+    """How each request ended: ``status`` is 'ok' or the reason for rejection, ``readings`` its distinct measures."""
+    codes = F.array_distinct(F.filter(F.col("items")["category"], lambda c: c.isNotNull()))
+    return classify_responses(responses).select(
+        "base_date", "base_time", "nx", "ny", F.coalesce("reason", F.lit("ok")).alias("status"),
+        F.when(F.col("reason").isNull(), F.size(codes)).otherwise(0).cast("long").alias("readings"))
+
+
 def constraint_violations(observations: DataFrame) -> DataFrame:
     """Violations of the stored table's declared constraints, one row per check, zeros included."""
     checks = []

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from placepulse import schemas
 from placepulse.operators import congestion as cg
 from placepulse.operators import geofence as gf
+from placepulse.operators import weekly
 from placepulse.operators.sampling import backfill_coordinates
 from placepulse.operators.trust import trust_scores
+from placepulse.operators.weather import latest_values
 from placepulse.plans import inputs
 from placepulse.session import run_concurrently, scratch_dir, stored
 from placepulse.sources.tables import read_table, write_table
@@ -121,6 +123,17 @@ def trust_weighted_congestion(spark: SparkSession, root: str) -> DataFrame:
     return cg.trust_weighted_congestion(rep, inputs.locations(spark, root), scores)
 
 
+def facility_weekly_report(spark: SparkSession, root: str) -> DataFrame:
+    return weekly.facility_weekly_report(inputs.reports(spark, root), inputs.locations(spark, root))
+
+
+def precipitation_effect(spark: SparkSession, root: str, nx: int = 69, ny: int = 90) -> DataFrame:
+    """Effect of the precipitation type (PTY) in grid cell ``nx``, ``ny``, where the places lie."""
+    values = latest_values(inputs.weather_observations(spark, root), inputs.weather_responses(spark, root), nx, ny, "PTY")
+    return weekly.precipitation_effect(inputs.reports(spark, root), inputs.locations(spark, root),
+                                       values.withColumnRenamed("obs_value", "precipitation"))
+
+
 def run_congestion_analysis(spark: SparkSession, source_root: str, target_root: str,
                             seed: int = 42) -> DataFrame:
     """The whole spatial analysis, writing every table under ``target_root``.

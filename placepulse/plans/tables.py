@@ -14,6 +14,7 @@ from placepulse.operators import trust as tr
 from placepulse.operators import weather as wx
 from placepulse.plans import inputs
 from placepulse.session import run_concurrently, scratch_dir
+from placepulse.sources.catalog import register, registered
 from placepulse.sources.tables import (flat_schema, read_table, read_table_or_none, write_csv,
                                        read_csv, write_table)
 
@@ -74,16 +75,16 @@ def table_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_tables(spark: SparkSession, source_root: str, target: str,
-                  tables=EXPORT_TABLES) -> DataFrame:
+                  tables=EXPORT_TABLES, read=read_table_or_none) -> DataFrame:
     """Write each present table as a headed CSV folder under ``target``; return the manifest.
 
     Point columns become ``<col>_lon`` and ``<col>_lat``.  A missing or
     failing table is skipped and the rest go on; tables are written in
-    parallel.
+    parallel.  ``read`` finds a table by session, ``source_root`` and name.
     """
     def one(name):
         try:
-            df = read_table_or_none(spark, source_root, name)
+            df = read(spark, source_root, name)
             if df is None:
                 return (name, None, "skipped")
             write_csv(df, f"{target.rstrip('/')}/{name}")
@@ -167,3 +168,34 @@ def refresh_report_tables(spark: SparkSession, source_root: str, target_root: st
 
 def report_tables_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh_report_tables(spark, root, scratch_dir(spark, "report_tables"))
+
+
+def run_catalog_snapshot(spark: SparkSession, source_root: str, target_root: str,
+                         database: str | None = None) -> DataFrame:
+    """Register the source tables, run both analyses on registered tables and back all up as CSV.
+
+    Results are registered too.  Returns each registered table with its rows and whether it
+    has a backup under ``<target_root>/backup``.
+    """
+    folder = f"{target_root.rstrip('/')}/registered"
+    sources = [n for n in EXPORT_TABLES if n not in RESULT_TABLES]
+    run_concurrently([lambda n=n: register(read_table(spark, source_root, n), n, folder, database) for n in sources])
+    users, locations, reports, votes, observations = (registered(spark, n, database) for n in sources)
+
+    def thresholds():
+        results = register(tr.threshold_sweep(users, reports, votes), "threshold_results", folder, database)
+        register(tr.summarize_sweep(results), "threshold_summary", folder, database)
+
+    run_concurrently([thresholds, lambda: register(
+        cg.congestion_summary(reports, locations, observations), "congestion_hourly_summary", folder, database)])
+    copies = export_tables(spark, folder, f"{target_root.rstrip('/')}/backup",
+                           read=lambda session, _, name: registered(session, name, database)).collect()
+    backed_up = {r["table_name"] for r in copies if r["status"] == "ok"}
+    names = [*EXPORT_TABLES, "threshold_summary"]
+    counts = run_concurrently([registered(spark, n, database).count for n in names])
+    return spark.createDataFrame([(n, c, n in backed_up) for n, c in zip(names, counts, strict=True)],
+                                 "table_name string, row_count long, backed_up boolean")
+
+
+def catalog_snapshot_run(spark: SparkSession, root: str) -> DataFrame:
+    return run_catalog_snapshot(spark, root, scratch_dir(spark, "catalog_snapshot"))

@@ -194,3 +194,24 @@ def fetch_and_upsert(spark: SparkSession, requests: DataFrame, transport: Transp
     if strict and (n := failed.count()):
         raise FetchError(f"{n} requests failed, the first with {failed.first()['error']}")
     return observations
+
+
+def catch_up(spark: SparkSession, requests: DataFrame, transport: Transport, source_root: str,
+             target_root: str, strict: bool = False) -> DataFrame:
+    """Fetch missed hours, upsert their readings and return how each request ended.
+
+    Failed requests are also kept in ``weather_catchup_failures`` and are asked for again by
+    the next run, since their hours still have no stored row.  With ``strict`` a failed one
+    raises FetchError before anything is stored.
+    """
+    fetched = cut_lineage(fetch_responses(requests, transport))
+    answered = fetched.filter("error is null").drop("error")
+    silent = fetched.filter("error is not null").select(
+        "base_date", "base_time", "nx", "ny", F.lit("failed").alias("status"), F.lit(0).cast("long").alias("readings"))
+    outcomes = cut_lineage(wx.request_outcomes(answered).unionByName(silent))
+    failed = outcomes.filter("status != 'ok'").drop("readings")
+    if strict and (first := failed.first()):
+        raise FetchError(f"{first['base_date']} {first['base_time']} for cell {first['nx']}, {first['ny']}: {first['status']}")
+    add_rows(failed, target_root, "weather_catchup_failures")
+    ingest(spark, answered, source_root, target_root)
+    return outcomes

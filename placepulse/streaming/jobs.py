@@ -120,6 +120,47 @@ def trust_scores_stream(spark: SparkSession, votes_source: str, reports: DataFra
     return _run(writer, checkpoint, available_now, processing_time)
 
 
+def live_place_status(spark: SparkSession, reports_source: str, votes_source: str, locations: DataFrame,
+                      target_root: str, checkpoint: str, available_now: bool = True,
+                      processing_time: str | None = None, max_files_per_trigger: int | None = None):
+    """Maintain each place's latest report and its votes under ``target_root`` from both feeds.
+
+    One stream reads both, so one checkpoint covers them.  It keeps the latest inside report of
+    each place and the tally of each report, and appends what a batch changed to a log.  Both
+    only ever grow, so the greatest entry of a key is the current one: neither the order of
+    rows nor a replayed batch matters.
+    """
+    filed = read_feed(spark, reports_source, schemas.REPORTS, max_files_per_trigger)
+    cast = read_feed(spark, votes_source, schemas.VOTES, max_files_per_trigger)
+    inside = gf.with_place_distance(
+        filed.select("report_id", "location_id", "reported_at", "reported_congestion", "report_geom"), locations)
+    latest = F.struct("reported_at", "report_id", F.col("reported_congestion").alias("level"))
+    places = inside.filter(F.col("inside") & level_code("reported_congestion").isNotNull()).select(
+        F.lit("place").alias("kind"), F.col("report_id").alias("id"), F.col("location_id").alias("target"),
+        latest.alias("report"), F.lit(None).cast("boolean").alias("agrees"))
+    ballots = cast.filter(F.col("vote_type").isin(tr.AGREE, tr.DISAGREE)).select(
+        F.lit("votes").alias("kind"), F.col("vote_id").alias("id"), F.col("report_id").alias("target"),
+        F.lit(None).cast(places.schema["report"].dataType).alias("report"), (F.col("vote_type") == tr.AGREE).alias("agrees"))
+    current = (places.unionByName(ballots).dropDuplicates(["kind", "id"]).groupBy("kind", "target")
+               .agg(F.max("report").alias("report"), F.count_if("agrees").alias("agree_votes"),
+                    F.count_if(~F.col("agrees")).alias("disagree_votes")))
+    changes = f"{target_root.rstrip('/')}/_changes"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(changes)
+        log = batch.sparkSession.read.schema(batch.schema).parquet(changes)
+        shown = log.filter("kind = 'place'").groupBy(F.col("target").alias("location_id")).agg(F.max("report").alias("r"))
+        tally = log.filter("kind = 'votes'").groupBy(F.col("target").alias("report_id")).agg(
+            F.max("agree_votes").alias("agree_votes"), F.max("disagree_votes").alias("disagree_votes"))
+        status = shown.select("location_id", "r.report_id", "r.reported_at", "r.level").join(tally, "report_id", "left")
+        write_table(status.select("location_id", "report_id", "reported_at", "level",
+                                  *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("agree_votes", "disagree_votes")]),
+                    target_root, "live_place_status")
+
+    writer = current.writeStream.outputMode("update").foreachBatch(write_batch)
+    return _run(writer, checkpoint, available_now, processing_time)
+
+
 def weather_stream_ingest(spark: SparkSession, responses_source: str, initial: DataFrame,
                           target_root: str, checkpoint: str, available_now: bool = True,
                           processing_time: str | None = None,

@@ -41,3 +41,10 @@ def weather_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     jobs.weather_stream_ingest(spark, feed_path(root, "weather_responses"), initial,
                                f"{work}/out", f"{work}/checkpoint")
     return jobs.current_observations(spark, f"{work}/out", initial)
+
+
+def live_place_status(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_dir(spark, "live_place_status")
+    jobs.live_place_status(spark, feed_path(root, "reports"), feed_path(root, "votes"),
+                           inputs.locations(spark, root), f"{work}/out", f"{work}/checkpoint")
+    return read_table(spark, f"{work}/out", "live_place_status")

@@ -85,6 +85,21 @@ def test_weather_stream_equals_batch(spark, workdir):
     assert rows(jobs.quarantined_responses(spark, out)) == rows(want_rejects)
 
 
+def test_place_status_counts_late_votes_and_keeps_newer_reports(spark, workdir):
+    rep, votes, loc = inputs.reports(spark, ROOT), inputs.votes(spark, ROOT), inputs.locations(spark, ROOT)
+    filed, cast = land(rep, "report_id", f"{workdir}/r", 2), land(votes, "vote_id", f"{workdir}/v", 2)
+    feeds, ckpt = (f"{workdir}/reports", f"{workdir}/votes"), f"{workdir}/ckpt"
+    for i in (1, 0, 1):  # the files of the first run land again in the last
+        copy_into(spark, filed[i], feeds[0])
+        copy_into(spark, cast[i], feeds[1])
+        jobs.live_place_status(spark, *feeds, loc, f"{workdir}/out", ckpt, max_files_per_trigger=1)
+    copy_into(spark, f"{ROOT}/reports.parquet", f"{workdir}/all_reports")
+    copy_into(spark, f"{ROOT}/votes.parquet", f"{workdir}/all_votes")
+    jobs.live_place_status(spark, f"{workdir}/all_reports", f"{workdir}/all_votes", loc, f"{workdir}/once", f"{workdir}/ckpt2")
+    want = read_table(spark, f"{workdir}/once", "live_place_status")
+    assert rows(read_table(spark, f"{workdir}/out", "live_place_status")) == rows(want)
+
+
 @pytest.mark.parametrize("name", ["congestion_summary_stream", "trust_scores_stream",
                                   "weather_stream_ingest"])
 def test_stream_queries_run_over_a_table_root(spark, name):

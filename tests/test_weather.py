@@ -7,6 +7,8 @@ import pytest
 from placepulse import schemas
 from placepulse.operators import congestion as cg
 from placepulse.operators import weather as wx
+from placepulse.plans import weather
+from placepulse.sources.tables import read_table, write_table
 
 GOOD = ('{"response": {"header": {"resultCode": "00", "resultMsg": "OK"},'
         ' "body": {"items": {"item": [{"category": "T1H", "obsrValue": "21.5"},'
@@ -129,3 +131,28 @@ def test_hourly_measure_skips_non_numbers(spark):
     got = {(r.hour, r.n_readings): r.avg_temp_c for r in
            cg.hourly_temperature(stored(spark, rows)).collect()}
     assert got == {(9, 2): pytest.approx((3.5 - 998.9) / 2)}
+
+
+def test_catch_up_requests_missed_hours_once(spark, workdir):
+    t = dt.datetime(2026, 1, 1, 3, 45)
+    rows = [(1, "20251231", "2200", 69, 90, "T1H", None, "1", t), (2, "20260101", "0000", 69, 90, "T1H", None, "1", t),
+            (3, "2026", "0100", 69, 90, "T1H", None, "1", t)]  # the last has no valid date
+    write_table(stored(spark, rows), workdir, "weather_observations")
+    run = spark.createDataFrame([(t,)], "fetched_at timestamp_ntz")
+
+    def answer(request):
+        if request["base_time"] == "0200":
+            raise OSError("no answer")
+        return {"2300": GOOD, "0100": EMPTY}.get(request["base_time"])
+
+    def missed():
+        return wx.missing_hours(read_table(spark, workdir, "weather_observations"), run)
+
+    with pytest.raises(weather.FetchError):
+        weather.catch_up(spark, missed(), answer, workdir, workdir, strict=True)
+    assert read_table(spark, workdir, "weather_observations").count() == 3
+    got = {(r.base_date, r.base_time): (r.status, r.readings)
+           for r in weather.catch_up(spark, missed(), answer, workdir, workdir).collect()}
+    assert got == {("20251231", "2300"): ("ok", 2), ("20260101", "0100"): ("ok", 0),
+                   ("20260101", "0200"): ("failed", 0), ("20260101", "0300"): ("missing", 0)}
+    assert sorted(r.base_time for r in missed().collect()) == ["0100", "0200", "0300"]
