@@ -13,11 +13,13 @@ import heapq
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass, field
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ LEXICON, LONGEST = 1 << 18, 64
 UNITS, WINDOW = 16, 32
 LARGEST = 4.0
 FLUSH = 300_000
+PIECES = 64
 SCORE_BYTES = 8 << 20
 
 
@@ -150,6 +153,16 @@ class Network:
         self.weights = [normal(vocab.own + ENDINGS, 3 * UNITS), normal(UNITS, 3 * UNITS), normal(UNITS, len(mass)),
                         np.log(mass / mass.sum()).astype(np.float32), normal(vocab.own, UNITS), np.log((head + 1) / (head.sum() + 1)).astype(np.float32)]
 
+    def copy(self) -> Network:
+        other = copy(self)
+        other.weights = [w.copy() for w in self.weights]
+        return other
+
+    def fill(self, values: np.ndarray) -> None:
+        """Take all weights from ``values``, laid end to end."""
+        ends = np.cumsum([w.size for w in self.weights])
+        self.weights = [v.reshape(w.shape).copy() for v, w in zip(np.split(values, ends[:-1]), self.weights, strict=True)]
+
     def step(self, state: np.ndarray, symbols: np.ndarray):
         enter, again = self.weights[0][symbols], state @ self.weights[1]
         gates = _sigmoid(enter[:, :2 * UNITS] + again[:, :2 * UNITS])
@@ -291,38 +304,70 @@ def _symbols(vocab: Vocabulary, text: bytes) -> tuple[np.ndarray, list[bytes]]:
     return ids, rare
 
 
-def train(docs: DataFrame, vocab: Vocabulary, key: str, text: str, share: float = 0.02, least: int = 1_000_000,
-          rounds: int = 3, learners: int = 12) -> Network:
-    """Train on a ``share`` of the documents, or on about ``least`` tokens where that is more.
+def _pieces(part: int, n: int, weights: list[np.ndarray]) -> pa.RecordBatch:
+    """The weights of a learner that read ``n`` tokens, cut up to be averaged side by side."""
+    cut = np.array_split(np.concatenate([w.ravel() for w in weights]), PIECES)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.arange(PIECES, dtype=np.int32)), pa.array([part] * PIECES, pa.int32()), pa.array([n] * PIECES, pa.int64()),
+         pa.array([c.tobytes() for c in cut], pa.binary())], ["piece", "part", "n", "weights"])
+
+
+def _averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by piece: the mean of each piece, in which every token counts the same."""
+    def row() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([(total / n).astype(np.float32).tobytes()])], ["piece", "weights"])
+
+    piece, total, n = None, 0.0, 0
+    for batch in batches:
+        for own, read_, blob in zip(*(batch.column(c).to_pylist() for c in ("piece", "n", "weights")), strict=True):
+            if own != piece:
+                if piece is not None:
+                    yield row()
+                piece, total, n = own, 0.0, 0
+            total, n = total + np.frombuffer(blob, np.float32).astype(np.float64) * read_, n + read_
+    if piece is not None:
+        yield row()
+
+
+def train(docs: DataFrame, vocab: Vocabulary, key: str, text: str, rounds: int = 3, each: int = 1_000_000) -> Network:
+    """Train on all ``docs`` in every round.
 
-    Up to ``learners`` tasks train a copy each on their part; the copies are averaged after every round.
+    Every learner trains a copy of the network on its part of the documents, about ``each``
+    tokens, so a larger corpus has more learners.  The copies are averaged after every round.
     """
     spark, network = docs.sparkSession, Network(vocab)
-    share = min(1.0, max(share, least / max(vocab.total, 1)))
-    parts = int(max(1, min(learners, share * vocab.total // 250_000)))
-    drawn = docs.filter(F.pmod(F.xxhash64(F.col(key), F.lit(3)), F.lit(1 << 30)) < int(share * (1 << 30))).select(
-        F.col(text).alias("text"), F.pmod(F.xxhash64(F.col(key), F.lit(4)), F.lit(parts)).alias("part"))
-    drawn = stored(drawn.repartition(parts, "part").sortWithinPartitions(F.xxhash64("text")), "language-model-sample")
+    parts = max(1, vocab.total // each)
+    dealt = docs.select(F.col(text).alias("text"), F.xxhash64(F.col(key), F.lit(4)).alias("_at")).repartition(parts, "_at")
+    dealt = stored(dealt.sortWithinPartitions("_at", F.xxhash64("text")).select("text", F.spark_partition_id().alias("part")),
+                   "language-model-parts")
     for turn in range(rounds):
         shared = spark.sparkContext.broadcast((vocab, network))
 
         def work(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
-            vocab, network = shared.value
+            vocab, start = shared.value
             vocab.prepare()
-            learner, part = Learner(network, 0.1 / (1 + turn)), None
-            for batch, texts in slices(batches):
-                part = batch.column("part")[0].as_py()
-                data, bounds = texts.data.tobytes(), texts.bounds.tolist()
-                found = [_symbols(vocab, data[a:b])[0] for a, b in zip(bounds, bounds[1:], strict=False)]
-                read(network, vocab, vocab.symbols[np.concatenate(found)], np.array([len(f) for f in found]), 32, learner)
+            part, n = None, 0
+            for batch in batches:
+                # A file holds one part; a task may read several files.
+                for own in pc.unique(batch.column("part")).to_pylist():
+                    if own != part:
+                        if part is not None:
+                            yield _pieces(part, n, learner.network.weights)
+                        learner, part, n = Learner(start.copy(), 0.1 / (1 + turn)), own, 0
+                    for _, texts in slices([batch.filter(pc.equal(batch.column("part"), own))]):
+                        data, bounds = texts.data.tobytes(), texts.bounds.tolist()
+                        found = [_symbols(vocab, data[a:b])[0] for a, b in zip(bounds, bounds[1:], strict=False)]
+                        ids = np.concatenate(found)
+                        read(learner.network, vocab, vocab.symbols[ids], np.array([len(f) for f in found]), 32, learner)
+                        n += len(ids)
             if part is not None:
-                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([[w.tobytes() for w in network.weights]])], ["part", "weights"])
+                yield _pieces(part, n, learner.network.weights)
 
-        trained = drawn.repartition(parts, "part").mapInArrow(work, "part long, weights array<binary>").collect()
-        trained.sort(key=lambda r: r.part)
-        for i, weight in enumerate(network.weights):
-            if trained:
-                weight[...] = np.mean([np.frombuffer(r.weights[i], np.float32) for r in trained], 0).reshape(weight.shape)
+        trained = (dealt.mapInArrow(work, "piece int, part int, n long, weights binary")
+                   .repartition("piece").sortWithinPartitions("piece", "part")
+                   .mapInArrow(_averages, "piece int, weights binary").collect())
+        if trained:
+            network.fill(np.frombuffer(b"".join(r.weights for r in sorted(trained, key=lambda r: r.piece)), np.float32))
         shared.unpersist()
     return network
 
