@@ -10,6 +10,10 @@ one.  The first division is therefore made by rare shingles.  Two similar sets d
 few shingles that the rarest ones of each, a little more than the sets may differ in, have
 one in common.  Documents that share such a shingle, directly or through others, form one
 region.  Passages that many documents quote are common, so they seldom join regions.
+
+A large region is thinned out before it goes to one task.  All its documents are compared
+with a few pivots, wherever they are.  Those similar to a pivot are linked to it; and when all
+that can be similar to a document are linked to the same pivot, it needs no other comparison.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from placepulse.llm.components import components, runs
 from placepulse.session import stored
 
 FILTER_BITS = 27
+LARGE, PIVOTS = 1000, 8
 
 
 @dataclass(frozen=True)
@@ -270,6 +275,56 @@ def _sets(rule: Similar):
     return work
 
 
+def _to_pivots(rule: Similar, pivots: Broadcast):
+    """Distance of each document to the pivots of its region, and whether they are similar."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in slices(batches):
+            values, counts = shingle_sets(texts, rule.size)
+            far, near = [], []
+            for region, own in zip(batch.column("region").to_pylist(), np.split(values, np.cumsum(counts)[:-1]), strict=True):
+                both = np.array([np.isin(own, pivot, assume_unique=True).sum() for _, pivot in pivots.value[region]])
+                either = np.array([len(own) + len(pivot) for _, pivot in pivots.value[region]]) - both
+                far.append(1 - both / either)
+                near.append(rule.of * both >= rule.least * either)
+            ids = [[i for i, _ in pivots.value[r]] for r in batch.column("region").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("region"), batch.column("id"), pa.array(ids, pa.list_(pa.int64())),
+                 pa.array([f.tolist() for f in far], pa.list_(pa.float64())), pa.array([n.tolist() for n in near], pa.list_(pa.bool_()))],
+                ["region", "id", "pivots", "far", "near"])
+    return work
+
+
+def _thin_out(rows: DataFrame, compared: DataFrame, rule: Similar) -> tuple[DataFrame, DataFrame | None]:
+    """Members of regions that are still to be compared, and the links (``a``, ``b``) found on the way."""
+    spark, links, before = rows.sparkSession, None, None
+    while True:
+        drawn = [F.min(F.struct(F.xxhash64("_rep", F.lit(k)), "_rep"))["_rep"] for k in range(PIVOTS)]
+        large = compared.groupBy("region").agg(F.count("*").alias("n"), F.array_distinct(F.array(*drawn)).alias("pivots")).filter(
+            F.col("n") > LARGE).collect()
+        size = sum(r.n for r in large)
+        if not large or (before is not None and size > 0.9 * before):
+            return compared, links
+        before = size
+        chosen = spark.createDataFrame([(r.region, i) for r in large for i in r.pivots], "region long, _pivot long")
+        sets: dict[int, list] = {}
+        for r in rows.join(F.broadcast(chosen), rows.id == F.col("_pivot")).select("region", "id", "text").mapInArrow(
+                _sets(rule), "region long, id long, shingles binary").collect():
+            sets.setdefault(r.region, []).append((r.id, np.frombuffer(r.shingles, np.uint64)))
+        regions = F.broadcast(chosen.select("region").distinct())
+        members = rows.join(compared.join(regions, "region").hint("shuffle_hash"), rows.id == F.col("_rep")).select("region", "id", "text")
+        table = stored(members.mapInArrow(_to_pivots(rule, spark.sparkContext.broadcast(sets)),
+                                          "region long, id long, pivots array<long>, far array<double>, near array<boolean>"), "pivot-distances")
+        each = table.select("region", "id", F.explode(F.arrays_zip("pivots", "far", "near")).alias("_p")).select("region", "id", "_p.*")
+        # The nearest document that is not similar to a pivot; none is nearer to it.
+        outside = each.groupBy("region", "pivots").agg(F.min(F.when(~F.col("near"), F.col("far"))).alias("_outside"))
+        reach = 1 - rule.least / rule.of + 1e-9
+        done = each.filter("near").join(F.broadcast(outside), ["region", "pivots"]).filter(
+            F.col("_outside").isNull() | (F.col("far") + reach < F.col("_outside"))).select(F.col("id").alias("_rep")).distinct()
+        found = each.filter("near").select(F.col("id").alias("a"), F.col("pivots").alias("b"))
+        links = found if links is None else links.union(found)
+        compared = stored(compared.join(done, "_rep", "left_anti").select("region", "_rep"), "regions")
+
+
 def similar_groups(docs: DataFrame, rule: Similar = Similar(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``id``, ``n_shingles`` and ``group``, the smallest id reachable by links.
 
@@ -291,10 +346,12 @@ def similar_groups(docs: DataFrame, rule: Similar = Similar(), key: str = "doc_i
     # Regions hold one document of each class; a region of one class needs no comparison.
     members = near.join(classes, near.node == classes["_rep"]).select(F.col("root").alias("region"), "_rep")
     several = members.groupBy("region").agg(F.count("*").alias("_n")).filter("_n > 1").select("region")
-    compared = members.join(several, "region").hint("shuffle_hash")
-    found = (rows.join(compared, rows.id == F.col("_rep")).select("region", "id", "text").mapInArrow(_sets(rule), "region long, id long, shingles binary")
+    compared, links = _thin_out(rows, stored(members.join(several, "region"), "regions"), rule)
+    found = (rows.join(compared.hint("shuffle_hash"), rows.id == F.col("_rep")).select("region", "id", "text").mapInArrow(_sets(rule), "region long, id long, shingles binary")
              .repartition("region").sortWithinPartitions("region", "id")
              .mapInArrow(_exact_links(rule), "_rep long, _least long")).groupBy("_rep").agg(F.min("_least").alias("_least"))
+    if links is not None:
+        found = components(links.union(found)).select(F.col("node").alias("_rep"), F.col("root").alias("_least"))
     group = F.when(F.col("n_shingles") > 0, F.coalesce("_least", "_rep", "id")).otherwise(F.col("id"))
     return sketches.select("id", *digest).join(classes, digest, "left").join(found, "_rep", "left").select(
         "id", "n_shingles", group.alias("group"))

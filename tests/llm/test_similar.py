@@ -35,8 +35,9 @@ def edited(text, rng, changes):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("size,least", [(3, 90), (5, 80)])
-def test_groups_equal_all_pairs(spark, size, least):
+@pytest.mark.parametrize("size,least,large", [(3, 90, 1000), (5, 80, 1000), (3, 90, 4), (5, 80, 4)])
+def test_groups_equal_all_pairs(spark, monkeypatch, size, least, large):
+    monkeypatch.setattr(jaccard_join, "LARGE", large, raising=False)
     rng = random.Random(size)
     texts = [*ODD_TEXTS, "one two", "One  two", "two one"]
     for n in (4, 9, 12, 20, 33, 60, 150, 400):
@@ -97,6 +98,17 @@ def test_regions_lose_no_link():
         assert len({*zip(found, expected, strict=True)}) == len(set(found)) == len(set(expected))
 
 
+def test_a_large_group_of_near_copies_is_not_left_to_one_task(spark):
+    rng = random.Random(5)
+    base = prose(6, 300)
+    docs = documents(spark, [edited(base, rng, 2) for _ in range(1500)] + [prose(7, 300), edited(prose(7, 300), rng, 1)])
+    rows = docs.select(docs.doc_id.alias("id"), "text")
+    compared = rows.selectExpr("if(id < 1500, 0L, 1500L) region", "id _rep")
+    left, links = jaccard_join._thin_out(rows, compared, Similar())
+    assert sorted(r["_rep"] for r in left.collect()) == [1500, 1501]
+    assert {r.root for r in components(links).collect()} == {0}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (300, 299), (299, 301)]
     frame = spark.createDataFrame(edges, "a long, b long")
