@@ -110,7 +110,13 @@ def weather_readings(responses: DataFrame) -> DataFrame:
         F.col("item.obsrValue").alias("obs_value"))
 
 
-def upsert_observations(stored: DataFrame, readings: DataFrame) -> DataFrame:
+def observations_of_days(stored: DataFrame, readings: DataFrame) -> DataFrame:
+    """The stored observations of all days that ``readings`` speak of."""
+    days = readings.select("base_date").distinct()
+    return stored.join(days, "base_date", "left_semi")
+
+
+def upsert_observations(stored: DataFrame, readings: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Merge readings into stored observations by key; the result is the whole new table.
 
     Per key the candidate with the latest (fetched_at, item position) sets
@@ -118,7 +124,8 @@ def upsert_observations(stored: DataFrame, readings: DataFrame) -> DataFrame:
     id and category_name come from the stored row, or, for a new key, from its
     earliest reading, with a fresh id above the largest stored one.
     Readings without a category cannot form a key and are left out.
-    Replaying the same readings gives the same table.
+    Replaying the same readings gives the same table.  Where ``stored`` is only a part of
+    the table, ``ids`` has the column ``id`` of all of it.
     """
     s = stored.select(*OBS_KEY, "id", "category_name", "obs_value", "fetched_at",
                       F.lit(0).alias("_src"), F.lit(-1).alias("item_pos"))
@@ -139,7 +146,7 @@ def upsert_observations(stored: DataFrame, readings: DataFrame) -> DataFrame:
     merged = materialized(merged, "merged-observations")
     kept = merged.filter(F.col("id").isNotNull())
     new = merged.filter(F.col("id").isNull()).drop("id")
-    top = merged.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    top = (merged if ids is None else ids).agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     new = (dense_index(new, OBS_KEY, "_idx", salt="obs")
            .crossJoin(F.broadcast(top))   # one-row aggregate
            .withColumn("id", F.col("_top") + F.col("_idx") + 1)

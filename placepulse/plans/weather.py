@@ -17,7 +17,8 @@ from placepulse.functions.timeslots import published_slot, service_now
 from placepulse.operators import weather as wx
 from placepulse.plans import inputs
 from placepulse.session import cut_lineage, run_concurrently, scratch_dir
-from placepulse.sources.tables import read_table, read_table_or_none, write_table
+from placepulse.session import stored as materialized
+from placepulse.sources.tables import read_table, read_table_or_none, replace_parts, write_table
 
 REJECTS_TABLE = "weather_rejects"
 
@@ -61,10 +62,29 @@ def add_rows(rows: DataFrame, root: str, name: str) -> None:
     write_table(rows if before is None else before.unionByName(rows, True).distinct(), root, name)
 
 
+def update_days(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
+    """Upsert ``readings`` into the table under ``root``; files of days without readings stay as they are."""
+    readings = materialized(readings, "weather-readings")
+    stored = inputs.weather_observations(spark, root)
+    days = cut_lineage(wx.upsert_observations(wx.observations_of_days(stored, readings), readings, stored.select("id")))
+    check_constraints(days)
+    if not days.isEmpty():
+        replace_parts(days, root, "weather_observations", "base_date")
+    return inputs.weather_observations(spark, root)
+
+
 def ingest(spark: SparkSession, responses: DataFrame, source_root: str,
            target_root: str) -> DataFrame:
-    """Upsert the readings of ``responses`` into the stored table; quarantine bad responses."""
+    """Upsert the readings of ``responses`` into the stored table; quarantine bad responses.
+
+    Where source and target are one table, only the days that have new readings are written.
+    """
     stored = inputs.weather_observations_or_none(spark, source_root)
+    if stored is not None and source_root.rstrip("/") == target_root.rstrip("/"):
+        _, updated = run_concurrently([
+            lambda: add_rows(wx.quarantine(responses), target_root, REJECTS_TABLE),
+            lambda: update_days(spark, wx.weather_readings(responses), target_root)])
+        return updated
     if stored is None:
         stored = empty_observations(spark)
     new, rejects = wx.ingest_responses(stored, responses)

@@ -1,22 +1,20 @@
 """Reading and writing the project's tables as Parquet, CSV export and checks.
 
 A delivered table lives at ``<root>/<name>.parquet`` or ``<root>/<name>``, a file or a
-folder of part files.  These jobs never change it: each write adds a complete version
-under ``<root>/<name>.versions``, and readers take the newest one that was finished.  A
+folder of part files.  These jobs never change it: each write adds a version next to it
+(see ``placepulse.sources.versions``), of the whole table or of the parts that changed.  A
 failed write so leaves the table as it was, and a job may replace a table it reads.
-Older versions stay until the owner of the folder removes them.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placepulse import schemas
+from placepulse.sources import versions
 
 
 def _try_read(spark: SparkSession, path: str, schema: T.StructType | None):
@@ -31,31 +29,29 @@ def _try_read(spark: SparkSession, path: str, schema: T.StructType | None):
         raise
 
 
-def _newest_version(spark: SparkSession, root: str, name: str) -> int | None:
-    """Number of the newest finished version of a table written by these jobs."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.versions")
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return None
-    found = [f.getPath() for f in files.listStatus(folder)]
-    done = [int(p.getName()) for p in found if files.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
-    return max(done, default=None)
-
-
 def read_table_or_none(spark: SparkSession, root: str, name: str,
                        schema: T.StructType | None = None) -> DataFrame | None:
     """Read table ``name`` under ``root`` with its declared schema, or None if absent."""
     if schema is None:
         schema = schemas.INPUT_TABLES.get(name) or schemas.OUTPUT_TABLES.get(name)
-    root = root.rstrip("/")
-    if (version := _newest_version(spark, root, name)) is not None:
-        return _try_read(spark, f"{root}/{name}.versions/{version}", schema)
-    for path in (f"{root}/{name}.parquet", f"{root}/{name}"):
-        df = _try_read(spark, path, schema)
-        if df is not None:
-            return df
-    return None
+    return read_state(spark, root, name, versions.current(spark, root, name), schema)
+
+
+def read_state(spark: SparkSession, root: str, name: str, state: versions.State,
+               schema: T.StructType | None = None) -> DataFrame | None:
+    """Read table ``name`` as ``state`` has it."""
+    root, base = root.rstrip("/"), None
+    for path in [state.base] if state.base else [f"{root}/{name}.parquet", f"{root}/{name}"]:
+        base = _try_read(spark, path, schema)
+        if base is not None:
+            break
+    if not state.parts:
+        return base
+    parts = (spark.read if schema is None else spark.read.schema(schema)).parquet(*sorted(state.parts.values()))
+    if base is None:
+        return parts
+    replaced = F.col(state.by).cast("string").isin(*state.parts)
+    return base.filter(~F.coalesce(replaced, F.lit(False))).unionByName(parts)
 
 
 def read_table(spark: SparkSession, root: str, name: str,
@@ -82,11 +78,7 @@ def write_table(df: DataFrame, root: str, name: str,
         schema = schemas.INPUT_TABLES.get(name) or schemas.OUTPUT_TABLES.get(name)
     if schema is not None:
         df = schemas.conform(df, schema)
-    root = root.rstrip("/")
-    newest = _newest_version(df.sparkSession, root, name)
-    # Numbers follow the clock, so that an unfinished version never stands in the way.
-    version = max(time.time_ns(), (newest or 0) + 1)
-    path = f"{root}/{name}.versions/{version}"
+    path = versions.new_path(df.sparkSession, root, name)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -94,6 +86,26 @@ def write_table(df: DataFrame, root: str, name: str,
     return path
 
 
+def replace_parts(df: DataFrame, root: str, name: str, by: str) -> str:
+    """Put the rows of ``df`` in place of all rows of table ``name`` that share a value of ``by`` with them.
+
+    All other rows, and the files that hold them, stay as they are.  ``by`` must not be null.
+    A table is divided by one column until it is next written whole.
+    """
+    spark = df.sparkSession
+    state = versions.current(spark, root, name)
+    if state.parts and state.by != by:
+        raise ValueError(f"table {name!r} is divided by {state.by}, not by {by}")
+    schema = schemas.INPUT_TABLES.get(name) or schemas.OUTPUT_TABLES.get(name)
+    if schema is not None:
+        df = schemas.conform(df, schema)
+    path = versions.new_path(spark, root, name, by)
+    value = F.coalesce(F.col(by).cast("string"), F.raise_error(F.lit(f"{by} is null")))
+    marked = df.withColumn("part", F.concat(F.lit("v"), value))
+    marked.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+    return path
+
+
 def flatten_points(df: DataFrame) -> DataFrame:
     """Replace each ``struct<lon, lat>`` column by ``<column>_lon`` and ``<column>_lat``."""
     cols = []

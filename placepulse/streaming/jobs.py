@@ -21,9 +21,9 @@ from placepulse.operators import congestion as cg
 from placepulse.operators import geofence as gf
 from placepulse.operators import trust as tr
 from placepulse.operators import weather as wx
-from placepulse.plans.weather import check_constraints
-from placepulse.session import cut_lineage
-from placepulse.sources.tables import read_table, write_table
+from placepulse.plans.weather import update_days
+from placepulse.sources.tables import read_table, read_table_or_none, table_exists, write_table
+from placepulse.sources.versions import remove_old
 
 
 def read_feed(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None):
@@ -164,28 +164,25 @@ def live_place_status(spark: SparkSession, reports_source: str, votes_source: st
 def weather_stream_ingest(spark: SparkSession, responses_source: str, initial: DataFrame,
                           target_root: str, checkpoint: str, available_now: bool = True,
                           processing_time: str | None = None,
-                          max_files_per_trigger: int | None = None):
-    """Ingest landing weather responses into versioned observation snapshots.
-
-    Batch ``k`` upserts its readings into snapshot ``k - 1`` (or ``initial``)
-    and writes snapshot ``k``; rejects go to a quarantine log under the same
-    batch id.  Latest-fetch-wins is order-independent and idempotent, so the
-    final snapshot equals the batch ingest of all responses, and a replayed
-    batch rewrites the same snapshot.  ``current_observations`` reads the
-    newest snapshot.
+                          max_files_per_trigger: int | None = None, keep_s: float = 3600):
+    """Ingest landing weather responses into the observation table under ``target_root``.
+
+    The first batch stores ``initial``; every batch then replaces the days that it has
+    readings for and leaves all others alone.  The latest fetch wins whatever the order, and
+    a replayed batch finds its readings in place, so the table ends up as a batch ingest of
+    all responses leaves it.  Rejects go to a quarantine log under the batch id.  Versions
+    that the stream has replaced are removed after ``keep_s`` seconds.
     """
     feed = read_feed(spark, responses_source, schemas.WEATHER_RESPONSES, max_files_per_trigger)
     base = target_root.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        prior = _snapshot_before(s, f"{base}/_snapshots", batch_id)
-        stored = prior if prior is not None else initial
-        new, rejects = wx.ingest_responses(stored, batch)
-        rejects.write.mode("overwrite").parquet(f"{base}/_rejects_log/batch_id={batch_id}")
-        new = cut_lineage(schemas.conform(new, schemas.WEATHER_OBSERVATIONS))
-        check_constraints(new)
-        new.write.mode("overwrite").parquet(f"{base}/_snapshots/batch_id={batch_id}")
+        if not table_exists(s, base, "weather_observations"):
+            write_table(initial, base, "weather_observations")
+        wx.quarantine(batch).write.mode("overwrite").parquet(f"{base}/_rejects_log/batch_id={batch_id}")
+        update_days(s, wx.weather_readings(batch), base)
+        remove_old(s, base, "weather_observations", age_s=keep_s)
 
     writer = feed.writeStream.foreachBatch(write_batch)
     return _run(writer, checkpoint, available_now, processing_time)
@@ -218,9 +215,9 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def current_observations(spark: SparkSession, target_root: str, initial: DataFrame) -> DataFrame:
-    """The newest observation snapshot written by ``weather_stream_ingest``."""
-    snap = _snapshot_before(spark, f"{target_root.rstrip('/')}/_snapshots", 2 ** 62)
-    return snap if snap is not None else initial
+    """The observation table as ``weather_stream_ingest`` has left it."""
+    found = read_table_or_none(spark, target_root, "weather_observations")
+    return initial if found is None else found
 
 
 def quarantined_responses(spark: SparkSession, target_root: str) -> DataFrame | None:
