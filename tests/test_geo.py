@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from placepulse.functions.geo import distance_m, point, within
+from placepulse.functions.geo import distance_m, newton_distance_m, point, within
 
 A = 6378137.0
 FL = 1 / 298.257223563
@@ -108,3 +108,22 @@ def test_within_matches_distance_test_at_the_boundary(spark):
     bad = d.agg(*checks).first().asDict()
     assert bad == {"exact": 0, "just below": 0, "fixed 100 m": 0, "fixed 20 km": 0}
     assert d.filter(within("a", "b", F.col("d"))).count() == d.filter(F.col("d").isNotNull()).count()
+
+
+def test_nearly_opposite_points(spark):
+    # Published lengths of geodesics between nearly opposite points, and half a meridian.
+    known = [(0, 0, 0.5, 179.7, 19944127.421), (0, 0, 0.5, 179.5, 19936288.579), (0, 0, 0, 180, 20003931.459),
+             (90, 0, -90, 0, 20003931.459), (30, 0, -30, 180, 20003931.459)]
+    pairs = [tuple(map(float, k[:4])) for k in known]
+    turned = [(-b, d + 100, -a, c + 100) for a, c, b, d in pairs]
+    assert _distances(spark, pairs) == pytest.approx([k[4] for k in known], abs=2e-3)
+    assert _distances(spark, turned) == pytest.approx([k[4] for k in known], abs=2e-3)
+
+
+def test_newton_agrees_with_vincenty_where_that_settles(spark):
+    rnd = random.Random(11)
+    pairs = [(rnd.uniform(-90, 90), rnd.uniform(-180, 180), rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for _ in range(400)]
+    pairs = [p for p in pairs if abs(p[0] + p[2]) > 3] + [(0.0, 0.0, 0.0, 150.0), (10.0, 5.0, -10.0, 5.0), (10.0, 5.0, 10.0, 6.0), (0.0, 5.0, 40.0, 5.0)]
+    frame = spark.createDataFrame(pairs, "lat1 double, lon1 double, lat2 double, lon2 double")
+    got = [r.d for r in frame.select(newton_distance_m(*map(F.col, frame.columns)).alias("d")).collect()]
+    assert got == pytest.approx([vincenty(*p) for p in pairs], abs=1e-3)
