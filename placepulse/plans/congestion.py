@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from placepulse import schemas
 from placepulse.operators import congestion as cg
 from placepulse.operators import geofence as gf
-from placepulse.operators import weekly
+from placepulse.operators import nearby, weekly
 from placepulse.operators.sampling import backfill_coordinates
 from placepulse.operators.trust import trust_scores
 from placepulse.operators.weather import latest_values
@@ -134,6 +134,16 @@ def precipitation_effect(spark: SparkSession, root: str, nx: int = 69, ny: int =
                                        values.withColumnRenamed("obs_value", "precipitation"))
 
 
+def report_place_matching(spark: SparkSession, root: str) -> DataFrame:
+    return nearby.report_place_matching(inputs.reports(spark, root), inputs.locations(spark, root))
+
+
+def quieter_alternatives(spark: SparkSession, root: str) -> DataFrame:
+    locations = inputs.locations(spark, root)
+    summary = stored(cg.congestion_summary(inputs.reports(spark, root), locations, None), "congestion-cells")
+    return nearby.quieter_alternatives(summary, locations)
+
+
 def run_congestion_analysis(spark: SparkSession, source_root: str, target_root: str,
                             seed: int = 42) -> DataFrame:
     """The whole spatial analysis, writing every table under ``target_root``.
