@@ -8,6 +8,8 @@ failed write so leaves the table as it was, and a job may replace a table it rea
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from placepulse import schemas
 from placepulse.sources import versions
 
 
+MOST_CHANGES = 20
+
+
 def _try_read(spark: SparkSession, path: str, schema: T.StructType | None):
     reader = spark.read
     if schema is not None:
@@ -45,15 +50,27 @@ def read_state(spark: SparkSession, root: str, name: str, state: versions.State,
         base = _try_read(spark, path, schema)
         if base is not None:
             break
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    if state.rows:
+        return _with_newest_rows(base, [reader.parquet(path) for path in state.rows], state.key)
     if not state.parts:
         return base
-    parts = (spark.read if schema is None else spark.read.schema(schema)).parquet(*sorted(state.parts.values()))
+    parts = reader.parquet(*sorted(state.parts.values()))
     if base is None:
         return parts
     replaced = F.col(state.by).cast("string").isin(*state.parts)
     return base.filter(~F.coalesce(replaced, F.lit(False))).unionByName(parts)
 
 
+def _with_newest_rows(base: DataFrame | None, changes: list[DataFrame], key: str) -> DataFrame:
+    newest = changes[0]
+    if len(changes) > 1:
+        row = F.struct(*newest.columns)
+        every = reduce(DataFrame.unionByName, [c.withColumn("_turn", F.lit(n)) for n, c in enumerate(changes)])
+        newest = every.groupBy(F.col(key).alias("_key")).agg(F.max_by(row, "_turn").alias("_row")).select("_row.*")
+    return newest if base is None else base.join(newest.select(key), key, "left_anti").select(*newest.columns).unionByName(newest)
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema; fail if absent."""
@@ -94,18 +111,36 @@ def replace_parts(df: DataFrame, root: str, name: str, by: str) -> str:
     """
     spark = df.sparkSession
     state = versions.current(spark, root, name)
-    if state.parts and state.by != by:
-        raise ValueError(f"table {name!r} is divided by {state.by}, not by {by}")
+    if (state.by or state.key or by) != by:
+        raise ValueError(f"table {name!r} is divided by {state.by or state.key}, not by {by}")
     schema = schemas.INPUT_TABLES.get(name) or schemas.OUTPUT_TABLES.get(name)
     if schema is not None:
         df = schemas.conform(df, schema)
-    path = versions.new_path(spark, root, name, by)
+    path = versions.new_path(spark, root, name, f"-{by}")
     value = F.coalesce(F.col(by).cast("string"), F.raise_error(F.lit(f"{by} is null")))
     marked = df.withColumn("part", F.concat(F.lit("v"), value))
     marked.hint("rebalance", "part").write.partitionBy("part").parquet(path)
     return path
 
 
+def replace_rows(df: DataFrame, root: str, name: str, key: str, most: int = MOST_CHANGES) -> str:
+    """Put the rows of ``df`` in place of those of table ``name`` with the same ``key``, or add them.
+
+    Only these rows are written.  ``key`` is unique and never null.  After ``most`` such changes
+    the table is written whole, so that readers have few to bring together.
+    """
+    spark = df.sparkSession
+    state = versions.current(spark, root, name)
+    if (state.key or state.by or key) != key:
+        raise ValueError(f"rows of table {name!r} are replaced by {state.key or state.by}, not by {key}")
+    if len(state.rows) >= most:
+        schema = schemas.INPUT_TABLES.get(name) or schemas.OUTPUT_TABLES.get(name)
+        return write_table(_with_newest_rows(read_state(spark, root, name, state, schema), [df], key), root, name)
+    path = versions.new_path(spark, root, name, f"+{key}")
+    df.write.parquet(path)
+    return path
+
+
 def flatten_points(df: DataFrame) -> DataFrame:
     """Replace each ``struct<lon, lat>`` column by ``<column>_lon`` and ``<column>_lat``."""
     cols = []

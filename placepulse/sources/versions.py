@@ -1,15 +1,17 @@
 """Versions of a stored table: which files make up the table now, and which may go.
 
 Versions lie under ``<root>/<name>.versions``, numbered by time.  A complete version is a
-folder of Parquet files.  A partial one only holds the parts that changed: its folder is
-named ``<number>-<column>`` and has a folder for each value of that column.  The table is
-the newest complete version, with every part replaced by its newest one since then.  A
-version counts once it is finished, and nothing is changed in place, so readers see a
-replacement as a whole or not at all.
+folder of Parquet files.  A partial one only holds what changed.  Named ``<number>-<column>``,
+it has a folder for each value of that column whose rows it replaces; named
+``<number>+<column>``, it replaces single rows by the key in that column.  The table is the
+newest complete version with all that was put in its place since then.  A version counts
+once it is finished, and nothing is changed in place, so readers see a replacement as a
+whole or not at all.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import urllib.parse
 import uuid
@@ -29,20 +31,34 @@ class Version:
     number: int
     path: str
     by: str | None = None
+    key: str | None = None
     parts: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass
 class State:
-    """What a table consists of: its complete base, if any, and the parts put in place of rows of it."""
+    """What a table consists of: its complete base, if any, and what replaces rows of it.
+
+    That is either ``parts``, by value of the column ``by``, or ``rows``: folders of rows with a
+    unique ``key``, of which later ones count.
+    """
 
     number: int | None = None
     base: str | None = None
     by: str | None = None
     parts: dict[str, str] = field(default_factory=dict)
+    key: str | None = None
+    rows: list[str] = field(default_factory=list)
 
     def paths(self) -> set[str]:
-        return {*self.parts.values(), *([self.base] if self.base else [])}
+        return {*self.parts.values(), *self.rows, *([self.base] if self.base else [])}
+
+    def after(self, version: Version) -> State:
+        if version.by:
+            return State(version.number, self.base, version.by, self.parts | version.parts)
+        if version.key:
+            return State(version.number, self.base, key=version.key, rows=[*self.rows, version.path])
+        return State(version.number, version.path)
 
 
 def _files(spark: SparkSession, path: str):
@@ -63,11 +79,12 @@ def finished(spark: SparkSession, root: str, name: str) -> list[Version]:
     """All finished versions, oldest first."""
     found, folder = [], folder_of(root, name)
     for entry in _names(spark, folder):
-        number, _, by = entry.partition("-")
-        inside = _names(spark, f"{folder}/{entry}") if number.isdigit() else []
+        number, kind, column = re.fullmatch(r"(\d*)([-+]?)(.*)", entry).groups()
+        inside = _names(spark, f"{folder}/{entry}") if number else []
         if "_SUCCESS" in inside:
             parts = {urllib.parse.unquote(p.removeprefix(PART)): f"{folder}/{entry}/{p}" for p in inside if p.startswith(PART)}
-            found.append(Version(int(number), f"{folder}/{entry}", by or None, parts if by else {}))
+            found.append(Version(int(number), f"{folder}/{entry}", by=column if kind == "-" else None,
+                                 key=column if kind == "+" else None, parts=parts if kind == "-" else {}))
     return sorted(found, key=lambda v: v.number)
 
 
@@ -75,7 +92,7 @@ def states(versions: list[Version]) -> list[State]:
     """The table as each version left it."""
     found, state = [], State()
     for v in versions:
-        state = State(v.number, state.base, v.by, state.parts | v.parts) if v.by else State(v.number, v.path)
+        state = state.after(v)
         found.append(state)
     return found
 
@@ -84,10 +101,10 @@ def current(spark: SparkSession, root: str, name: str) -> State:
     return (states(finished(spark, root, name)) or [State()])[-1]
 
 
-def new_path(spark: SparkSession, root: str, name: str, by: str | None = None) -> str:
+def new_path(spark: SparkSession, root: str, name: str, suffix: str = "") -> str:
     """Folder for the next version; numbers follow the clock, so an unfinished one is never in the way."""
     newest = current(spark, root, name).number or 0
-    path = f"{folder_of(root, name)}/{max(time.time_ns(), newest + 1)}" + (f"-{by}" if by else "")
+    path = f"{folder_of(root, name)}/{max(time.time_ns(), newest + 1)}{suffix}"
     _made[path] = time.time()
     return path
 

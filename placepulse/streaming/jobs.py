@@ -1,17 +1,15 @@
 """Structured Streaming versions of the congestion summary, trust scores and weather ingest.
 
 Each job reads its feed incrementally with a declared schema, keeps progress
-in a checkpoint, and after every micro-batch writes the current state as a
-table.  No watermark is set: the contracts accept arbitrarily late rows, so
-de-duplication state is kept for the life of the stream.  Per-batch output
-folders are keyed by batch id, so a batch replayed after a failure
-overwrites its own output and nothing is counted twice.
+in a checkpoint, and after every micro-batch writes what changed into the
+table of the current state.  No watermark is set: rows count however late
+they come, so de-duplication state is kept for the life of the stream.  What
+is written are current values, never differences, so a batch replayed after a
+failure writes the same again and nothing is counted twice.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,8 @@ from placepulse.operators import geofence as gf
 from placepulse.operators import trust as tr
 from placepulse.operators import weather as wx
 from placepulse.plans.weather import update_days
-from placepulse.sources.tables import read_table, read_table_or_none, table_exists, write_table
+from placepulse.session import stored
+from placepulse.sources.tables import read_table, read_table_or_none, replace_rows, table_exists, write_table
 from placepulse.sources.versions import remove_old
 
 
@@ -81,15 +80,14 @@ def trust_scores_stream(spark: SparkSession, votes_source: str, reports: DataFra
                         users: DataFrame, target_root: str, checkpoint: str,
                         threshold: int = tr.POLICY_THRESHOLD, available_now: bool = True,
                         processing_time: str | None = None,
-                        max_files_per_trigger: int | None = None):
+                        max_files_per_trigger: int | None = None, keep_s: float = 3600):
     """Maintain trust scores under ``target_root`` from a vote feed.
 
-    Votes are de-duplicated by vote_id in the state store and tallied per
-    report by a streaming aggregation in update mode.  Batch ``k`` merges its
-    changed tallies into tally snapshot ``k - 1`` and writes snapshot ``k``,
-    so a batch reads one snapshot, not the whole history; scores are rebuilt
-    from it, clamped once at the end, and written as ``trust_scores``.  A
-    replayed batch rewrites its own snapshot.
+    Votes are de-duplicated by vote_id in the state store and tallied per report by a
+    streaming aggregation, which passes on the new tally of each report that got votes.  A
+    batch stores these tallies and the scores of the reports' authors, and no other rows.
+    Both are whole values, not differences, so a replayed batch changes nothing.  All scores
+    are written when the stream starts on new ``users``.
     """
     feed = read_feed(spark, votes_source, schemas.VOTES, max_files_per_trigger)
     counted = feed.dropDuplicates(["vote_id"]).filter(
@@ -97,38 +95,43 @@ def trust_scores_stream(spark: SparkSession, votes_source: str, reports: DataFra
     tally = (counted.groupBy("report_id")
              .agg(F.count_if(F.col("vote_type") == tr.AGREE).alias("agree_count"),
                   F.count_if(F.col("vote_type") == tr.DISAGREE).alias("disagree_count")))
-    base = f"{target_root.rstrip('/')}/_tallies"
     authors = gf.distinct_reports(reports, "reporter_id")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        prior = _snapshot_before(batch.sparkSession, base, batch_id)
-        changed = batch.select("report_id", "agree_count", "disagree_count", F.lit(1).alias("_new"))
-        if prior is not None:
-            changed = prior.select("report_id", "agree_count", "disagree_count",
-                                   F.lit(0).alias("_new")).unionByName(changed)
-        latest = (changed.groupBy("report_id")
-                  .agg(F.max_by(F.struct("agree_count", "disagree_count"), "_new").alias("t"))
-                  .select("report_id", "t.agree_count", "t.disagree_count"))
-        latest.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
-        tallies = batch.sparkSession.read.parquet(f"{base}/batch_id={batch_id}")
-        per_report = tallies.join(authors, "report_id")
-        scores = tr.trust_scores_from_tally(users, per_report, threshold)
-        write_table(scores.select("user_id", "trust_score"), target_root, "trust_scores",
-                    schema=None)
+    def scores(s: SparkSession, who: DataFrame) -> DataFrame:
+        tallies = read_table(s, target_root, "report_tallies")
+        theirs = authors.join(who.select(F.col("user_id").alias("reporter_id")), "reporter_id", "left_semi")
+        return tr.trust_scores_from_tally(who, tallies.join(theirs, "report_id"), threshold).select("user_id", "trust_score")
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        changed = stored(batch, "changed-tallies")
+        replace_rows(changed, target_root, "report_tallies", "report_id")
+        if table_exists(s, target_root, "trust_scores"):
+            moved = authors.join(changed, "report_id", "left_semi").select(F.col("reporter_id").alias("user_id"))
+            replace_rows(scores(s, users.join(moved, "user_id", "left_semi")), target_root, "trust_scores", "user_id")
+        else:
+            write_table(scores(s, users), target_root, "trust_scores")
+        for name in ("report_tallies", "trust_scores"):
+            remove_old(s, target_root, name, age_s=keep_s)
+
+    before = read_table_or_none(spark, target_root, "trust_scores")
+    if before is not None:
+        known, now = before.select("user_id"), users.select("user_id")
+        if not (known.exceptAll(now).isEmpty() and now.exceptAll(known).isEmpty()):
+            write_table(scores(spark, users), target_root, "trust_scores")
     writer = tally.writeStream.outputMode("update").foreachBatch(write_batch)
     return _run(writer, checkpoint, available_now, processing_time)
 
 
 def live_place_status(spark: SparkSession, reports_source: str, votes_source: str, locations: DataFrame,
                       target_root: str, checkpoint: str, available_now: bool = True,
-                      processing_time: str | None = None, max_files_per_trigger: int | None = None):
+                      processing_time: str | None = None, max_files_per_trigger: int | None = None,
+                      keep_s: float = 3600):
     """Maintain each place's latest report and its votes under ``target_root`` from both feeds.
 
     One stream reads both, so one checkpoint covers them.  It keeps the latest inside report of
-    each place and the tally of each report, and appends what a batch changed to a log.  Both
-    only ever grow, so the greatest entry of a key is the current one: neither the order of
-    rows nor a replayed batch matters.
+    each place and the tally of each report.  A batch stores those that changed and the status
+    of the places they belong to.  These are whole values, so a replayed batch changes nothing.
     """
     filed = read_feed(spark, reports_source, schemas.REPORTS, max_files_per_trigger)
     cast = read_feed(spark, votes_source, schemas.VOTES, max_files_per_trigger)
@@ -144,18 +147,24 @@ def live_place_status(spark: SparkSession, reports_source: str, votes_source: st
     current = (places.unionByName(ballots).dropDuplicates(["kind", "id"]).groupBy("kind", "target")
                .agg(F.max("report").alias("report"), F.count_if("agrees").alias("agree_votes"),
                     F.count_if(~F.col("agrees")).alias("disagree_votes")))
-    changes = f"{target_root.rstrip('/')}/_changes"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(changes)
-        log = batch.sparkSession.read.schema(batch.schema).parquet(changes)
-        shown = log.filter("kind = 'place'").groupBy(F.col("target").alias("location_id")).agg(F.max("report").alias("r"))
-        tally = log.filter("kind = 'votes'").groupBy(F.col("target").alias("report_id")).agg(
-            F.max("agree_votes").alias("agree_votes"), F.max("disagree_votes").alias("disagree_votes"))
-        status = shown.select("location_id", "r.report_id", "r.reported_at", "r.level").join(tally, "report_id", "left")
-        write_table(status.select("location_id", "report_id", "reported_at", "level",
-                                  *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("agree_votes", "disagree_votes")]),
-                    target_root, "live_place_status")
+        s = batch.sparkSession
+        changed = stored(batch, "changed-places-and-votes")
+        shown = changed.filter("kind = 'place'").select(F.col("target").alias("location_id"), "report.*")
+        tallies = changed.filter("kind = 'votes'").select(F.col("target").alias("report_id"), "agree_votes", "disagree_votes")
+        replace_rows(shown, target_root, "latest_reports", "location_id")
+        replace_rows(tallies, target_root, "latest_votes", "report_id")
+        latest_reports = read_table(s, target_root, "latest_reports")
+        places = shown.select("location_id").union(
+            latest_reports.join(tallies, "report_id", "left_semi").select("location_id")).distinct()
+        status = latest_reports.join(places, "location_id", "left_semi").join(
+            read_table(s, target_root, "latest_votes"), "report_id", "left")
+        replace_rows(status.select("location_id", "report_id", "reported_at", "level",
+                                   *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("agree_votes", "disagree_votes")]),
+                     target_root, "live_place_status", "location_id")
+        for name in ("latest_reports", "latest_votes", "live_place_status"):
+            remove_old(s, target_root, name, age_s=keep_s)
 
     writer = current.writeStream.outputMode("update").foreachBatch(write_batch)
     return _run(writer, checkpoint, available_now, processing_time)
@@ -188,22 +197,6 @@ def weather_stream_ingest(spark: SparkSession, responses_source: str, initial: D
     return _run(writer, checkpoint, available_now, processing_time)
 
 
-def _snapshot_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The newest ``batch_id=N`` snapshot under ``folder`` with N below ``batch_id``.
-
-    Batch ids come from the file listing, so no snapshot rows are read to find it.
-    """
-    snaps = _read_or_none(spark, folder)
-    if snaps is None:
-        return None
-    ids = {int(m.group(1)) for f in snaps.inputFiles()
-           if (m := re.search(r"batch_id=(\d+)", f))}
-    earlier = [i for i in ids if i < batch_id]
-    if not earlier:
-        return None
-    return snaps.filter(F.col("batch_id") == max(earlier)).drop("batch_id")
-
-
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     from pyspark.errors import AnalysisException
     try:

@@ -8,7 +8,8 @@ from placepulse.operators import congestion as cg
 from placepulse.operators import trust as tr
 from placepulse.operators import weather as wx
 from placepulse.plans import inputs
-from placepulse.sources.tables import read_table
+from placepulse.sources import versions
+from placepulse.sources.tables import read_table, replace_rows, write_table
 from placepulse.streaming import jobs
 
 ROOT = data_root("sf0.001")
@@ -105,3 +106,37 @@ def test_place_status_counts_late_votes_and_keeps_newer_reports(spark, workdir):
 def test_stream_queries_run_over_a_table_root(spark, name):
     from placepulse.streaming import queries
     assert getattr(queries, name)(spark, ROOT).count() > 0
+
+
+def test_new_votes_write_only_their_authors(spark, workdir):
+    users, rep, votes = (inputs.users(spark, ROOT), inputs.reports(spark, ROOT), inputs.votes(spark, ROOT))
+    feed, out, ckpt = f"{workdir}/feed", f"{workdir}/out", f"{workdir}/ckpt"
+    ten = votes.filter("vote_type = 'agree'").join(rep, "report_id", "left_semi").dropDuplicates(["vote_id"]).orderBy("vote_id").limit(10).select(votes.columns)
+    ten = spark.createDataFrame(ten.collect(), votes.schema)
+    votes.join(ten, "vote_id", "left_anti").select(votes.columns).coalesce(1).write.parquet(feed)
+    jobs.trust_scores_stream(spark, feed, rep, users, out, ckpt)
+    ten.coalesce(1).write.mode("append").parquet(feed)
+    jobs.trust_scores_stream(spark, feed, rep, users, out, ckpt)
+    written = spark.read.parquet(versions.current(spark, out, "trust_scores").rows[-1])
+    authors = rep.join(ten, "report_id", "left_semi").join(users, users.user_id == rep.reporter_id, "left_semi")
+    assert {r.user_id for r in written.collect()} == {r.reporter_id for r in authors.collect()}
+    want = tr.trust_scores(users, rep, votes).select("user_id", "trust_score")
+    assert rows(read_table(spark, out, "trust_scores", schema=None)) == rows(want)
+    # New accounts get a score when the stream next starts.
+    more = users.unionByName(users.limit(1).withColumn("user_id", F.lit(-5).cast("long")))
+    jobs.trust_scores_stream(spark, feed, rep, more, out, ckpt)
+    assert read_table(spark, out, "trust_scores", schema=None).count() == users.count() + 1
+
+
+def test_replaced_rows(spark, workdir):
+    def frame(*pairs):
+        return spark.createDataFrame(list(pairs), "k long, v string")
+
+    replace_rows(frame((1, "a"), (2, "a")), workdir, "t", "k")
+    write_table(frame((1, "b"), (2, "b"), (3, "b")), workdir, "t")
+    for n in range(7):
+        replace_rows(frame((2, f"c{n}"), (10 + n, "new")), workdir, "t", "k", most=3)
+    assert rows(read_table(spark, workdir, "t")) == [(1, "b"), (2, "c6"), (3, "b"), *[(10 + n, "new") for n in range(7)]]
+    assert len(versions.current(spark, workdir, "t").rows) == 3
+    with pytest.raises(ValueError, match="replaced by k"):
+        replace_rows(frame((1, "a")), workdir, "t", "v")
