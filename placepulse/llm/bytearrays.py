@@ -18,8 +18,10 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BASE = 0x9E3779B97F4A7C15
-_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
+# Two hashes modulo a prime.  Modulo a power of two, some different strings always agree.
+_PRIME = (1 << 31) - 1
+_BASES = 1_640_531_527, 805_459_861
+_powers = [(np.ones(1, np.uint32), np.ones(1, np.uint32)) for _ in _BASES]
 
 
 @dataclass
@@ -67,26 +69,30 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse modulo 2**64, at least ``n`` of each."""
+def _powers_of(base: int, n: int) -> np.ndarray:
+    found = np.ones(1, np.uint64)
+    while len(found) < n:
+        found = np.concatenate([found, found * np.uint64(pow(base, len(found), _PRIME)) % np.uint64(_PRIME)])
+    return found[:n].astype(np.uint32)
+
+
+def _power_tables(n: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Powers of each base and of its inverse, at least ``n`` of each."""
     global _powers
-    if len(_powers[0]) < n:
+    if len(_powers[0][0]) < n:
         size = max(n, SLICE_BYTES + 1)
-        tables = []
-        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            tables.append(np.multiply.accumulate(steps))
-        _powers = tuple(tables)
+        _powers = [(_powers_of(b, size), _powers_of(pow(b, -1, _PRIME), size)) for b in _BASES]
     return _powers
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each ``data[start:end]``; equal bytes give equal hashes."""
-    up, down = _power_tables(len(data) + 1)
+    """62-bit hash of each ``data[start:end]``, spread over 64 bits; equal bytes give equal hashes."""
+    prime, found = np.uint64(_PRIME), (ends - starts).astype(np.uint64) << np.uint64(62)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    for k, (up, down) in enumerate(_power_tables(len(data) + 1)):
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)] % prime, out=sums[1:])
+        found |= (sums[ends] - sums[starts]) % prime * down[starts] % prime << np.uint64(31 * k)
+    return mix(found)
 
 
 @dataclass

@@ -91,7 +91,7 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """The documents that stay, with the columns of ``docs``; rows repeated with one id stay together."""
     gone = find_copies(docs, key, text).filter(~F.col("_id").eqNullSafe(F.col("_keep"))).select(
         F.col("_id").alias("_gone")).distinct()
-    return docs.join(gone.hint("shuffle_hash"), docs[key].eqNullSafe(F.col("_gone")), "left_anti")
+    return docs.join(gone.hint("shuffle_hash"), docs[key].eqNullSafe(gone["_gone"]), "left_anti")
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -360,7 +360,7 @@ def similar_groups(docs: DataFrame, rule: Similar = Similar(), key: str = "doc_i
 def drop_similar(docs: DataFrame, rule: Similar = Similar(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group of similar ones, that with the smallest id; columns of ``docs``."""
     gone = similar_groups(docs, rule, key, text).filter("group < id").select(F.col("id").alias("_gone")).distinct()
-    return docs.join(gone.hint("shuffle_hash"), docs[key] == F.col("_gone"), "left_anti")
+    return docs.join(gone.hint("shuffle_hash"), docs[key] == gone["_gone"], "left_anti")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -164,13 +164,8 @@ def classify(model: LanguageModel, texts: Texts) -> tuple[np.ndarray, np.ndarray
     return best, np.where(best < 0, 0.0, sure.max(1))
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Adds ``_language``, ``_score`` and ``_rejected`` to the documents.
-
-    Texts that are null, empty or without a letter, and all texts under a model that
-    has learned no language, get ``und`` with score 0 and are rejected.  Predictions
-    depend on the text alone.
-    """
+def _predicted(docs: DataFrame, model: LanguageModel, text: str) -> DataFrame:
+    """The documents, with columns named by position, and ``_language``, ``_score`` and ``_rejected``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = docs.columns
     at = names.index(text)
@@ -187,8 +182,22 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     plain = docs.toDF(*[f"c{i}" for i in range(len(names))])
     kinds = ", ".join(f"c{i} {f.dataType.simpleString()}" for i, f in enumerate(docs.schema))
-    out = plain.mapInArrow(predict, f"{kinds}, _language string, _score double, _rejected boolean")
-    return out.toDF(*names, "_language", "_score", "_rejected")
+    return plain.mapInArrow(predict, f"{kinds}, _language string, _score double, _rejected boolean")
+
+
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """Adds ``_language``, ``_score`` and ``_rejected`` to the documents.
+
+    Texts that are null, empty or without a letter, and all texts under a model that
+    has learned no language, get ``und`` with score 0 and are rejected.  Predictions
+    depend on the text alone, so repeated rows get the same; an empty table stays empty.
+    """
+    return _predicted(docs, model, text).toDF(*docs.columns, "_language", "_score", "_rejected")
+
+
+def keep_recognised(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The documents that ``identify`` does not reject, with their own columns, whatever those are called."""
+    return _predicted(docs, model, text).filter("not _rejected").drop("_language", "_score", "_rejected").toDF(*docs.columns)
 
 
 def held_out() -> Column:

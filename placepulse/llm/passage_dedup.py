@@ -121,21 +121,22 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def suffix_array(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Positions of ``data`` ordered by what follows them up to their end; equal ones by position.
 
-    ``ends`` holds the end of each position's stretch.  Starts from eight bytes; then only
-    suffixes that still tie are sorted again, by the rank of the suffix behind the equal part.
+    ``ends`` holds the end of each position's stretch.  Starts from seven bytes, as numbers from
+    1 so that an end comes before any byte; then only suffixes that still tie are sorted again,
+    by the rank of the suffix behind the equal part.
     """
     n = len(data)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
+    padded = np.concatenate([data, np.zeros(7, np.uint8)]).astype(np.uint64) + np.uint64(1)
     left = ends - np.arange(n)
     key = np.zeros(n, np.uint64)
-    for k in range(8):
-        key = (key << np.uint64(8)) | np.where(left > k, padded[k:k + n], np.uint64(0))
+    for k in range(7):
+        key = (key << np.uint64(9)) | np.where(left > k, padded[k:k + n], np.uint64(0))
     order = np.argsort(key, kind="stable")
     fresh = np.ones(n, bool)
     fresh[1:] = key[order][1:] != key[order][:-1]
     rank = np.zeros(n + 1, np.int64)
     rank[order] = np.flatnonzero(fresh)[np.cumsum(fresh) - 1] + 1
-    reach = 8
+    reach = 7
     while reach < left.max(initial=0):
         alone = fresh & np.append(fresh[1:], True)
         places = np.flatnonzero(~alone)

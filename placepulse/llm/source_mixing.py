@@ -123,11 +123,12 @@ def _times():
 def apply_mix(docs: DataFrame, plan: Mix, key: str = "doc_id", text: str = "text",
               source: str = "source") -> DataFrame:
     """The documents of the mix, each as often as it was taken; columns as in ``docs``."""
-    names = docs.columns
-    taken = _keyed(docs, key, text, source).join(plan.sources, "_source").withColumn(
+    # Packed as one value, the documents' own columns meet no others of the same name.
+    packed = docs.select(F.struct(*docs.columns).alias("_doc"), key, text, source)
+    taken = _keyed(packed, key, text, source).join(plan.sources, "_source").withColumn(
         "_times", F.when(F.col("_size") > 0, _times()).otherwise(0).cast("int"))
     return taken.filter("_times > 0").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*names)
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_doc.*")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

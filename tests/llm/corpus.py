@@ -25,3 +25,9 @@ def prose(seed, words=120, vocabulary=3000):
 
     rng = random.Random(seed)
     return " ".join(f"w{rng.randrange(vocabulary)}" for _ in range(words))
+
+
+def look_alikes(size=4096):
+    """Two different strings of two letters that agree under any sum of powers modulo 2**64."""
+    bits = [bin(i).count("1") % 2 for i in range(size)]
+    return "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)

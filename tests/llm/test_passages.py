@@ -35,6 +35,9 @@ def test_result_equals_a_plain_search(spark, monkeypatch, shard, sliced):
             a = rng.randint(0, len(p) // 2)
             parts += [p[a:rng.randint(a, len(p))], prose(rng.random(), rng.randint(0, 9))]
         texts.append(" ".join(parts))
+    # Zero bytes inside passages and at their ends.
+    texts += ["\0" * 55, "\0" * 60, "ab\0\0" * 20, "b\0\0ab" * 14 + "\0" * 9, *["q" * n + "\0" * (70 - n) for n in (3, 9, 52)]]
+    texts += [p[:60] + "\0" * k for k, p in enumerate(passages)] + [p[:60] + "\0" * 5 + "x" for p in passages]
     texts += [texts[60], texts[61] + "x", "ab" * 400, "ba" * 90, "y" * 49, "y" * 50, "z" + "y" * 50]
     rng.shuffle(texts)
     docs = documents(spark, texts, n_bytes=[0] * len(texts))

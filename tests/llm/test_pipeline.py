@@ -28,6 +28,17 @@ def test_stages_hand_on_documents(spark):
     assert all(r.n_tokens == len(r.ids.split()) for r in encoded)
 
 
+def test_stages_leave_other_columns_alone(spark):
+    names = ["target", "source_size", "_size", "_language", "_score", "_rejected", "_gone", "_doc", "_id", "_digest"]
+    texts = [*[prose(i, 80) for i in range(40)], *ODD_TEXTS]
+    docs = documents(spark, texts, lang=["xx"] * len(texts), source=["s"] * len(texts), **{n: [7 * i for i in range(len(texts))] for n in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, "").collect(), docs.schema)
+        rows = docs.collect()
+        assert rows and all(r[n] == 7 * r.doc_id for r in rows for n in names)
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() == len(rows)
+
+
 def test_empty_corpus(spark):
     docs = documents(spark, ["a"], lang=["xx"], source=["s"]).limit(0)
     for _, stage in corpus_pipeline.STAGES:

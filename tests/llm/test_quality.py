@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from corpus import ODD_TEXTS, documents, prose
+from corpus import ODD_TEXTS, documents, look_alikes, prose
 
 from placepulse.llm import quality_rules
 from placepulse.llm.bytearrays import slices
@@ -19,7 +19,7 @@ def counted(text):
 
 
 def test_statistics_equal_a_plain_count(spark):
-    texts = [*ODD_TEXTS, prose(1, 300, 8), prose(2), "a b c a b c\na b c\n a b c\na b c"]
+    texts = [*ODD_TEXTS, prose(1, 300, 8), prose(2), "a b c a b c\na b c\n a b c\na b c", "\n".join(look_alikes())]
     rows = quality_rules.document_statistics(documents(spark, texts, n_words=[0] * len(texts))).collect()
     assert len(rows) == len(texts)
     for r in rows:

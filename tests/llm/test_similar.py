@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 import pytest
-from corpus import ODD_TEXTS, documents, prose
+from corpus import ODD_TEXTS, documents, look_alikes, prose
 
 from placepulse.llm import frequency, jaccard_join
 from placepulse.llm.components import components
@@ -39,7 +39,7 @@ def edited(text, rng, changes):
 def test_groups_equal_all_pairs(spark, monkeypatch, size, least, large):
     monkeypatch.setattr(jaccard_join, "LARGE", large, raising=False)
     rng = random.Random(size)
-    texts = [*ODD_TEXTS, "one two", "One  two", "two one"]
+    texts = [*ODD_TEXTS, *look_alikes(), "one two", "One  two", "two one"]
     for n in (4, 9, 12, 20, 33, 60, 150, 400):
         for k in range(6):
             base = prose(rng.random(), n)
