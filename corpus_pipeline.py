@@ -25,8 +25,7 @@ from placepulse.session import stored
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents whose language is recognised; those without a letter go."""
-    names = docs.columns
-    return language_id.identify(docs, language_id.train(docs)).filter("not _rejected").select(*names)
+    return language_id.keep_recognised(docs, language_id.train(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
