@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,8 +17,8 @@ from placepulse.operators import weather as wx
 from placepulse.plans import inputs
 from placepulse.session import run_concurrently, scratch_dir
 from placepulse.sources.catalog import register, registered
-from placepulse.sources.tables import (flat_schema, read_table, read_table_or_none, write_csv,
-                                       read_csv, write_table)
+from placepulse.sources.tables import (flat_schema, flatten_points, read_csv, read_table,
+                                       read_table_or_none, write_csv, write_table)
 
 ROUND_TRIP_TABLES = ["users", "locations", "reports", "votes", "weather_responses",
                      "weather_observations"]
@@ -24,6 +26,8 @@ ROUND_TRIP_TABLES = ["users", "locations", "reports", "votes", "weather_response
 RESULT_TABLES = ["threshold_results", "congestion_hourly_summary"]
 EXPORT_TABLES = ["users", "locations", "reports", "votes", "weather_observations", *RESULT_TABLES]
 
+COPIES = "copies"  # table in the backup's folder that lists its copies
+
 log = logging.getLogger(__name__)
 
 MANIFEST = T.StructType([
@@ -74,33 +78,62 @@ def table_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return round_trip(spark, root, scratch_dir(spark, "round_trip"))
 
 
+def _digest(df: DataFrame) -> tuple[str, int]:
+    """Digest of the rows, whatever their order, and their number."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    nulls = F.array(*[c.isNull() for c in columns])
+    sums = [F.sum(F.xxhash64(F.lit(seed), *columns, nulls).cast("decimal(38,0)")) for seed in (1, 2)]
+    one, two, n = df.agg(*sums, F.count(F.lit(1))).first()
+    return hashlib.sha256(f"{df.schema.json()} {one} {two} {n}".encode()).hexdigest(), n
+
+
+def backup_copies(spark: SparkSession, target: str) -> dict[str, Row]:
+    """The tables of the backup under ``target``: folder, digest and number of rows by name."""
+    found = read_table_or_none(spark, target, COPIES)
+    return {} if found is None else {r.table_name: r for r in found.collect()}
+
+
 def export_tables(spark: SparkSession, source_root: str, target: str,
                   tables=EXPORT_TABLES, read=read_table_or_none) -> DataFrame:
-    """Write each present table as a headed CSV folder under ``target``; return the manifest.
+    """Back up each present table as a headed CSV folder under ``target``; return the manifest.
 
-    Point columns become ``<col>_lon`` and ``<col>_lat``.  A missing or
-    failing table is skipped and the rest go on; tables are written in
-    parallel.  ``read`` finds a table by session, ``source_root`` and name.
+    Point columns become ``<col>_lon`` and ``<col>_lat``.  A missing or failing table is skipped
+    and the rest go on; tables are written in parallel.  ``read`` finds a table by session,
+    ``source_root`` and name.
+
+    A copy goes to a new folder, and the list of copies is replaced once all are complete, so
+    that an earlier backup stays readable whatever happens.  A table that has not changed
+    keeps its copy.
     """
+    target = target.rstrip("/")
+    earlier = backup_copies(spark, target)
+
     def one(name):
         try:
             df = read(spark, source_root, name)
             if df is None:
-                return (name, None, "skipped")
-            write_csv(df, f"{target.rstrip('/')}/{name}")
-            return (name, df.count(), "ok")
+                return (name, None, None, None)
+            digest, rows = _digest(flatten_points(df))
+            if name in earlier and earlier[name].digest == digest:
+                return (name, earlier[name].folder, digest, rows)
+            folder = f"{name}/{uuid.uuid4().hex}"
+            write_csv(df, f"{target}/{folder}")
+            return (name, folder, digest, rows)
         except Exception:
             log.exception("table %s was not exported", name)
-            return (name, None, "skipped")
+            return (name, None, None, None)
 
-    rows = run_concurrently([lambda n=name: one(n) for name in tables])
-    return spark.createDataFrame(rows, MANIFEST)
+    found = run_concurrently([lambda n=name: one(n) for name in tables])
+    copies = {name: tuple(row) for name, row in earlier.items()} | {row[0]: row for row in found if row[1]}
+    if copies != {name: tuple(row) for name, row in earlier.items()}:
+        write_table(spark.createDataFrame(list(copies.values()), "table_name string, folder string, digest string, row_count long"), target, COPIES)
+    return spark.createDataFrame([(name, rows, "ok" if folder else "skipped") for name, folder, _, rows in found], MANIFEST)
 
 
 def read_export(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """Read one exported CSV folder back with the table's flattened declared schema."""
+    """Read the backup of one table with the table's flattened declared schema."""
     schema = schemas.INPUT_TABLES.get(name) or schemas.OUTPUT_TABLES[name]
-    return read_csv(spark, f"{target.rstrip('/')}/{name}", flat_schema(schema))
+    return read_csv(spark, f"{target.rstrip('/')}/{backup_copies(spark, target)[name].folder}", flat_schema(schema))
 
 
 def table_export(spark: SparkSession, root: str) -> DataFrame:

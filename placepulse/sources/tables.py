@@ -180,8 +180,8 @@ CSV_READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of headed CSV part files, replacing ``path``."""
-    flatten_points(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Write ``df`` as a new folder of headed CSV part files."""
+    flatten_points(df).write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

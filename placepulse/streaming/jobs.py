@@ -170,19 +170,21 @@ def live_place_status(spark: SparkSession, reports_source: str, votes_source: st
     return _run(writer, checkpoint, available_now, processing_time)
 
 
-def weather_stream_ingest(spark: SparkSession, responses_source: str, initial: DataFrame,
+def weather_stream_ingest(spark: SparkSession, responses_source: str | DataFrame, initial: DataFrame,
                           target_root: str, checkpoint: str, available_now: bool = True,
                           processing_time: str | None = None,
                           max_files_per_trigger: int | None = None, keep_s: float = 3600):
     """Ingest landing weather responses into the observation table under ``target_root``.
 
+    Responses come from a folder, or from any stream of them, such as that of the service itself.
     The first batch stores ``initial``; every batch then replaces the days that it has
     readings for and leaves all others alone.  The latest fetch wins whatever the order, and
     a replayed batch finds its readings in place, so the table ends up as a batch ingest of
     all responses leaves it.  Rejects go to a quarantine log under the batch id.  Versions
     that the stream has replaced are removed after ``keep_s`` seconds.
     """
-    feed = read_feed(spark, responses_source, schemas.WEATHER_RESPONSES, max_files_per_trigger)
+    feed = responses_source if isinstance(responses_source, DataFrame) else read_feed(
+        spark, responses_source, schemas.WEATHER_RESPONSES, max_files_per_trigger)
     base = target_root.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
