@@ -2,10 +2,11 @@
 
 A passage is any string of LENGTH bytes.  The text of all documents would be too much to
 sort, so passages are first divided by their anchor, the smallest hash of a run of
-PIECE bytes in them: equal passages have equal anchors.  Only stretches of text whose
-anchor occurs in two documents are sent on.  They are dealt out by anchor and read in
-shards.  Each shard gets a suffix array, refined by doubling the compared length, and the
-common prefixes of its neighbours; shards with the same anchor are merged by binary
+PIECE bytes in them: equal passages have equal anchors.  Stretches of text whose anchor
+occurs in two documents are first compared whole, by their hashes.  Only where one anchor has
+different stretches, the text of one of each is sent on.  These texts are dealt out by anchor
+and read in shards.  Each shard gets a suffix array, refined by doubling the compared length,
+and the common prefixes of its neighbours; shards with the same anchor are merged by binary
 search for their passages in the sorted passages of those before.
 """
 
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from placepulse.llm import documents
 from placepulse.llm.bytearrays import Texts, mix, slices, span_hashes
 from placepulse.session import stored
 
-LENGTH, PIECE = 50, 16
+LENGTH, PIECE = 50, 24
 STRETCH = 256  # passages in a stretch at most
 SHARD = 40_000  # stretches in a shard
 GROUPS = 256
@@ -75,8 +77,17 @@ def stretches(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return anchors[first], owner[first], at[first], long
 
 
+def _by_part(values: np.ndarray) -> pa.RecordBatch:
+    """Sorted values as a row for each run of leading bits."""
+    ends = np.searchsorted(values >> np.uint64(56), np.arange(GROUPS + 1))
+    short = ((values >> np.uint64(64 - FINE_BITS)) & np.uint64((1 << (FINE_BITS - 8)) - 1)).astype(np.uint32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.arange(GROUPS, dtype=np.int32)), pa.array([short[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary())],
+        ["part", "anchors"])
+
+
 def _anchor_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors of each slice, twice if in two documents, as sorted values by leading bits."""
+    """The anchors of each slice, twice if in two documents."""
     for _, texts in slices(batches, limit=SLICE):
         anchors, owner, _, _ = stretches(texts)
         order = np.lexsort((owner, anchors))
@@ -86,12 +97,18 @@ def _anchor_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         anchors = anchors[fresh]
         third = np.zeros(len(anchors), bool)
         third[2:] = anchors[2:] == anchors[:-2]
-        anchors = anchors[~third]
-        ends = np.searchsorted(anchors >> np.uint64(56), np.arange(GROUPS + 1))
-        values = ((anchors >> np.uint64(64 - FINE_BITS)) & np.uint64((1 << (FINE_BITS - 8)) - 1)).astype(np.uint32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(GROUPS, dtype=np.int32)), pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary())],
-            ["part", "anchors"])
+        yield _by_part(anchors[~third])
+
+
+def _place(doc: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hash of a stretch's document and first byte."""
+    return mix(mix(doc.astype(np.uint64)) ^ first.astype(np.uint64))
+
+
+def _place_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of stretches, each twice, so that they count as shared."""
+    for batch in batches:
+        yield _by_part(np.sort(np.repeat(_place(batch.column("doc").to_numpy(), batch.column("first").to_numpy()), 2)))
 
 
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,62 +275,129 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a in range(0, len(batch), SHARD):
             part = batch.slice(a, SHARD)
-            anchor, doc, first, last = (part.column(c).to_numpy() for c in ("anchor", "doc", "first", "last"))
-            anchor, open_ = anchor.view(np.uint64), part.column("text").is_valid().to_numpy(zero_copy_only=False)
-            found = [(doc[~open_], first[~open_], last[~open_])]
-            if open_.any():
-                text = part.column("text").filter(pa.array(open_))
-                found += merger.shard(anchor[open_], doc[open_], first[open_], text)
+            anchor, doc, first = (part.column(c).to_numpy() for c in ("anchor", "doc", "first"))
+            found = list(merger.shard(anchor.view(np.uint64), doc, first, part.column("text")))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["doc", "first", "last"])
 
 
-def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Parts of documents (``doc``, ``first`` and ``last`` byte, last excluded) that a smaller id also holds.
+def _in_table(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    place = values >> np.uint64(64 - FILTER_BITS)
+    return (table[(place >> np.uint64(3)).astype(np.int64)] >> (np.uint8(7) - (place & np.uint64(7)).astype(np.uint8))) & 1 > 0
 
-    ``key`` is an integer column; rows without an id are neither searched nor compared.
-    """
-    rows = docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    spark = docs.sparkSession
-    bits = stored(rows.mapInArrow(_anchor_values, "part int, anchors binary").repartition("part").sortWithinPartitions("part")
-                  .mapInArrow(_shared_anchors, "part int, bits binary"), "shared-anchors").collect()
+
+def _table(values: DataFrame, name: str) -> Broadcast:
+    """Broadcast bitmap of the values met twice or more; it has one size for any corpus."""
+    bits = stored(values.repartition("part").sortWithinPartitions("part").mapInArrow(_shared_anchors, "part int, bits binary"), name).collect()
     table = np.zeros(1 << FILTER_BITS - 3, np.uint8).reshape(GROUPS, -1)
     for r in bits:
         table[r.part] = np.frombuffer(r.bits, np.uint8)
-    shared = spark.sparkContext.broadcast(table.ravel())  # of one size for any corpus
+    return values.sparkSession.sparkContext.broadcast(table.ravel())
+
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretch_hashes(shared: Broadcast):
+    """Hashes of all stretches with a shared anchor.
+
+    Of equal stretches in a slice only that of the smallest id takes part; the others repeat it
+    and are passed on as ``settled``, joined where they touch.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, limit=SLICE):
             anchor, owner, at, count = stretches(texts)
-            place = anchor >> np.uint64(64 - FILTER_BITS)
-            kept = (shared.value[(place >> np.uint64(3)).astype(np.int64)] >> (np.uint8(7) - (place & np.uint64(7)).astype(np.uint8))) & 1 > 0
+            kept = _in_table(shared.value, anchor)
             anchor, owner, at, end = anchor[kept], owner[kept], at[kept], (at + count + LENGTH - 1)[kept]
             doc = batch.column("doc").to_numpy()[owner]
-            first = at - texts.bounds[owner]
-            # Of equal stretches in a slice only that of the smallest id is sent; the others repeat it.
+            first, last = at - texts.bounds[owner], end - texts.bounds[owner]
             hashes = mix(span_hashes(texts.data, at, end) ^ anchor)
             order = np.lexsort((doc, hashes))
             opens = np.ones(len(order), bool)
             opens[1:] = hashes[order][1:] != hashes[order][:-1]
             least = np.zeros(len(order), np.int64)
             least[order] = doc[order][np.flatnonzero(opens)[np.cumsum(opens) - 1]]
-            settled = doc > least
-            anchor = np.where(settled, mix(doc.astype(np.uint64) ^ (first.astype(np.uint64) << np.uint64(32))), anchor)
-            data = texts.data.tobytes()
+            done = np.flatnonzero(doc > least)
+            fresh = np.ones(len(done), bool)
+            fresh[1:] = (owner[done[1:]] != owner[done[:-1]]) | (first[done[1:]] > last[done[:-1]])
+            ends = np.append(np.flatnonzero(fresh)[1:] - 1, len(done) - 1) if len(done) else done
+            rest, runs = np.flatnonzero(doc <= least), done[fresh]
+            rows = np.concatenate([rest, runs])
+            settled = np.arange(len(rows)) >= len(rest)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(first), pa.array(first + end - at),
-                 pa.array([None if s else data[a:b] for s, a, b in zip(settled.tolist(), at.tolist(), end.tolist(), strict=True)], pa.binary())],
-                ["anchor", "doc", "first", "last", "text"])
+                [pa.array(np.where(settled, _place(doc[rows], first[rows]), anchor[rows]).view(np.int64)), pa.array(hashes[rows].view(np.int64)),
+                 pa.array(doc[rows]), pa.array(first[rows]), pa.array(np.concatenate([last[rest], last[done[ends]]])), pa.array(settled)],
+                ["anchor", "hash", "doc", "first", "last", "settled"])
+    return work
+
 
-    return (rows.mapInArrow(send, "anchor long, doc long, first long, last long, text binary")
-            .repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(_merge, "doc long, first long, last long"))
+def _compare_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by anchor, hash and document: stretches that an earlier document has.
+
+    Those of the first document of each hash are passed on as ``open`` if the anchor also has other hashes.
+    """
+    names = ["anchor", "hash", "doc", "first", "last"]
+    held = np.zeros((0, 5), np.int64)  # the first document's stretches of the last hash, not yet decided on
+    joined = False  # whether the hash before had the same anchor
+
+    def rows(table: np.ndarray, open_: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*[pa.array(table[:, k]) for k in (2, 3, 4)], pa.array(open_)], ["doc", "first", "last", "open"])
+
+    for batch in batches:
+        settled = batch.column("settled").to_numpy(zero_copy_only=False)
+        table = np.column_stack([batch.column(n).to_numpy() for n in names])
+        done, table = table[settled], np.concatenate([held, table[~settled]])
+        if not len(table):
+            yield rows(done, np.zeros(len(done), bool))
+            continue
+        opens = np.ones(len(table), bool)
+        opens[1:] = (table[1:, :2] != table[:-1, :2]).any(1)
+        heads = table[opens]
+        group = np.cumsum(opens) - 1
+        again = table[:, 2] > heads[group, 2]
+        same = np.append(joined, heads[1:, 0] == heads[:-1, 0])
+        last = group == len(heads) - 1
+        several = table[~again & ~last & (same | np.append(same[1:], False))[group]]
+        held, joined = table[~again & last], bool(same[-1])
+        done = np.concatenate([done, table[again]])
+        yield rows(np.concatenate([done, several]), np.arange(len(done) + len(several)) >= len(done))
+    if joined:
+        yield rows(held, np.ones(len(held), bool))
+
+
+def _open_texts(wanted: Broadcast):
+    """The text of stretches that have to be compared byte by byte."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in slices(batches, limit=SLICE):
+            anchor, owner, at, count = stretches(texts)
+            doc, first = batch.column("doc").to_numpy()[owner], at - texts.bounds[owner]
+            kept = np.flatnonzero(_in_table(wanted.value, _place(doc, first)))
+            data, end = texts.data.tobytes(), at + count + LENGTH - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor[kept].view(np.int64)), pa.array(doc[kept]), pa.array(first[kept]),
+                 pa.array([data[a:b] for a, b in zip(at[kept].tolist(), end[kept].tolist(), strict=True)], pa.binary())],
+                ["anchor", "doc", "first", "text"])
+    return work
+
+
+def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Parts of documents (``doc``, ``first`` and ``last`` byte, last excluded) that a smaller id also holds.
+
+    ``key`` is an integer column; rows without an id are neither searched nor compared.
+    """
+    rows = docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    shared = _table(rows.mapInArrow(_anchor_values, "part int, anchors binary"), "shared-anchors")
+    whole = stored(rows.mapInArrow(_stretch_hashes(shared), "anchor long, hash long, doc long, first long, last long, settled boolean")
+                   .repartition("anchor").sortWithinPartitions("anchor", "hash", "doc")
+                   .mapInArrow(_compare_whole, "doc long, first long, last long, open boolean"), "equal-stretches")
+    wanted = _table(whole.filter("open").select("doc", "first").mapInArrow(_place_values, "part int, anchors binary"), "open-stretches")
+    merged = (rows.mapInArrow(_open_texts(wanted), "anchor long, doc long, first long, text binary")
+              .repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(_merge, "doc long, first long, last long"))
+    return whole.filter("not open").select("doc", "first", "last").union(merged)
 
 
 def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", details: bool = True) -> DataFrame:
     """One row per document: ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``; with ``details`` also ``kept``.
 
     Every byte covered by LENGTH bytes that also stand in a document of smaller id goes.
-    Null counts as empty text.  Repeated rows with one id give repeated rows.  ``kept``
-    is binary, because a cut may fall within a character.
+    Null counts as empty text.  Repeated rows with one id give repeated rows; an empty table
+    gives an empty result.  ``kept`` is binary, because a cut may fall within a character.
     """
     parts = stored(repeated_bytes(docs, key, text), "repeated-bytes").groupBy("doc").agg(
         F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
