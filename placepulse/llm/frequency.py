@@ -19,6 +19,16 @@ PARTS = 256
 FINE_BITS = 34
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Sorted values as differences, byte plane by byte plane: the upper ones are nearly all zero and compress well."""
+    return np.diff(values, prepend=values.dtype.type(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(blob: pa.Buffer) -> np.ndarray:
+    planes = np.frombuffer(blob, np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def by_part(hashes: np.ndarray) -> pa.RecordBatch:
     """Hashes to count, one for each document that holds it, as a row for each part."""
     hashes = np.sort(hashes)
@@ -26,7 +36,7 @@ def by_part(hashes: np.ndarray) -> pa.RecordBatch:
     values = ((hashes >> np.uint64(64 - FINE_BITS)) & np.uint64((1 << (FINE_BITS - 8)) - 1)).astype(np.uint32)
     return pa.RecordBatch.from_arrays(
         [pa.array(np.arange(PARTS, dtype=np.int32)),
-         pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary())],
+         pa.array([_packed(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.binary())],
         ["part", "hashes"])
 
 
@@ -45,7 +55,7 @@ def _bitmaps(bits: int):
                     if part is not None:
                         yield row(part, seen)
                     part, seen = own, np.zeros(1 << (FINE_BITS - 8), np.uint8)
-                values = np.frombuffer(blob.as_buffer(), np.uint32)
+                values = _unpacked(blob.as_buffer())
                 if len(values):
                     first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
                     values, counts = values[first], np.diff(np.append(first, len(values)))

@@ -294,9 +294,12 @@ def _to_pivots(rule: Similar, pivots: Broadcast):
     return work
 
 
-def _thin_out(rows: DataFrame, compared: DataFrame, rule: Similar) -> tuple[DataFrame, DataFrame | None]:
-    """Members of regions that are still to be compared, and the links (``a``, ``b``) found on the way."""
-    spark, links, before = rows.sparkSession, None, None
+def _thin_out(texts: DataFrame, compared: DataFrame, rule: Similar) -> tuple[DataFrame, DataFrame | None]:
+    """Members of regions that are still to be compared, and the links (``a``, ``b``) found on the way.
+
+    ``texts`` holds ``region``, ``id`` and ``text`` of all members.
+    """
+    spark, links, before = texts.sparkSession, None, None
     while True:
         drawn = [F.min(F.struct(F.xxhash64("_rep", F.lit(k)), "_rep"))["_rep"] for k in range(PIVOTS)]
         large = compared.groupBy("region").agg(F.count("*").alias("n"), F.array_distinct(F.array(*drawn)).alias("pivots")).filter(
@@ -307,11 +310,12 @@ def _thin_out(rows: DataFrame, compared: DataFrame, rule: Similar) -> tuple[Data
         before = size
         chosen = spark.createDataFrame([(r.region, i) for r in large for i in r.pivots], "region long, _pivot long")
         sets: dict[int, list] = {}
-        for r in rows.join(F.broadcast(chosen), rows.id == F.col("_pivot")).select("region", "id", "text").mapInArrow(
+        for r in texts.join(F.broadcast(chosen.withColumnRenamed("_pivot", "id")), ["region", "id"]).select("region", "id", "text").mapInArrow(
                 _sets(rule), "region long, id long, shingles binary").collect():
             sets.setdefault(r.region, []).append((r.id, np.frombuffer(r.shingles, np.uint64)))
-        regions = F.broadcast(chosen.select("region").distinct())
-        members = rows.join(compared.join(regions, "region").hint("shuffle_hash"), rows.id == F.col("_rep")).select("region", "id", "text")
+        members = texts.join(F.broadcast(chosen.select("region").distinct()), "region")
+        if links is not None:
+            members = members.join(compared.select(F.col("_rep").alias("id")), "id", "left_semi").select("region", "id", "text")
         table = stored(members.mapInArrow(_to_pivots(rule, spark.sparkContext.broadcast(sets)),
                                           "region long, id long, pivots array<long>, far array<double>, near array<boolean>"), "pivot-distances")
         each = table.select("region", "id", F.explode(F.arrays_zip("pivots", "far", "near")).alias("_p")).select("region", "id", "_p.*")
@@ -346,8 +350,12 @@ def similar_groups(docs: DataFrame, rule: Similar = Similar(), key: str = "doc_i
     # Regions hold one document of each class; a region of one class needs no comparison.
     members = near.join(classes, near.node == classes["_rep"]).select(F.col("root").alias("region"), "_rep")
     several = members.groupBy("region").agg(F.count("*").alias("_n")).filter("_n > 1").select("region")
-    compared, links = _thin_out(rows, stored(members.join(several, "region"), "regions"), rule)
-    found = (rows.join(compared.hint("shuffle_hash"), rows.id == F.col("_rep")).select("region", "id", "text").mapInArrow(_sets(rule), "region long, id long, shingles binary")
+    members = stored(members.join(several, "region"), "regions")
+    # All later steps read the texts of members only.  Of rows with one id, any may stand for it.
+    texts = stored(rows.join(members.hint("shuffle_hash"), rows.id == F.col("_rep")).select("region", "id", "text"), "region-texts")
+    compared, links = _thin_out(texts, members, rule)
+    rest = texts if links is None else texts.join(compared.select(F.col("_rep").alias("id")), "id", "left_semi").select("region", "id", "text")
+    found = (rest.mapInArrow(_sets(rule), "region long, id long, shingles binary")
              .repartition("region").sortWithinPartitions("region", "id")
              .mapInArrow(_exact_links(rule), "_rep long, _least long")).groupBy("_rep").agg(F.min("_least").alias("_least"))
     if links is not None:

@@ -102,9 +102,8 @@ def test_a_large_group_of_near_copies_is_not_left_to_one_task(spark):
     rng = random.Random(5)
     base = prose(6, 300)
     docs = documents(spark, [edited(base, rng, 2) for _ in range(1500)] + [prose(7, 300), edited(prose(7, 300), rng, 1)])
-    rows = docs.select(docs.doc_id.alias("id"), "text")
-    compared = rows.selectExpr("if(id < 1500, 0L, 1500L) region", "id _rep")
-    left, links = jaccard_join._thin_out(rows, compared, Similar())
+    texts = docs.selectExpr("if(doc_id < 1500, 0L, 1500L) region", "doc_id id", "text")
+    left, links = jaccard_join._thin_out(texts, texts.selectExpr("region", "id _rep"), Similar())
     assert sorted(r["_rep"] for r in left.collect()) == [1500, 1501]
     assert {r.root for r in components(links).collect()} == {0}
 
