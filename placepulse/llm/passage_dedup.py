@@ -30,7 +30,7 @@ STRETCH = 256  # passages in a stretch at most
 SHARD = 40_000  # stretches in a shard
 GROUPS = 256
 FINE_BITS, FILTER_BITS = 34, 28
-SLICE = 8 << 20
+SLICE = 8 << 20  # where equal stretches of a slice are brought together; smaller slices are faster otherwise
 
 
 def _sliding(values: np.ndarray, width: int, join) -> np.ndarray:
@@ -88,7 +88,7 @@ def _by_part(values: np.ndarray) -> pa.RecordBatch:
 
 def _anchor_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The anchors of each slice, twice if in two documents."""
-    for _, texts in slices(batches, limit=SLICE):
+    for _, texts in slices(batches):
         anchors, owner, _, _ = stretches(texts)
         order = np.lexsort((owner, anchors))
         anchors, owner = anchors[order], owner[order]
@@ -364,7 +364,7 @@ def _compare_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _open_texts(wanted: Broadcast):
     """The text of stretches that have to be compared byte by byte."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches, limit=SLICE):
+        for batch, texts in slices(batches):
             anchor, owner, at, count = stretches(texts)
             doc, first = batch.column("doc").to_numpy()[owner], at - texts.bounds[owner]
             kept = np.flatnonzero(_in_table(wanted.value, _place(doc, first)))

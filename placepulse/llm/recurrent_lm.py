@@ -28,7 +28,8 @@ from placepulse.llm.bytearrays import slices
 from placepulse.session import stored
 
 END = b""  # ends every document; no word is empty
-OWN, CLASSES, ENDINGS = 2048, 64, 32
+OWN, CLASSES, ENDINGS = 2048, 64, 32  # words with a vector, and more for each doubling beyond OWN_BITS
+OWN_BITS, LANES = 24, 128
 LEXICON, LONGEST = 1 << 18, 64
 UNITS, WINDOW = 16, 32
 LARGEST = 4.0
@@ -118,7 +119,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
             break
     frequent = counts.filter((F.col("n") >= least) & (F.length("word") <= LONGEST)).toArrow()
     rows = sorted(zip(frequent["n"].to_pylist(), frequent["word"].to_pylist(), strict=True), key=lambda r: (-r[0], r[1]))
-    own = min(OWN, len(rows))
+    own = min(OWN * max(1, int(total or 0).bit_length() - OWN_BITS), len(rows))
     head = np.array([n for n, _ in rows[:own]], np.float64)
     places = np.searchsorted(head.cumsum(), head.sum() * np.arange(1, CLASSES) / CLASSES) + 1
     edges = np.unique(np.concatenate([[0], places, [own]])) if own else np.array([0])
@@ -358,7 +359,7 @@ def train(docs: DataFrame, vocab: Vocabulary, key: str, text: str, rounds: int =
                         data, bounds = texts.data.tobytes(), texts.bounds.tolist()
                         found = [_symbols(vocab, data[a:b])[0] for a, b in zip(bounds, bounds[1:], strict=False)]
                         ids = np.concatenate(found)
-                        read(learner.network, vocab, vocab.symbols[ids], np.array([len(f) for f in found]), 32, learner)
+                        read(learner.network, vocab, vocab.symbols[ids], np.array([len(f) for f in found]), LANES, learner)
                         n += len(ids)
             if part is not None:
                 yield _pieces(part, n, learner.network.weights)
@@ -440,7 +441,7 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     known = docs.filter(~held_out())
     counts = stored(count_words(known), "word-counts")
     vocab = vocabulary(counts)
-    network = train(known, vocab, "doc_id", "text")
+    network = train(known, vocab, "doc_id", "text", rounds=1)
     return score(docs, counts, vocab, network).select(
         "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(vocab.total).cast("long").alias("train_tokens"),
         "base_score", "score")
