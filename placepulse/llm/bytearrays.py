@@ -90,7 +90,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     prime, found = np.uint64(_PRIME), (ends - starts).astype(np.uint64) << np.uint64(62)
     sums = np.zeros(len(data) + 1, np.uint64)
     for k, (up, down) in enumerate(_power_tables(len(data) + 1)):
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)] % prime, out=sums[1:])
+        values = data.astype(np.uint64)  # changed in place: these arrays are eight times the text
+        values += np.uint64(1)
+        values *= up[:len(data)]
+        values %= prime
+        np.cumsum(values, out=sums[1:])
+        del values
         found |= (sums[ends] - sums[starts]) % prime * down[starts] % prime << np.uint64(31 * k)
     return mix(found)
 
