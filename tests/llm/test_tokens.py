@@ -1,10 +1,12 @@
 import hashlib
 
+import pyarrow as pa
 import pytest
 from corpus import ODD_TEXTS, documents, prose
 from pyspark.sql import functions as F
 
 from placepulse.llm import bpe_encoding, token_counts, tokenizers
+from placepulse.llm.bytearrays import slices
 
 
 @pytest.fixture(scope="module")
@@ -17,24 +19,32 @@ def byte_tokenizer():
     return tokenizers.definition(f"{tokenizers.folder()}/byte_bpe_50k.json")
 
 
-@pytest.mark.parametrize("bits", [1, 4, 9])
-def test_chunked_encoding_equals_the_whole_text(word_tokenizer, bits):
-    import pyarrow as pa
+def as_chunks(texts, bits=bpe_encoding.CHUNK_BITS, limit=1 << 20):
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    return [bpe_encoding.chunked(part, bits) for _, part in slices([batch], limit=limit)]
 
-    from placepulse.llm.bytearrays import slices
 
+@pytest.mark.parametrize("bits", [1, 4, 9])
+def test_chunked_encoding_equals_the_whole_text(word_tokenizer, bits):
     texts = [*ODD_TEXTS, "".join(t or "" for t in ODD_TEXTS), prose(1), prose(1) + " end"]
-    encoder, whole = bpe_encoding.Encoder(word_tokenizer, bits), tokenizers.load(word_tokenizer)
-    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-    for _, part in slices([batch], limit=500):
-        places = bpe_encoding.cuts(part.data, bits)
-        for a, b in zip(part.bounds, part.bounds[1:], strict=False):
-            text = part.data[a:b].tobytes()
-            ends = [int(p - a) for p in places if a < p <= b]
-            n, ids, decoded = encoder.encode(text, ends)
-            expected = whole.encode(text.decode(), add_special_tokens=False).ids
-            assert (n, ids) == (len(expected), " ".join(map(str, expected))), text[:60]
-            assert decoded == whole.decode(expected, skip_special_tokens=False)
+    encoder, whole = bpe_encoding.Encoder(word_tokenizer), tokenizers.load(word_tokenizer)
+    found = [row for part in as_chunks(texts, bits, limit=500) for row in encoder.encode(part)]
+    for text, (n, ids, decoded) in zip(texts, found, strict=True):
+        expected = whole.encode(text or "", add_special_tokens=False).ids
+        assert (n, ids) == (len(expected), " ".join(map(str, expected))), text[:60]
+        assert decoded == whole.decode(expected, skip_special_tokens=False)
+
+
+def test_shared_passages_are_encoded_once(word_tokenizer):
+    passage = " ".join(f"word{i}" for i in range(5000))
+    encoder, asked = bpe_encoding.Encoder(word_tokenizer), []
+    learn = encoder.words.learn
+    encoder.words.learn = lambda words: learn(asked.extend(words := list(words)) or words)
+    list(encoder.encode(as_chunks(["One opening. " + passage])[0]))
+    assert len(asked) >= 5000
+    asked.clear()
+    list(encoder.encode(as_chunks(["Another, longer opening. " + passage + " and an end"])[0]))
+    assert len(asked) < 500  # the first and last chunk, and a word at each cut
 
 
 def test_encoding_digests(spark, word_tokenizer):
