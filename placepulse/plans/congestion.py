@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from placepulse import schemas
 from placepulse.operators import congestion as cg
 from placepulse.operators import geofence as gf
-from placepulse.operators import nearby, weekly
+from placepulse.operators import forecast, nearby, reviewers, weekly
 from placepulse.operators.sampling import backfill_coordinates
 from placepulse.operators.trust import trust_scores
 from placepulse.operators.weather import latest_values
@@ -144,6 +144,29 @@ def quieter_alternatives(spark: SparkSession, root: str) -> DataFrame:
     return nearby.quieter_alternatives(summary, locations)
 
 
+def nearby_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    return reviewers.nearby_reviewers(inputs.reports(spark, root), inputs.locations(spark, root), inputs.users(spark, root))
+
+
+def run_forecast(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
+    """Store the forecast of the week after the last reports as ``congestion_forecast``.
+
+    Returns forecasts for the last week itself, learned from the weeks before, beside the actual levels.
+    """
+    locations = inputs.locations(spark, source_root)
+    levels = stored(forecast.daily_levels(inputs.reports(spark, source_root), locations), "daily-levels")
+    last = levels.agg(F.trunc(F.max("report_date"), "week")).first()[0]
+    week = forecast.week_of(locations, F.date_add(F.lit(last).cast("date"), 7))
+    write_table(forecast.predict(levels, week), target_root, "congestion_forecast")
+    latest = levels.filter(F.col("report_date") >= F.lit(last)).select(
+        "location_id", "report_date", "hour", F.col("n").alias("report_count"), (F.col("total") / F.col("n")).alias("actual_level"))
+    return forecast.predict(levels.filter(F.col("report_date") < F.lit(last)), latest)
+
+
+def congestion_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return run_forecast(spark, root, scratch_dir(spark, "congestion_forecast"))
+
+
 def run_congestion_analysis(spark: SparkSession, source_root: str, target_root: str,
                             seed: int = 42) -> DataFrame:
     """The whole spatial analysis, writing every table under ``target_root``.
