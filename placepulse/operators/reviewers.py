@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placepulse.operators.geofence import with_place_distance
+from placepulse.session import stored
 
 REVIEWERS = 9
 HOUR = 3_600_000_000  # microseconds
@@ -77,8 +78,8 @@ def nearby_reviewers(reports: DataFrame, locations: DataFrame, users: DataFrame,
     made = with_place_distance(reports.select("report_id", "reporter_id", "location_id", "reported_at", "report_geom"), locations)
     # Days and hours as stored, so that the time zone of the session does not matter.
     slot = F.unix_date(F.col("reported_at").cast("date")) * 24 + F.hour("reported_at")
-    made = (made.filter("inside").select("location_id", slot.alias("slot"), "reported_at", "report_id", "reporter_id").distinct()
-            .join(accounts, "reporter_id", "left"))
+    made = stored(made.filter("inside").select("location_id", slot.alias("slot"), "reported_at", "report_id", "reporter_id").distinct()
+                  .join(accounts, "reporter_id", "left"), "reports-inside")
     last = made.filter("known").groupBy("location_id", "slot", "reporter_id", "known").agg(F.max("reported_at").alias("reported_at"))
     order = Window.partitionBy("location_id", "slot").orderBy(F.desc("reported_at"), "reporter_id")
     carried = (last.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= most + 1).drop("n")
