@@ -60,3 +60,19 @@ def runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
                 held = []
     if held:
         yield pa.Table.from_batches(held)
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Batches sorted by an integer ``column``, cut anew so that no table ends within a run of equal values."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch.column(column).to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)

@@ -8,12 +8,14 @@ joined on their own, recursively.
 Pivots tell nothing about documents that share no words with them: all lie at distance
 one.  The first division is therefore made by rare shingles.  Two similar sets differ in so
 few shingles that the rarest ones of each, a little more than the sets may differ in, have
-one in common.  Documents that share such a shingle, directly or through others, form one
-region.  Passages that many documents quote are common, so they seldom join regions.
+one in common.  In a large corpus most documents share a rare shingle with some other, so
+two of them only meet if the parities of their sets, a short summary, also leave room for
+similarity.  Documents that meet, directly or through others, form one region.
 
 A large region is thinned out before it goes to one task.  All its documents are compared
 with a few pivots, wherever they are.  Those similar to a pivot are linked to it; and when all
-that can be similar to a document are linked to the same pivot, it needs no other comparison.
+that can be similar to a document are linked to the same pivot, it needs no other comparison.  What
+is then still too large for one task is cut into blocks, and every two blocks are joined.
 """
 
 from __future__ import annotations
@@ -24,16 +26,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placepulse.llm import documents, frequency
 from placepulse.llm.bytearrays import Texts, lower, mix, repeats, shingles, slices, span_hashes, words
-from placepulse.llm.components import components, runs
+from placepulse.llm.components import components, runs, whole_runs
 from placepulse.session import stored
 
 FILTER_BITS = 27
 LARGE, PIVOTS = 1000, 8
+PARITIES = 1024
+BLOCK_BYTES = 8 << 20  # of text
 
 
 @dataclass(frozen=True)
@@ -84,6 +88,17 @@ def signatures(values: np.ndarray, counts: np.ndarray, common: np.ndarray, rule:
     return values[order[used]], np.bincount(owner[used], minlength=len(counts))
 
 
+def parities(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A row of PARITIES bits for each set: is the number of its shingles that fall on a bit odd?
+
+    Two sets differ in at least as many shingles as bits.
+    """
+    owner, place = np.repeat(np.arange(len(counts)), counts), mix(values + np.uint64(23)) % np.uint64(PARITIES)
+    bits = np.zeros((len(counts), PARITIES // 8), np.uint8)
+    np.bitwise_xor.at(bits, (owner, (place >> np.uint64(3)).astype(np.int64)), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+    return bits
+
+
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()),
                                     pa.array(values.view(np.int64)))
@@ -98,7 +113,7 @@ def _shingle_hashes(rule: Similar):
 
 
 def _sketch(rule: Similar, maps: Broadcast):
-    """Per document: the size and digest of its shingle set, and its signatures."""
+    """Per document: the size, digest and parities of its shingle set, and its signatures."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
             values, counts = shingle_sets(texts, rule.size)
@@ -110,59 +125,47 @@ def _sketch(rule: Similar, maps: Broadcast):
                 digests.append(pa.array(sums.view(np.int64)))
             signs = signatures(values, counts, frequency.levels(maps.value, values), rule)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts, pa.int64()), *digests, _lists(*signs)],
-                ["id", "n_shingles", "digest_a", "digest_b", "signatures"])
+                [batch.column("id"), pa.array(counts, pa.int64()), *digests, _lists(*signs),
+                 pa.array([row.tobytes() for row in parities(values, counts)], pa.binary())],
+                ["id", "n_shingles", "digest_a", "digest_b", "signatures", "parities"])
     return work
 
 
-def _pairs(signature: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(a), pa.array(b)], ["signature", "a", "b"])
-
-
-def _parts(batches: Iterator[pa.RecordBatch], lists: str, most: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows whose ``lists`` hold about ``most`` values, or one row."""
-    for batch in batches:
-        ends, a = np.cumsum(batch.column(lists).value_lengths().to_numpy()), 0
-        while a < len(ends):
-            b = max(a + 1, int(np.searchsorted(ends, most + (ends[a - 1] if a else 0), side="right")))
-            yield batch.slice(a, b - a)
-            a = b
-
-
-def _local_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row of each signature of a few documents; the others with it are linked to that row here."""
-    for batch in _parts(batches, "signatures", 500_000):
-        lists = batch.column("signatures")
-        values = lists.flatten().to_numpy().view(np.uint64)
-        ids = np.repeat(batch.column("id").to_numpy(), lists.value_lengths().to_numpy())
-        order = np.lexsort((ids, values))
-        values, ids = values[order], ids[order]
-        opens = np.ones(len(values), bool)
-        opens[1:] = values[1:] != values[:-1]
-        first = ids[np.flatnonzero(opens)[np.cumsum(opens) - 1]] if len(ids) else ids
-        links = np.unique(np.stack([ids, first], 1)[~opens & (ids != first)], axis=0)
-        # Links travel under a signature of their own, hashed from their two ends.
-        own = mix(mix(links[:, 0].astype(np.uint64)) ^ links[:, 1].astype(np.uint64))
-        yield _pairs(np.concatenate([values[opens], own]), np.concatenate([ids[opens], links[:, 0]]),
-                     np.concatenate([ids[opens], links[:, 1]]))
-
-
-def _shared_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by signature: links of each document to the first with its signature."""
-    held = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        key, a, b = (batch.column(c).to_numpy() for c in ("signature", "a", "b"))
-        opens = np.ones(len(key), bool)
-        opens[1:] = key[1:] != key[:-1]
-        first = a[np.flatnonzero(opens)[np.cumsum(opens) - 1]]
-        if held is not None and held[0] == key[0]:
-            first[key == key[0]] = held[1]
-        held = key[-1], first[-1]
-        links = np.concatenate([np.stack([a, b], 1)[a != b], np.stack([a, first], 1)[a != first]])
-        links = np.unique(links, axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+def _may_be_similar(rule: Similar, sizes: np.ndarray, bits: np.ndarray, a, b) -> np.ndarray:
+    """False where sizes or parities of the sets ``a`` and ``b`` rule out that they are similar."""
+    both, apart = sizes[a] + sizes[b], np.bitwise_count(bits[a] ^ bits[b]).sum(-1, dtype=np.int64)
+    return ((rule.of * np.minimum(sizes[a], sizes[b]) >= rule.least * np.maximum(sizes[a], sizes[b]))
+            & (apart * (rule.of + rule.least) <= both * (rule.of - rule.least)))
+
+
+def _close_links(rule: Similar):
+    """From rows sorted by signature: links that connect all documents with one signature that may be similar."""
+    few = 4
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_runs(batches, "signature"):
+            key, ids, sizes = (table.column(c).to_numpy() for c in ("signature", "id", "n_shingles"))
+            bits = np.frombuffer(b"".join(table.column("parities").to_pylist()), np.uint64).reshape(len(key), -1)
+            first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            count = np.diff(np.append(first, len(key)))
+            small, links = np.repeat(count <= few, count), []
+            for k in range(1, few):
+                a = np.flatnonzero((key[k:] == key[:-k]) & small[k:])
+                a = a[_may_be_similar(rule, sizes, bits, a, a + k)]
+                links.append(np.stack([ids[a], ids[a + k]], 1))
+            for start, n in zip(first[count > few], count[count > few], strict=True):
+                rest = np.arange(start, start + n)
+                while len(rest):
+                    stack, rest = [rest[0]], rest[1:]
+                    while stack and len(rest):
+                        one = stack.pop()
+                        near = _may_be_similar(rule, sizes, bits, one, rest)
+                        links.append(np.stack([np.full(near.sum(), ids[one]), ids[rest[near]]], 1))
+                        stack += rest[near].tolist()
+                        rest = rest[~near]
+            found = np.unique(np.concatenate(links), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+    return work
 
 
 class Region:
@@ -329,6 +332,30 @@ def _thin_out(texts: DataFrame, compared: DataFrame, rule: Similar) -> tuple[Dat
         compared = stored(compared.join(done, "_rep", "left_anti").select("region", "_rep"), "regions")
 
 
+def _meetings(sketches: DataFrame, rule: Similar) -> DataFrame:
+    """Links (``a``, ``b``) that connect all documents which share a signature and may be similar."""
+    shared = (sketches.select("id", F.explode("signatures").alias("signature"))
+              .withColumn("_n", F.count("*").over(Window.partitionBy("signature"))).filter("_n > 1").drop("_n"))
+    return (shared.join(sketches.select("id", "n_shingles", "parities"), "id")
+            .select("signature", "id", "n_shingles", "parities")
+            .repartition("signature").sortWithinPartitions("signature").mapInArrow(_close_links(rule), "a long, b long"))
+
+
+def _in_blocks(texts: DataFrame, sets: DataFrame) -> tuple[DataFrame, bool]:
+    """Shingle sets by the region they are joined in, and whether a region was cut.
+
+    A region with more than BLOCK_BYTES of text becomes one region for every two of its blocks.
+    """
+    blocks = F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).cast("int")
+    large = stored(texts.groupBy("region").agg(blocks.alias("_blocks")).filter("_blocks > 1"), "large-regions")
+    if large.isEmpty():
+        return sets, False
+    pairs = F.expr("transform(sequence(0, _blocks - 1), k -> xxhash64(region, least(k, _own), greatest(k, _own)))")
+    cut = (sets.join(F.broadcast(large), "region").withColumn("_own", F.expr("cast(pmod(xxhash64(id), _blocks) as int)"))
+           .select(F.explode(pairs).alias("region"), "id", "shingles"))
+    return sets.join(F.broadcast(large), "region", "left_anti").unionByName(cut), True
+
+
 def similar_groups(docs: DataFrame, rule: Similar = Similar(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``id``, ``n_shingles`` and ``group``, the smallest id reachable by links.
 
@@ -340,26 +367,25 @@ def similar_groups(docs: DataFrame, rule: Similar = Similar(), key: str = "doc_i
     counted = rows.select("text").mapInArrow(_shingle_hashes(rule), "part int, hashes binary")
     maps = docs.sparkSession.sparkContext.broadcast(frequency.bitmaps(counted, FILTER_BITS))  # of one size for any corpus
     sketches = stored(rows.mapInArrow(
-        _sketch(rule, maps), "id long, n_shingles long, digest_a long, digest_b long, signatures array<long>"), "shingle-sketches")
+        _sketch(rule, maps), "id long, n_shingles long, digest_a long, digest_b long, signatures array<long>, parities binary"), "shingle-sketches")
     digest = ["n_shingles", "digest_a", "digest_b"]
     known = sketches.filter("n_shingles > 0 and id is not null")
     classes = known.groupBy(*digest).agg(F.min("id").alias("_rep"))
-    links = (known.select("id", "signatures").mapInArrow(_local_links, "signature long, a long, b long")
-             .repartition("signature").sortWithinPartitions("signature", "a").mapInArrow(_shared_links, "a long, b long"))
-    near = components(links)
-    # Regions hold one document of each class; a region of one class needs no comparison.
-    members = near.join(classes, near.node == classes["_rep"]).select(F.col("root").alias("region"), "_rep")
-    several = members.groupBy("region").agg(F.count("*").alias("_n")).filter("_n > 1").select("region")
-    members = stored(members.join(several, "region"), "regions")
+    # Regions hold one document of each class; a class that meets no other needs no comparison.
+    members = stored(components(_meetings(known.join(classes, known.id == classes["_rep"], "left_semi"), rule)).select(
+        F.col("root").alias("region"), F.col("node").alias("_rep")), "regions")
     # All later steps read the texts of members only.  Of rows with one id, any may stand for it.
     texts = stored(rows.join(members.hint("shuffle_hash"), rows.id == F.col("_rep")).select("region", "id", "text"), "region-texts")
     compared, links = _thin_out(texts, members, rule)
     rest = texts if links is None else texts.join(compared.select(F.col("_rep").alias("id")), "id", "left_semi").select("region", "id", "text")
-    found = (rest.mapInArrow(_sets(rule), "region long, id long, shingles binary")
-             .repartition("region").sortWithinPartitions("region", "id")
-             .mapInArrow(_exact_links(rule), "_rep long, _least long")).groupBy("_rep").agg(F.min("_least").alias("_least"))
-    if links is not None:
-        found = components(links.union(found)).select(F.col("node").alias("_rep"), F.col("root").alias("_least"))
+    sets, cut = _in_blocks(rest, rest.mapInArrow(_sets(rule), "region long, id long, shingles binary"))
+    found = (sets.repartition("region").sortWithinPartitions("region", "id")
+             .mapInArrow(_exact_links(rule), "_rep long, _least long"))
+    if links is None and not cut:
+        found = found.groupBy("_rep").agg(F.min("_least").alias("_least"))
+    else:
+        found = found.toDF("a", "b")
+        found = components(found if links is None else links.union(found)).select(F.col("node").alias("_rep"), F.col("root").alias("_least"))
     group = F.when(F.col("n_shingles") > 0, F.coalesce("_least", "_rep", "id")).otherwise(F.col("id"))
     return sketches.select("id", *digest).join(classes, digest, "left").join(found, "_rep", "left").select(
         "id", "n_shingles", group.alias("group"))

@@ -108,6 +108,29 @@ def test_a_large_group_of_near_copies_is_not_left_to_one_task(spark):
     assert {r.root for r in components(links).collect()} == {0}
 
 
+def test_documents_that_share_only_rare_shingles_stay_apart(spark, monkeypatch):
+    # A chain: each document quotes a rare line of the one before, and none is similar to another.
+    lines = [prose(1000 + k, 8, 1 << 40) for k in range(300)]
+    texts = [f"{lines[k - 1]} {prose(k, 80, 1 << 40)} {lines[k]}" for k in range(1, 300)]
+    regions = []
+    thin_out = jaccard_join._thin_out
+    monkeypatch.setattr(jaccard_join, "_thin_out", lambda t, c, r: regions.append(c.count()) or thin_out(t, c, r))
+    rows = jaccard_join.similar_groups(documents(spark, [*texts, texts[9] + " end"])).collect()
+    assert regions == [2]
+    assert {r.id: r.group for r in rows if r.group != r.id} == {299: 9}
+
+
+def test_blocks_of_a_large_region_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", 4000)
+    rng = random.Random(11)
+    base = prose(12, 100)
+    texts = [edited(base, rng, rng.randint(1, 9)) for _ in range(60)]
+    expected = groups([shingle_set(t, 3) for t in texts], 80)
+    assert 1 < len(set(expected)) < 60
+    rows = jaccard_join.similar_groups(documents(spark, texts), Similar(3, 80)).collect()
+    assert [r.group for r in sorted(rows)] == expected
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (300, 299), (299, 301)]
     frame = spark.createDataFrame(edges, "a long, b long")
