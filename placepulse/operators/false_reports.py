@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placepulse.functions.levels import level_code
-from placepulse.operators.trust import AGREE, DISAGREE
+from placepulse.operators.trust import AGREE, DISAGREE, once_each
 from placepulse.session import stored
 
 FOLDS = 20
@@ -47,8 +47,8 @@ def false_probabilities(reports: DataFrame, votes: DataFrame) -> DataFrame:
     judged = stored(reports.filter(level.isNotNull())
                     .select("report_id", "reporter_id", (level != true).alias("false")).distinct()
                     .withColumn("fold", F.pmod(F.xxhash64("report_id"), F.lit(FOLDS)).cast("int")), "judged-reports")
-    counted = (votes.filter(F.col("vote_type").isin(AGREE, DISAGREE))
-               .select("vote_id", "report_id", "voter_id", (F.col("vote_type") == DISAGREE).alias("disagrees")).distinct())
+    counted = once_each(votes.filter(F.col("vote_type").isin(AGREE, DISAGREE)).select(
+        "vote_id", "report_id", "voter_id", (F.col("vote_type") == DISAGREE).alias("disagrees")), "vote_id")
     cast = stored(counted.join(judged, "report_id").select(
         "report_id", "voter_id", "fold", "disagrees", (F.col("disagrees") == F.col("false")).alias("right")), "judged-votes")
     says = F.when(F.col("disagrees"), 1).otherwise(-1) * _odds(F.col("rate"))

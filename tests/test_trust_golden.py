@@ -1,6 +1,7 @@
 """Trust scores, tallies and sweep correlations on hand-made votes."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import frames
 from placepulse.operators import trust as tr
@@ -126,3 +127,11 @@ def test_scores_do_not_depend_on_partitioning(spark):
     a = sorted(tr.trust_scores(u, r, v).collect())
     b = sorted(tr.trust_scores(u.repartition(3), r.repartition(5), v.repartition(7)).collect())
     assert a == b
+
+
+def test_votes_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(tr, "ROWS_PER_TASK", 500)
+    votes = spark.range(0, 20_000, 1, 1).selectExpr(
+        "id div 2 vote_id", "id div 2 % 7 report_id", "1L voter_id", "'agree' vote_type")
+    tasks = tr.distinct_votes(votes).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 10_000 and max(t["count"] for t in tasks) <= 500
