@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placepulse.operators import audit
+from placepulse.operators.trust import once_each
 from placepulse.session import scratch_dir
 from placepulse.sources.tables import read_table, write_table
 
@@ -21,7 +22,8 @@ def audit_service_data(spark: SparkSession, source_root: str, target_root: str)
     write_table(reduce(DataFrame.unionByName, [audit.offences(tables, name) for name in tables]), target_root, "data_offences")
     found = read_table(spark, target_root, "data_offences").groupBy("table_name", "rule").agg(F.count("*").alias("violations"))
     checked = reduce(DataFrame.unionByName, [
-        t.agg(F.count_distinct(t.columns[0]).alias("checked")).select(F.lit(name).alias("table_name"), "checked")
+        once_each(t.select(t.columns[0]), t.columns[0]).agg(F.count(t.columns[0]).alias("checked")).select(
+            F.lit(name).alias("table_name"), "checked")
         for name, t in tables.items()])
     rules = spark.createDataFrame(audit.rule_names(), "table_name string, rule string")
     return (rules.join(checked, "table_name").join(found, ["table_name", "rule"], "left")
