@@ -3,9 +3,10 @@
 Each job reads its feed incrementally with a declared schema, keeps progress
 in a checkpoint, and after every micro-batch writes what changed into the
 table of the current state.  No watermark is set: rows count however late
-they come, so de-duplication state is kept for the life of the stream.  What
-is written are current values, never differences, so a batch replayed after a
-failure writes the same again and nothing is counted twice.
+they come, so what tells a row that lands again is kept for the life of the
+stream.  For votes that is a table, since their number is beyond the memory of
+the executors.  What is written are current values, never differences, so a
+batch replayed after a failure writes the same again and nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -76,6 +77,22 @@ def congestion_summary_stream(spark: SparkSession, reports_source: str, location
     return _run(writer, checkpoint, available_now, processing_time)
 
 
+def add_votes(ballots: DataFrame, target_root: str) -> DataFrame:
+    """Store new ``ballots`` (vote_id, report_id, agrees); return the tally of each report they are on.
+
+    ``counted_votes`` under ``target_root`` holds every vote once, so a vote that lands again
+    takes its own place there.  Tallies are taken from that table and cover all batches.
+    """
+    s = ballots.sparkSession
+    later = table_exists(s, target_root, "counted_votes")
+    replace_rows(tr.once_each(ballots, "vote_id"), target_root, "counted_votes", "vote_id")
+    votes = read_table(s, target_root, "counted_votes")
+    if later:
+        votes = votes.join(ballots.select("report_id"), "report_id", "left_semi")
+    return votes.groupBy("report_id").agg(F.count_if("agrees").alias("agree_votes"),
+                                          F.count_if(~F.col("agrees")).alias("disagree_votes"))
+
+
 def trust_scores_stream(spark: SparkSession, votes_source: str, reports: DataFrame,
                         users: DataFrame, target_root: str, checkpoint: str,
                         threshold: int = tr.POLICY_THRESHOLD, available_now: bool = True,
@@ -129,30 +146,32 @@ def live_place_status(spark: SparkSession, reports_source: str, votes_source: st
                       keep_s: float = 3600):
     """Maintain each place's latest report and its votes under ``target_root`` from both feeds.
 
-    One stream reads both, so one checkpoint covers them.  It keeps the latest inside report of
-    each place and the tally of each report.  A batch stores those that changed and the status
-    of the places they belong to.  These are whole values, so a replayed batch changes nothing.
+    One stream reads both, so one checkpoint covers them.  The latest inside report of each place,
+    all votes and the tally of each report are kept under ``target_root``: a new folder needs a new
+    checkpoint.  A batch stores those that changed and the status of the places they belong to.
+    These are whole values, so a replayed batch changes nothing.
     """
     filed = read_feed(spark, reports_source, schemas.REPORTS, max_files_per_trigger)
     cast = read_feed(spark, votes_source, schemas.VOTES, max_files_per_trigger)
     inside = gf.with_place_distance(
         filed.select("report_id", "location_id", "reported_at", "reported_congestion", "report_geom"), locations)
-    latest = F.struct("reported_at", "report_id", F.col("reported_congestion").alias("level"))
     places = inside.filter(F.col("inside") & level_code("reported_congestion").isNotNull()).select(
-        F.lit("place").alias("kind"), F.col("report_id").alias("id"), F.col("location_id").alias("target"),
-        latest.alias("report"), F.lit(None).cast("boolean").alias("agrees"))
+        "location_id", "report_id", "reported_at", F.col("reported_congestion").alias("level"))
     ballots = cast.filter(F.col("vote_type").isin(tr.AGREE, tr.DISAGREE)).select(
-        F.lit("votes").alias("kind"), F.col("vote_id").alias("id"), F.col("report_id").alias("target"),
-        F.lit(None).cast(places.schema["report"].dataType).alias("report"), (F.col("vote_type") == tr.AGREE).alias("agrees"))
-    current = (places.unionByName(ballots).dropDuplicates(["kind", "id"]).groupBy("kind", "target")
-               .agg(F.max("report").alias("report"), F.count_if("agrees").alias("agree_votes"),
-                    F.count_if(~F.col("agrees")).alias("disagree_votes")))
+        "vote_id", "report_id", (F.col("vote_type") == tr.AGREE).alias("agrees"))
+    arrived = places.unionByName(ballots, allowMissingColumns=True)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        changed = stored(batch, "changed-places-and-votes")
-        shown = changed.filter("kind = 'place'").select(F.col("target").alias("location_id"), "report.*")
-        tallies = changed.filter("kind = 'votes'").select(F.col("target").alias("report_id"), "agree_votes", "disagree_votes")
+        new = stored(batch, "new-reports-and-votes")
+        filed = new.filter("location_id is not null").select("location_id", "report_id", "reported_at", "level")
+        before = read_table_or_none(s, target_root, "latest_reports")
+        if before is not None:
+            filed = filed.unionByName(before.join(filed, "location_id", "left_semi"))
+        shown = stored(filed.groupBy("location_id").agg(F.max(F.struct("reported_at", "report_id", "level")).alias("_latest"))
+                       .select("location_id", "_latest.*"), "changed-places")
+        tallies = stored(add_votes(new.filter("vote_id is not null").select("vote_id", "report_id", "agrees"), target_root),
+                         "changed-tallies")
         replace_rows(shown, target_root, "latest_reports", "location_id")
         replace_rows(tallies, target_root, "latest_votes", "report_id")
         latest_reports = read_table(s, target_root, "latest_reports")
@@ -163,10 +182,10 @@ def live_place_status(spark: SparkSession, reports_source: str, votes_source: st
         replace_rows(status.select("location_id", "report_id", "reported_at", "level",
                                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("agree_votes", "disagree_votes")]),
                      target_root, "live_place_status", "location_id")
-        for name in ("latest_reports", "latest_votes", "live_place_status"):
+        for name in ("counted_votes", "latest_reports", "latest_votes", "live_place_status"):
             remove_old(s, target_root, name, age_s=keep_s)
 
-    writer = current.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = arrived.writeStream.foreachBatch(write_batch)
     return _run(writer, checkpoint, available_now, processing_time)
 
 
