@@ -100,18 +100,14 @@ def trust_scores_stream(spark: SparkSession, votes_source: str, reports: DataFra
                         max_files_per_trigger: int | None = None, keep_s: float = 3600):
     """Maintain trust scores under ``target_root`` from a vote feed.
 
-    Votes are de-duplicated by vote_id in the state store and tallied per report by a
-    streaming aggregation, which passes on the new tally of each report that got votes.  A
-    batch stores these tallies and the scores of the reports' authors, and no other rows.
-    Both are whole values, not differences, so a replayed batch changes nothing.  All scores
-    are written when the stream starts on new ``users``.
+    A batch stores its votes, the new tally of each report that got votes and the scores of
+    the reports' authors, and no other rows.  These are whole values, not differences, so a
+    replayed batch changes nothing.  All scores are written when the stream starts on new
+    ``users``.  The votes are kept under ``target_root``: a new folder needs a new checkpoint.
     """
     feed = read_feed(spark, votes_source, schemas.VOTES, max_files_per_trigger)
-    counted = feed.dropDuplicates(["vote_id"]).filter(
-        F.col("vote_type").isin(tr.AGREE, tr.DISAGREE))
-    tally = (counted.groupBy("report_id")
-             .agg(F.count_if(F.col("vote_type") == tr.AGREE).alias("agree_count"),
-                  F.count_if(F.col("vote_type") == tr.DISAGREE).alias("disagree_count")))
+    counted = feed.filter(F.col("vote_type").isin(tr.AGREE, tr.DISAGREE)).select(
+        "vote_id", "report_id", (F.col("vote_type") == tr.AGREE).alias("agrees"))
     authors = gf.distinct_reports(reports, "reporter_id")
 
     def scores(s: SparkSession, who: DataFrame) -> DataFrame:
@@ -121,14 +117,14 @@ def trust_scores_stream(spark: SparkSession, votes_source: str, reports: DataFra
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        changed = stored(batch, "changed-tallies")
+        changed = stored(add_votes(batch, target_root).toDF("report_id", "agree_count", "disagree_count"), "changed-tallies")
         replace_rows(changed, target_root, "report_tallies", "report_id")
         if table_exists(s, target_root, "trust_scores"):
             moved = authors.join(changed, "report_id", "left_semi").select(F.col("reporter_id").alias("user_id"))
             replace_rows(scores(s, users.join(moved, "user_id", "left_semi")), target_root, "trust_scores", "user_id")
         else:
             write_table(scores(s, users), target_root, "trust_scores")
-        for name in ("report_tallies", "trust_scores"):
+        for name in ("counted_votes", "report_tallies", "trust_scores"):
             remove_old(s, target_root, name, age_s=keep_s)
 
     before = read_table_or_none(spark, target_root, "trust_scores")
@@ -136,7 +132,7 @@ def trust_scores_stream(spark: SparkSession, votes_source: str, reports: DataFra
         known, now = before.select("user_id"), users.select("user_id")
         if not (known.exceptAll(now).isEmpty() and now.exceptAll(known).isEmpty()):
             write_table(scores(spark, users), target_root, "trust_scores")
-    writer = tally.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = counted.writeStream.foreachBatch(write_batch)
     return _run(writer, checkpoint, available_now, processing_time)
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+import frames
 from conftest import data_root
 from placepulse.operators import congestion as cg
 from placepulse.operators import trust as tr
@@ -140,3 +141,20 @@ def test_replaced_rows(spark, workdir):
     assert len(versions.current(spark, workdir, "t").rows) == 3
     with pytest.raises(ValueError, match="replaced by k"):
         replace_rows(frame((1, "a")), workdir, "t", "v")
+
+
+def test_streams_hold_no_votes_in_memory_and_count_each_once(spark, workdir):
+    frames.reports(spark, [(1, 9, 1, 37.5, 127.0, 1, 12, "LOW", None)]).write.parquet(f"{workdir}/reports")
+    frames.votes(spark, [(1, 1, 5, "agree"), (1, 1, 5, "agree"), (2, 1, 6, "disagree")]).write.parquet(f"{workdir}/votes")
+    places = frames.locations(spark, [(1, "a", 37.5, 127.0, "cafe", 50)])
+    reports, users = spark.read.parquet(f"{workdir}/reports"), frames.users(spark, [(9, 0.5, 50)])
+    scored = jobs.trust_scores_stream(spark, f"{workdir}/votes", reports, users, f"{workdir}/scores", f"{workdir}/c1")
+    shown = jobs.live_place_status(spark, f"{workdir}/reports", f"{workdir}/votes", places, f"{workdir}/places", f"{workdir}/c2")
+    assert not scored.lastProgress["stateOperators"] and not shown.lastProgress["stateOperators"]
+    assert rows(read_table(spark, f"{workdir}/scores", "trust_scores", schema=None)) == [(9, 51)]
+    status = read_table(spark, f"{workdir}/places", "live_place_status").first()
+    assert (status.agree_votes, status.disagree_votes) == (1, 1)
+    # A replayed vote takes its own place; a late one is added to those stored before.
+    late = spark.createDataFrame([(2, 1, False), (3, 1, True)], "vote_id long, report_id long, agrees boolean")
+    for _ in range(2):
+        assert rows(jobs.add_votes(late, f"{workdir}/places")) == [(1, 2, 1)]
