@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import ODD_TEXTS, documents, look_alikes, prose
 
@@ -146,3 +147,11 @@ def test_dropping_similar_documents(spark):
     kept = jaccard_join.drop_similar(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4]
     assert jaccard_join.drop_similar(docs.limit(0)).count() == 0
+
+
+def test_hashes_to_count_travel_in_small_rows():
+    # Made-up words; Spark hands on 10,000 rows at once, so the size of a row sets the memory of a task.
+    texts = [" ".join(f"w{i * 7919 + n}" for n in range(8000)) for i in range(64)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    sizes = [len(h) for rows in jaccard_join._shingle_hashes(jaccard_join.Similar())(iter([batch])) for h in rows["hashes"].to_pylist()]
+    assert 10_000 * sum(sizes) / len(sizes) < 24 << 20
