@@ -35,7 +35,7 @@ UNITS, WINDOW = 16, 32
 LARGEST = 4.0
 FLUSH = 300_000
 PIECES = 64
-SCORE_BYTES = 8 << 20
+READ_BYTES = 8 << 20  # of text dealt to lanes at once: the longest document sets how many lanes it fills
 
 
 def ending(word: bytes) -> int:
@@ -355,7 +355,7 @@ def train(docs: DataFrame, vocab: Vocabulary, key: str, text: str, rounds: int =
                         if part is not None:
                             yield _pieces(part, n, learner.network.weights)
                         learner, part, n = Learner(start.copy(), 0.1 / (1 + turn)), own, 0
-                    for _, texts in slices([batch.filter(pc.equal(batch.column("part"), own))]):
+                    for _, texts in slices([batch.filter(pc.equal(batch.column("part"), own))], limit=READ_BYTES):
                         data, bounds = texts.data.tobytes(), texts.bounds.tolist()
                         found = [_symbols(vocab, data[a:b])[0] for a, b in zip(bounds, bounds[1:], strict=False)]
                         ids = np.concatenate(found)
@@ -389,7 +389,7 @@ def score(docs: DataFrame, counts: DataFrame, vocab: Vocabulary, network: Networ
         known = len(vocab.words)
         base = np.concatenate([vocab.base, np.zeros(ENDINGS)])
         share = np.concatenate([vocab.share, np.zeros(ENDINGS)])
-        for batch, texts in slices(batches, limit=SCORE_BYTES):
+        for batch, texts in slices(batches, limit=READ_BYTES):
             data, bounds = texts.data.tobytes(), texts.bounds.tolist()
             found, rows, rare = [], batch.column("_row").to_pylist(), ([], [], [])
             for row, a, b in zip(rows, bounds, bounds[1:], strict=False):
