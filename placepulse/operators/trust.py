@@ -5,9 +5,10 @@ A report with ``a`` agree and ``d`` disagree votes moves its author's score by
 sum over their reports, clamped to [floor, ceiling] once at the end.
 
 Plan shape: votes are de-duplicated by vote_id and tallied per report once
-(partial aggregation absorbs hot reports), joined to their reports, and
-reduced per reporter with all thresholds as columns of the same aggregation,
-so thresholds never multiply the rows that cross a shuffle.
+(shares of a report's votes are counted apart, which absorbs hot reports),
+joined to their reports, and reduced per reporter with all thresholds as
+columns of the same aggregation, so thresholds never multiply the rows that
+cross a shuffle.
 """
 
 from __future__ import annotations
@@ -37,8 +38,12 @@ def once_each(rows: DataFrame, key: str) -> DataFrame:
     Few rows are copies, so a table of the distinct ones takes memory for nearly every row that a
     task reads.  Files pack many millions of votes, so the size of a task is set by rows here.
     """
-    tasks = max(rows.count() // ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, key).distinct()
+    return rows.repartition(tasks_for(rows), key).distinct()
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Number of tasks that get about ROWS_PER_TASK of ``rows`` each, or fewer."""
+    return max(rows.count() // ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def report_tally(reports: DataFrame, votes: DataFrame, *extra: str) -> DataFrame:
@@ -46,16 +51,24 @@ def report_tally(reports: DataFrame, votes: DataFrame, *extra: str) -> DataFrame
 
     Only vote_type exactly 'agree' or 'disagree' counts; other values give zero
     counts but the report still gets a row.  Votes are reduced to fixed-width
-    (vote_id, report_id, kind) rows before they are de-duplicated.  ``extra``
-    names further report columns to carry along.
+    rows before they are de-duplicated.  ``extra`` names further report columns
+    to carry along.
+
+    Every step is dealt out to tasks by the number of votes, so that a task
+    takes the same memory for any number of them.
     """
     kind = (F.when(F.col("vote_type") == AGREE, 1)
             .when(F.col("vote_type") == DISAGREE, 2).otherwise(0).cast("byte"))
-    v = once_each(votes.select("vote_id", "report_id", kind.alias("kind")), "vote_id")
-    tally = (v.groupBy("report_id")
-             .agg(F.count_if(F.col("kind") == 1).alias("agree_count"),
-                  F.count_if(F.col("kind") == 2).alias("disagree_count")))
-    r = distinct_reports(reports, "reporter_id", *extra)
+    tasks = tasks_for(votes)
+    share = F.pmod(F.xxhash64("vote_id"), F.lit(tasks)).cast("int")
+    v = votes.select("vote_id", "report_id", kind.alias("kind"), share.alias("share"))
+    shares = (v.repartition(tasks, "report_id", "share").distinct().groupBy("report_id", "share")
+              .agg(F.count_if(F.col("kind") == 1).alias("agrees"),
+                   F.count_if(F.col("kind") == 2).alias("disagrees")))
+    tally = (shares.select("report_id", "agrees", "disagrees").repartition(tasks, "report_id").groupBy("report_id")
+             .agg(F.sum("agrees").alias("agree_count"), F.sum("disagrees").alias("disagree_count")))
+    r = distinct_reports(reports.select("report_id", "reporter_id", *extra).repartition(tasks, "report_id"),
+                         "reporter_id", *extra)
     return tally.join(r, "report_id").select("report_id", "reporter_id", "agree_count",
                                              "disagree_count", *extra)
 

@@ -135,3 +135,12 @@ def test_votes_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
         "id div 2 vote_id", "id div 2 % 7 report_id", "1L voter_id", "'agree' vote_type")
     tasks = tr.distinct_votes(votes).groupBy(F.spark_partition_id()).count().collect()
     assert sum(t["count"] for t in tasks) == 10_000 and max(t["count"] for t in tasks) <= 500
+
+
+def test_reports_are_tallied_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tr, "ROWS_PER_TASK", 500)
+    votes = spark.range(0, 20_000, 1, 1).selectExpr("id vote_id", "id % 4000 report_id", "'agree' vote_type")
+    reports = spark.range(0, 4000, 1, 1).selectExpr("id report_id", "id % 9 reporter_id")
+    tasks = tr.report_tally(reports, votes).groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("reports"), F.sum("agree_count").alias("votes")).collect()
+    assert sum(t.votes for t in tasks) == 20_000 and max(t.reports for t in tasks) <= 200
