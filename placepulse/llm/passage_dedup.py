@@ -301,13 +301,17 @@ def _stretch_hashes(shared: Broadcast):
     and are passed on as ``settled``, joined where they touch.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches, limit=SLICE):
-            anchor, owner, at, count = stretches(texts)
-            kept = _in_table(shared.value, anchor)
-            anchor, owner, at, end = anchor[kept], owner[kept], at[kept], (at + count + LENGTH - 1)[kept]
+        for batch, _ in slices(batches, limit=SLICE):
+            found, row = [], 0
+            for _, texts in slices([batch]):  # arrays as long as the text take many times its memory
+                anchor, owner, at, count = stretches(texts)
+                kept = _in_table(shared.value, anchor)
+                anchor, owner, at, end = anchor[kept], owner[kept], at[kept], (at + count + LENGTH - 1)[kept]
+                start = texts.bounds[owner]
+                found.append((anchor, owner + row, at - start, end - start, mix(span_hashes(texts.data, at, end) ^ anchor)))
+                row += len(texts)
+            anchor, owner, first, last, hashes = (np.concatenate(c) for c in zip(*found, strict=True))
             doc = batch.column("doc").to_numpy()[owner]
-            first, last = at - texts.bounds[owner], end - texts.bounds[owner]
-            hashes = mix(span_hashes(texts.data, at, end) ^ anchor)
             order = np.lexsort((doc, hashes))
             opens = np.ones(len(order), bool)
             opens[1:] = hashes[order][1:] != hashes[order][:-1]

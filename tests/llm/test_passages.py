@@ -1,6 +1,9 @@
 import random
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import ODD_TEXTS, documents, prose
 
@@ -43,8 +46,6 @@ def test_result_equals_a_plain_search(spark, monkeypatch, shard, sliced):
     docs = documents(spark, texts, n_bytes=[0] * len(texts))
     wanted = expected(texts)
     if sliced < 8 << 20:  # small shards, in this process, so that passages go on from one to the next
-        import pyarrow as pa
-
         monkeypatch.setattr(passage_dedup, "SHARD", shard)
         merger, rows = passage_dedup.Merger(), []
         batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
@@ -85,3 +86,17 @@ def test_suffix_array_and_common_prefixes():
             a, b = suffix[order[k - 1]][:50], suffix[order[k]][:50]
             same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
             assert shared[k] == same
+
+
+def test_hashing_stretches_takes_memory_for_a_part_of_the_slice():
+    rng = np.random.default_rng(5)
+    texts = [bytes(t) for t in rng.integers(97, 123, (2000, 4000), np.uint8)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array(texts, pa.binary())], ["doc", "text"])
+    every = SimpleNamespace(value=np.full(1 << passage_dedup.FILTER_BITS - 3, 255, np.uint8))
+    tracemalloc.start()
+    try:
+        rows = sum(len(b) for b in passage_dedup._stretch_hashes(every)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows > 100_000 and peak < 250 << 20, (rows, peak)
