@@ -54,12 +54,12 @@ def report_tally(reports: DataFrame, votes: DataFrame, *extra: str) -> DataFrame
     rows before they are de-duplicated.  ``extra`` names further report columns
     to carry along.
 
-    Every step is dealt out to tasks by the number of votes, so that a task
-    takes the same memory for any number of them.
+    Every step is dealt out to tasks by the number of votes and reports, so
+    that a task takes the same memory for any number of them.
     """
     kind = (F.when(F.col("vote_type") == AGREE, 1)
             .when(F.col("vote_type") == DISAGREE, 2).otherwise(0).cast("byte"))
-    tasks = tasks_for(votes)
+    tasks = max(tasks_for(votes), tasks_for(reports))
     share = F.pmod(F.xxhash64("vote_id"), F.lit(tasks)).cast("int")
     v = votes.select("vote_id", "report_id", kind.alias("kind"), share.alias("share"))
     shares = (v.repartition(tasks, "report_id", "share").distinct().groupBy("report_id", "share")
