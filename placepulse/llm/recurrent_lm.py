@@ -11,11 +11,9 @@ from __future__ import annotations
 
 import heapq
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from copy import copy
-from dataclasses import dataclass, field
-from itertools import repeat
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +31,8 @@ OWN_BITS, LANES = 24, 128
 LEXICON, LONGEST = 1 << 18, 64
 UNITS, WINDOW = 16, 32
 LARGEST = 4.0
-FLUSH = 300_000
 PIECES = 64
+BLOCK = 512
 READ_BYTES = 8 << 20  # of text dealt to lanes at once: the longest document sets how many lanes it fills
 
 
@@ -46,25 +44,23 @@ def _ending(word: Column) -> Column:
     return (F.crc32(F.when(F.length(word) < 2, word).otherwise(F.substring(word, -2, 2))) % ENDINGS).cast("int")
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words with A-Z in lower case, then the end."""
-    return [*text.lower().split(), END]
+def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words of all ``texts`` with A-Z in lower case, each text closed by the end; and how many each text has."""
+    # With a space behind it, every text ends in an empty word.  White space before the first word leaves one too.
+    closed = pc.binary_join_element_wise(pc.fill_null(texts, ""), "", " ")
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(closed))
+    found, lengths = lists.flatten().cast(pa.binary()), pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    first = np.cumsum(lengths) - lengths
+    blank = pc.equal(pc.binary_length(found.take(pa.array(first))), 0).to_numpy(zero_copy_only=False)
+    real = np.ones(len(found), bool)
+    real[first[blank]] = False
+    return found.filter(pa.array(real)), lengths - blank
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen: Counter = Counter()
-
-    def rows() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-
-    for _, texts in slices(batches):
-        data, bounds = texts.data.tobytes(), texts.bounds.tolist()
-        for a, b in zip(bounds, bounds[1:], strict=False):
-            seen.update(tokens(data[a:b]))
-        if len(seen) > FLUSH:
-            yield rows()
-            seen.clear()
-    yield rows()
+    for batch, _ in slices(batches, limit=READ_BYTES):
+        found = tokens(batch.column("text"))[0].value_counts()
+        yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -90,11 +86,12 @@ class Vocabulary:
     class_total: np.ndarray
     class_distinct: np.ndarray
     least: int
-    ids: dict[bytes, int] = field(default_factory=dict)
+    end: int = 0
+    lookup: pa.Array | None = None
 
     def prepare(self) -> None:
         """Lookup tables, built once in each process."""
-        if self.ids:
+        if self.lookup is not None:
             return
         endings = np.array([ending(w) for w in self.words[self.own:]], np.int64)
         self.symbols = np.concatenate([np.arange(self.own), self.own + endings, self.own + np.arange(ENDINGS)]).astype(np.int64)
@@ -103,7 +100,8 @@ class Vocabulary:
         self.base = np.log10((self.counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
         share = np.log10((self.counts[self.own:] + 0.5) / (self.class_total + 0.5 * (self.class_distinct + 1))[endings])
         self.share = np.concatenate([np.zeros(self.own), share])
-        self.ids = {w: i for i, w in enumerate(self.words)}
+        self.end = self.words.index(END) if END in self.words[:self.own] else 0
+        self.lookup = pa.array(self.words, pa.binary())
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
@@ -135,10 +133,6 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
                       class_total, class_distinct, least)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
 class Network:
     """Weights of the recurrent layer and of the class and word outputs."""
 
@@ -164,46 +158,80 @@ class Network:
         ends = np.cumsum([w.size for w in self.weights])
         self.weights = [v.reshape(w.shape).copy() for v, w in zip(np.split(values, ends[:-1]), self.weights, strict=True)]
 
-    def step(self, state: np.ndarray, symbols: np.ndarray):
-        enter, again = self.weights[0][symbols], state @ self.weights[1]
-        gates = _sigmoid(enter[:, :2 * UNITS] + again[:, :2 * UNITS])
-        keep, reset = gates[:, :UNITS], gates[:, UNITS:]
-        new = np.tanh(enter[:, 2 * UNITS:] + reset * again[:, 2 * UNITS:])
-        return keep * state + (1 - keep) * new, (state, keep, reset, new, again[:, 2 * UNITS:])
+    def steps(self, state: np.ndarray, before: np.ndarray, opens: np.ndarray):
+        """Read the symbols ``before`` (steps by lanes) from ``state`` on (units by lanes).
+
+        Returns the state after each step, and for each step what led to it: the state before,
+        the gates, the new content and its recurrent part.  Where ``opens`` is set the state starts anew.
+        """
+        scale = np.repeat(np.array([0.5, 0.5, 1], self.weights[0].dtype), UNITS)  # sigmoid(x) is (1 + tanh(x / 2)) / 2
+        enter = np.multiply(self.weights[0][before].transpose(0, 2, 1), scale[:, None], order="C")
+        to_all, (n, lanes) = np.ascontiguousarray((self.weights[1] * scale).T), before.shape
+        inner = np.empty((n, 3 * UNITS, lanes), enter.dtype)
+        prior, new, states = (np.empty((n, UNITS, lanes), enter.dtype) for _ in range(3))
+        gates = np.empty((n, 2 * UNITS, lanes), enter.dtype)
+        for t, opening in enumerate(opens.any(1).tolist()):
+            np.multiply(state, ~opens[t] if opening else 1, out=prior[t])
+            state, again, gate, fresh = prior[t], inner[t], gates[t], new[t]
+            np.matmul(to_all, state, out=again)
+            np.add(enter[t, :2 * UNITS], again[:2 * UNITS], out=gate)
+            np.tanh(gate, out=gate)
+            gate += 1
+            gate *= 0.5
+            np.multiply(gate[UNITS:], again[2 * UNITS:], out=fresh)
+            fresh += enter[t, 2 * UNITS:]
+            np.tanh(fresh, out=fresh)
+            after = np.subtract(state, fresh, out=states[t])
+            after *= gate[:UNITS]
+            after += fresh
+            state = after
+        return states, (prior, gates[:, :UNITS], gates[:, UNITS:], new, inner[:, 2 * UNITS:])
 
     def output(self, states: np.ndarray, classes: np.ndarray, symbols: np.ndarray, slopes: list | None = None):
         """Natural log probability of each next symbol; with ``slopes``, also what to change."""
         _, _, to_class, bias, to_word, word_bias = self.weights
-        logits = states @ to_class + bias
-        rows = np.arange(len(states))
-        result = logits[rows, classes]
-        e = np.exp(logits, out=logits)  # states and weights are bounded, so this cannot overflow
-        sums = e.sum(1)
-        result -= np.log(sums)
-        back = None
+        order = np.argsort(classes.astype(np.int16), kind="stable")
+        classes, symbols = classes[order], symbols[order]
+        states = np.column_stack([states[order], np.ones(len(order), states.dtype)])  # the last one meets the bias
+        rows, result, back = np.arange(BLOCK), np.empty(len(order), states.dtype), None
         if slopes is not None:
-            e /= sums[:, None]
-            e[rows, classes] -= 1
-            back = e @ to_class.T
-            slopes[2] += states.T @ e
-            slopes[3] += e.sum(0)
-        order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(classes[order], np.arange(len(self.edges)))
-        for c, (a, b) in enumerate(zip(self.edges, self.edges[1:], strict=False)):
-            if b - a > 1 and ends[c + 1] > ends[c]:
-                at = order[ends[c]:ends[c + 1]]
-                z = states[at] @ to_word[a:b].T + word_bias[a:b]
-                own, rows = symbols[at] - a, np.arange(len(at))
-                result[at] += z[rows, own]
-                e = np.exp(z, out=z)
-                sums = e.sum(1)
-                result[at] -= np.log(sums)
+            back = np.empty((len(order), UNITS), states.dtype)
+            slope = np.zeros((len(to_word), UNITS + 1), states.dtype)
+        biased, to_state, ones = np.vstack([to_class, bias]), to_class.T.copy(), np.ones(max(to_class.shape[1], len(to_word)), states.dtype)
+        for first in range(0, len(order), BLOCK):  # so small that all of it stays in the processor's cache
+            part = slice(first, first + BLOCK)
+            own, wanted = states[part], classes[part]
+            e = own @ biased
+            chosen = e[rows[:len(own)], wanted]
+            np.exp(e, out=e)  # states and weights are bounded, so this cannot overflow
+            total = e @ ones[:e.shape[1]]
+            np.subtract(chosen, np.log(total), out=result[part])
+            if slopes is not None:
+                e[rows[:len(own)], wanted] -= total
+                total = total[:, None]
+                np.divide(e @ to_state, total, out=back[part])
+                change = (own / total).T @ e
+                slopes[2] += change[:-1]
+                slopes[3] += change[-1]
+        words, sums, rows = np.column_stack([to_word, word_bias]), np.zeros_like(result), np.arange(len(order))
+        ends, edges = np.searchsorted(classes, np.arange(len(self.edges))).tolist(), self.edges.tolist()
+        for first, last, a, b in zip(ends, ends[1:], edges, edges[1:], strict=False):
+            if b - a > 1 and last > first:
+                own = states[first:last]
+                e = own @ words[a:b].T
+                np.exp(e, out=e)
+                total = np.matmul(e, ones[:b - a], out=sums[first:last])
                 if slopes is not None:
-                    e /= sums[:, None]
-                    e[rows, own] -= 1
-                    back[at] += e @ to_word[a:b]
-                    slopes[4][a:b] += e.T @ states[at]
-                    slopes[5][a:b] += e.sum(0)
+                    e[rows[:last - first], symbols[first:last] - a] -= total
+                    total = total[:, None]
+                    back[first:last] += (e @ to_word[a:b]) / total
+                    np.matmul(e.T, own / total, out=slope[a:b])
+        at = np.flatnonzero(sums)
+        result[at] += np.einsum("ij,ij->i", states[at], words[symbols[at]]) - np.log(sums[at])
+        if slopes is not None:
+            slopes[4:] = slope[:, :-1], slope[:, -1]
+            back[order] = back.copy()
+        result[order] = result.copy()
         return result, back
 
 
@@ -220,64 +248,73 @@ class Lanes:
             self.lane[i], self.start[i] = lane, at
             heapq.heapreplace(heap, (at + int(lengths[i]), lane))
         self.steps = max(heap)[0]
-        self.cells = np.repeat(self.lane * self.steps + self.start - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-        self.shape = n, self.steps
+        self.cells = np.repeat(self.lane + n * (self.start - (np.cumsum(lengths) - lengths)), lengths) + n * np.arange(lengths.sum())
+        self.shape = self.steps, n
 
     def spread(self, values: np.ndarray, empty: int) -> np.ndarray:
-        """One row of ``values`` for each lane."""
-        out = np.full(self.shape[0] * self.steps, empty, values.dtype)
+        """One row of ``values`` for each step, with a column for each lane."""
+        out = np.full(self.shape[0] * self.shape[1], empty, values.dtype)
         out[self.cells] = values
         return out.reshape(self.shape)
 
 
 def read(network: Network, vocab: Vocabulary, symbols: np.ndarray, lengths: np.ndarray, lanes: int,
          learn=None) -> np.ndarray:
-    """Natural log probability of every symbol given all before it in its document."""
+    """Natural log probability of every symbol given all before it in its document.
+
+    ``learn`` gets the slope of every weight after each window, then the symbols read in it, and the number of tokens.
+    """
     layout = Lanes(lengths, lanes)
     target = layout.spread(symbols, -1)
     first = np.zeros(len(symbols), bool)
     first[np.cumsum(lengths) - lengths] = True
     opens = layout.spread(first, False)
-    end = vocab.ids.get(END, 0)
+    end = vocab.end
     before = np.full_like(target, end)
-    before[:, 1:] = np.where(opens[:, 1:] | (target[:, :-1] < 0), end, target[:, :-1])
+    before[1:] = np.where(opens[1:] | (target[:-1] < 0), end, target[:-1])
     result = np.zeros(target.shape, np.float32)
-    state = np.zeros((len(target), UNITS), np.float32)
-    for a in range(0, layout.steps, WINDOW):
-        b = min(a + WINDOW, layout.steps)
-        states, held = [], []
-        for t in range(a, b):
-            state = np.where(opens[:, t, None], np.float32(0), state)
-            state, parts = network.step(state, before[:, t])
-            states.append(state)
-            if learn:
-                held.append(parts)
-        states, wanted = np.stack(states, 1), target[:, a:b]
+    state = np.zeros((UNITS, target.shape[1]), np.float32)
+    window = WINDOW if learn else 4 * WINDOW  # without learning, windows change nothing but the speed
+    for a in range(0, layout.steps, window):
+        b = min(a + window, layout.steps)
+        states, held = network.steps(state, before[a:b], opens[a:b])
+        state, wanted = states[-1], target[a:b]
         real = wanted >= 0
-        slopes = [np.zeros_like(w) for w in network.weights] if learn else None
-        result[:, a:b][real], back = network.output(states[real], vocab.classes[wanted[real]], wanted[real], slopes)
+        slopes = [np.zeros_like(w) for w in network.weights[:4]] + [None] * 2 if learn else None
+        found = states.transpose(0, 2, 1)[real]
+        result[a:b][real], back = network.output(found, vocab.classes[wanted[real]], wanted[real], slopes)
         if learn:
             later = np.zeros_like(states)
-            later[real] = back
-            _through_time(network, before[:, a:b], opens[:, a:b], later, held, slopes)
-            learn(slopes, int(real.sum()))
+            later.transpose(0, 2, 1)[real] = back
+            _through_time(network, before[a:b], opens[a:b], later, held, slopes)
+            learn([*slopes, np.flatnonzero(np.bincount(before[a:b].ravel()))], len(found))
     return result.ravel()[layout.cells]
 
 
 def _through_time(network, before, opens, back, held, slopes) -> None:
     """Carry the slopes of a window's outputs back to its first step."""
-    again, carried = network.weights[1], np.zeros_like(back[:, 0])
-    entered = np.zeros((*before.shape, 3 * UNITS), np.float32)
-    for t in reversed(range(before.shape[1])):
-        state, keep, reset, new, inner = held[t]
-        d = back[:, t] + carried
-        candidate = d * (1 - keep) * (1 - new * new)
-        gates = [d * (state - new) * keep * (1 - keep), candidate * inner * reset * (1 - reset)]
-        entered[:, t] = np.concatenate([*gates, candidate], 1)
-        recurrent = np.concatenate([*gates, candidate * reset], 1)
-        slopes[1] += state.T @ recurrent
-        carried = np.where(opens[:, t, None], np.float32(0), d * keep + recurrent @ again.T)
-    np.add.at(slopes[0], before.ravel(), entered.reshape(-1, 3 * UNITS))
+    prior, keep, reset, new, inner = held
+    to_keep, to_new, to_reset = (prior - new) * keep * (1 - keep), (1 - keep) * (1 - new * new), inner * reset * (1 - reset)
+    again, carried = network.weights[1], np.zeros_like(back[0])
+    entered = np.empty((len(back), 3 * UNITS, back.shape[2]), back.dtype)
+    recurrent = np.empty_like(entered)
+    opening = opens.any(1).tolist()
+    for t in reversed(range(len(back))):
+        d, slope = back[t], recurrent[t]
+        d += carried
+        candidate = np.multiply(d, to_new[t], out=entered[t, 2 * UNITS:])
+        np.multiply(d, to_keep[t], out=slope[:UNITS])
+        np.multiply(candidate, to_reset[t], out=slope[UNITS:2 * UNITS])
+        np.multiply(candidate, reset[t], out=slope[2 * UNITS:])
+        carried = again @ slope
+        d *= keep[t]
+        carried += d
+        if opening[t]:
+            carried *= ~opens[t]
+    entered[:, :2 * UNITS] = recurrent[:, :2 * UNITS]
+    slopes[1] += (prior @ recurrent.transpose(0, 2, 1)).sum(0)
+    cells = before[:, None] * (3 * UNITS) + np.arange(3 * UNITS)[:, None]
+    np.add.at(slopes[0].reshape(-1), cells.ravel(), entered.ravel())
 
 
 class Learner:
@@ -288,21 +325,27 @@ class Learner:
         self.seen = [np.full_like(w, 1e-6) for w in network.weights]
 
     def __call__(self, slopes: list[np.ndarray], n: int) -> None:
-        for weight, slope, seen in zip(self.network.weights, slopes, self.seen, strict=True):
-            slope = slope / np.float32(max(n, 1))
-            seen += slope * slope
-            weight -= self.rate * slope / np.sqrt(seen)
-            if weight.ndim > 1:
-                np.clip(weight, -LARGEST, LARGEST, out=weight)
-
-
-def _symbols(vocab: Vocabulary, text: bytes) -> tuple[np.ndarray, list[bytes]]:
-    """Entries of the vocabulary, with rare words by ending after its last; and the rare words."""
-    found = tokens(text)
-    ids = np.fromiter(map(vocab.ids.get, found, repeat(-1)), np.int64, len(found))
-    rare = [found[i] for i in np.flatnonzero(ids < 0).tolist()]
-    ids[ids < 0] = [len(vocab.words) + ending(w) for w in rare]
-    return ids, rare
+        *slopes, words = slopes
+        for k, (weight, slope, seen) in enumerate(zip(self.network.weights, slopes, self.seen, strict=True)):
+            at = slice(None) if k else words  # what has no slope stays as it is
+            slope = slope[at] / np.float32(max(n, 1))
+            squares = slope * slope
+            squares += seen[at]
+            seen[at] = squares
+            slope *= self.rate
+            slope /= np.sqrt(squares, out=squares)
+            changed = np.subtract(weight[at], slope, out=slope)
+            weight[at] = np.clip(changed, -LARGEST, LARGEST, out=changed) if weight.ndim > 1 else changed
+
+
+def _symbols(vocab: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Entries of the vocabulary, with rare words by ending after its last, and tokens of each text; places and words of the rare."""
+    found, lengths = tokens(texts)
+    ids = pc.fill_null(pc.index_in(found, value_set=vocab.lookup), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+    places = np.flatnonzero(ids < 0)
+    rare = found.take(pa.array(places))
+    ids[places] = [len(vocab.words) + ending(w) for w in rare.to_pylist()]
+    return ids, lengths, places, rare
 
 
 def _pieces(part: int, n: int, weights: list[np.ndarray]) -> pa.RecordBatch:
@@ -355,11 +398,9 @@ def train(docs: DataFrame, vocab: Vocabulary, key: str, text: str, rounds: int =
                         if part is not None:
                             yield _pieces(part, n, learner.network.weights)
                         learner, part, n = Learner(start.copy(), 0.1 / (1 + turn)), own, 0
-                    for _, texts in slices([batch.filter(pc.equal(batch.column("part"), own))], limit=READ_BYTES):
-                        data, bounds = texts.data.tobytes(), texts.bounds.tolist()
-                        found = [_symbols(vocab, data[a:b])[0] for a, b in zip(bounds, bounds[1:], strict=False)]
-                        ids = np.concatenate(found)
-                        read(learner.network, vocab, vocab.symbols[ids], np.array([len(f) for f in found]), LANES, learner)
+                    for some, _ in slices([batch.filter(pc.equal(batch.column("part"), own))], limit=READ_BYTES):
+                        ids, lengths, _, _ = _symbols(vocab, some.column("text"))
+                        read(learner.network, vocab, vocab.symbols[ids], lengths, LANES, learner)
                         n += len(ids)
             if part is not None:
                 yield _pieces(part, n, learner.network.weights)
@@ -389,25 +430,21 @@ def score(docs: DataFrame, counts: DataFrame, vocab: Vocabulary, network: Networ
         known = len(vocab.words)
         base = np.concatenate([vocab.base, np.zeros(ENDINGS)])
         share = np.concatenate([vocab.share, np.zeros(ENDINGS)])
-        for batch, texts in slices(batches, limit=READ_BYTES):
-            data, bounds = texts.data.tobytes(), texts.bounds.tolist()
-            found, rows, rare = [], batch.column("_row").to_pylist(), ([], [], [])
-            for row, a, b in zip(rows, bounds, bounds[1:], strict=False):
-                ids, new = _symbols(vocab, data[a:b])
-                found.append(ids)
-                if new:
-                    times = Counter(new)
-                    for column, values in zip(rare, ([row] * len(times), times, times.values()), strict=True):
-                        column.extend(values)
-            lengths, ids = np.array([len(f) for f in found]), np.concatenate(found)
+        for batch, _ in slices(batches, limit=READ_BYTES):
+            ids, lengths, places, words = _symbols(vocab, batch.column("text"))
+            rows = batch.column("_row").to_numpy(zero_copy_only=False)
+            rare = pa.table({"row": np.repeat(rows, lengths)[places], "word": words}).group_by(
+                ["row", "word"], use_threads=False).aggregate([("word", "count")]).combine_chunks()
+            more = len(rare)
             chance = read(network, vocab, vocab.symbols[ids], lengths, 256) / np.log(10) + share[ids]
             first = np.cumsum(lengths) - lengths
             sums = [np.add.reduceat(v.astype(np.float64), first) for v in (ids < known, base[ids], chance)]
             yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([batch.column("key"), pa.nulls(len(rare[0]), batch.column("key").type)]),
-                 pa.array(rows + rare[0], pa.int64()), pa.array([None] * len(rows) + rare[1], pa.binary()),
-                 pa.array(lengths.tolist() + rare[2], pa.int64()),
-                 *[pa.array(np.concatenate([s, np.zeros(len(rare[0]))])) for s in sums]],
+                [pa.concat_arrays([batch.column("key"), pa.nulls(more, batch.column("key").type)]),
+                 pa.array(np.concatenate([rows, rare["row"].to_numpy()])),
+                 pa.concat_arrays([pa.nulls(len(rows), pa.binary()), *rare["word"].chunks]),
+                 pa.array(np.concatenate([lengths, rare["word_count"].to_numpy()])),
+                 *[pa.array(np.concatenate([s, np.zeros(more)])) for s in sums]],
                 ["key", "_row", "word", "n", "known", "base", "chance"])
 
     kind = docs.schema[key].dataType.simpleString()
